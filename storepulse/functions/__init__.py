@@ -3,9 +3,9 @@
 from storepulse.functions.exprs import (
     date_lit,
     exactly,
-    pct_text,
-    ratio_text,
+    with_pct,
+    with_ratio,
     timestamp_lit,
 )
 
-__all__ = ["date_lit", "exactly", "pct_text", "ratio_text", "timestamp_lit"]
+__all__ = ["date_lit", "exactly", "with_pct", "with_ratio", "timestamp_lit"]

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(38,0)"
-
 
 def date_lit(value: dt.date | str) -> Column:
     """A DATE literal; dates carry no zone, so nothing can shift them."""
@@ -31,49 +29,52 @@ def exactly(column: str | Column, value: str) -> Column:
 
 
 def _scaled(x: Column, places: int) -> Column:
-    """x times 10**places as an exact integer-valued decimal."""
+    """x times 10**places as an exact long (x carries at most ``places`` decimals)."""
     if places == 0:
-        return x.cast(_EXACT)
-    return (x.cast("decimal(38,8)") * F.lit(10 ** places)).cast(_EXACT)
-
+        return x.cast("long")
+    return (x * F.lit(10 ** places)).cast("long")
 
-def _int_div(a: Column, b: Column) -> Column:
-    """Exact quotient of two non-negative integer-valued decimals, rounded down.
-
-    Subtracting the remainder first makes the decimal division exact, so no
-    rounding of the quotient can push it over an integer boundary.
-    """
-    a = a.cast(_EXACT)
-    b = b.cast(_EXACT)
-    return ((a - a % b) / b).cast(_EXACT)
 
+def with_pct(df: DataFrame, out: str, n: Column, d: Column, places: int = 0) -> DataFrame:
+    """Adds ``out``: 100*n/d rounded half away from zero to two places, as percent text.
 
-def pct_text(n: Column, d: Column, places: int = 0) -> Column:
-    """100*n/d rounded half away from zero to two places, as percent text.
+    The rounding is done on exact integers, so ties round correctly (23/160
+    gives 14.38%, where doubles give 14.37): hundredths of a percent are
+    ``(20000*|n| + |d|) div (2*|d|)`` with the sign restored afterwards.
+    ``places`` is the number of decimals the operands may carry (8 for
+    business days); NULL ``n`` counts as 0 and a zero ``d`` gives NULL, for
+    the caller's own label. The text drops trailing zeros and the zero
+    before the point: '0%', '50%', '12.5%', '.55%', '-6947.71%'.
 
-    The arithmetic is done on exact integers, so ties round correctly
-    (23/160 gives 14.38%, where doubles give 14.37). ``places`` is the number
-    of decimal places the operands may carry (8 for business days). NULL ``n``
-    counts as 0. The text drops trailing zeros and the zero before the point:
-    '0%', '50%', '12.5%', '.55%', '-6947.71%'. ``d`` must be non-zero; callers
-    guard the zero case with their own label.
+    The work is staged over named columns so that each intermediate value is
+    computed once and the generated code stays small.
     """
-    ns = _scaled(F.coalesce(n, F.lit(0)), places)
-    ds = _scaled(d, places)
-    hundredths = _int_div(F.lit(20000) * F.abs(ns) + F.abs(ds), F.lit(2) * F.abs(ds))
-    whole = _int_div(hundredths, F.lit(100))
-    frac = (hundredths - whole * F.lit(100)).cast("int")
+    t = f"_{out}"
+    df = df.withColumns({
+        f"{t}_n": _scaled(F.coalesce(n, F.lit(0)), places),
+        f"{t}_d": F.when(d != 0, _scaled(d, places)),
+    })
+    df = df.withColumns({
+        f"{t}_h": F.expr(f"(20000 * abs({t}_n) + abs({t}_d)) div (2 * abs({t}_d))"),
+        f"{t}_neg": (F.col(f"{t}_n") < 0) != (F.col(f"{t}_d") < 0),
+    })
+    h = F.col(f"{t}_h")
+    whole = F.expr(f"{t}_h div 100")
+    frac = (h % 100).cast("int")
     frac_text = (
         F.when(frac == 0, F.lit(""))
         .when(frac % 10 == 0, F.concat(F.lit("."), (frac / 10).cast("int").cast("string")))
         .otherwise(F.concat(F.lit("."), F.lpad(frac.cast("string"), 2, "0")))
     )
-    body = F.when(hundredths == 0, F.lit("0")).otherwise(F.concat(
+    body = F.when(h == 0, F.lit("0")).otherwise(F.concat(
         F.when(whole == 0, F.lit("")).otherwise(whole.cast("string")), frac_text))
-    negative = ((ns < 0) != (ds < 0)) & (hundredths > 0)
-    return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body, F.lit("%"))
+    sign = F.when(F.col(f"{t}_neg") & (h > 0), F.lit("-")).otherwise(F.lit(""))
+    text = F.when(h.isNotNull(), F.concat(sign, body, F.lit("%")))
+    return df.withColumn(out, text).drop(f"{t}_n", f"{t}_d", f"{t}_h", f"{t}_neg")
 
 
-def ratio_text(part: Column, total: Column) -> Column:
-    """'0%' for a NULL or zero total, else pct_text(part, total)."""
-    return F.when(F.coalesce(total, F.lit(0)) == 0, F.lit("0%")).otherwise(pct_text(part, total))
+def with_ratio(df: DataFrame, out: str, part: str, total: str) -> DataFrame:
+    """Adds ``out``: '0%' for a NULL or zero total, else the percent text of part/total."""
+    df = with_pct(df, out, F.col(part), F.col(total))
+    return df.withColumn(out, F.when(F.coalesce(F.col(total), F.lit(0)) == 0, F.lit("0%"))
+                         .otherwise(F.col(out)))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions import ratio_text, timestamp_lit
+from storepulse.functions import timestamp_lit, with_ratio
 from storepulse.params import (
     DEFAULT_AS_OF,
     PENDING_PROGRESS,
@@ -206,12 +206,12 @@ def warehouse_exception_summary(stock: DataFrame, purchase_docs: DataFrame, tran
 
 def exception_ratios(df: DataFrame) -> DataFrame:
     """Adds the three percentage texts; '0%' for a NULL or zero total."""
+    df = with_ratio(df, "negative_sku_ratio", "negative_sku_count", "sku_count")
+    df = with_ratio(df, "overdue_purchase_ratio", "overdue_purchase_count", "purchase_count")
+    df = with_ratio(df, "overdue_transfer_ratio", "overdue_transfer_count", "transfer_count")
     return df.select(
         "warehouse_id",
-        "negative_sku_count", "sku_count",
-        ratio_text(F.col("negative_sku_count"), F.col("sku_count")).alias("negative_sku_ratio"),
-        "purchase_count", "overdue_purchase_count",
-        ratio_text(F.col("overdue_purchase_count"), F.col("purchase_count")).alias("overdue_purchase_ratio"),
-        "transfer_count", "overdue_transfer_count",
-        ratio_text(F.col("overdue_transfer_count"), F.col("transfer_count")).alias("overdue_transfer_ratio"),
+        "negative_sku_count", "sku_count", "negative_sku_ratio",
+        "purchase_count", "overdue_purchase_count", "overdue_purchase_ratio",
+        "transfer_count", "overdue_transfer_count", "overdue_transfer_ratio",
     )

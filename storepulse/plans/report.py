@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions import pct_text
+from storepulse.functions import with_pct
 from storepulse.operators import activity, documents, renovations, stores
 from storepulse.params import (
     NOT_LIVE_LABEL,
@@ -75,28 +75,33 @@ def report_inputs(src: Sources, p: ReportParams) -> ReportInputs:
     )
 
 
-def login_days_ratio(df: DataFrame) -> Column:
-    """Login days over business days; '0%' when business days are NULL or 0. No cap."""
+def login_days_ratio(df: DataFrame) -> DataFrame:
+    """Adds login days over business days; '0%' when business days are NULL or 0. No cap."""
     bd = F.col("business_days")
-    return (F.when(F.coalesce(bd, F.lit(0)) == 0, F.lit("0%"))
-            .otherwise(pct_text(F.col("login_days"), bd, places=8)))
+    df = with_pct(df, "login_days_ratio", F.col("login_days"), bd, places=8)
+    return df.withColumn("login_days_ratio", F.when(F.coalesce(bd, F.lit(0)) == 0, F.lit("0%"))
+                         .otherwise(F.col("login_days_ratio")))
 
 
-def sale_days_ratio(df: DataFrame) -> Column:
-    """Sale days over business days net of renovation, with labels and a 100% cap.
+def sale_days_ratio(df: DataFrame) -> DataFrame:
+    """Adds sale days over business days net of renovation, with labels and a 100% cap.
 
     First match: no business days -> '0%'; not live -> label; nothing left
     after renovation -> label; more sale days than net days -> '100%';
     otherwise the percentage, which may be negative.
     """
     bd = F.col("business_days")
-    net = bd - F.col("excluded_days").cast("decimal(18,8)")
+    df = df.withColumn("_net", bd - F.col("excluded_days").cast("decimal(18,8)"))
+    net = F.col("_net")
     sd = F.coalesce(F.col("sale_days"), F.lit(0))
-    return (F.when(F.coalesce(bd, F.lit(0)) == 0, F.lit("0%"))
-            .when(bd == F.lit(NOT_LIVE_SENTINEL).cast("decimal(18,8)"), F.lit(NOT_LIVE_LABEL))
-            .when(F.coalesce(net, F.lit(0)) == 0, F.lit(RENOVATING_LABEL))
-            .when((net > 0) & (sd > net), F.lit("100%"))
-            .otherwise(pct_text(sd, net, places=8)))
+    df = with_pct(df, "_sale_pct", sd, net, places=8)
+    return df.withColumn(
+        "sale_days_ratio",
+        F.when(F.coalesce(bd, F.lit(0)) == 0, F.lit("0%"))
+        .when(bd == F.lit(NOT_LIVE_SENTINEL).cast("decimal(18,8)"), F.lit(NOT_LIVE_LABEL))
+        .when(F.coalesce(net, F.lit(0)) == 0, F.lit(RENOVATING_LABEL))
+        .when((net > 0) & (sd > net), F.lit("100%"))
+        .otherwise(F.col("_sale_pct"))).drop("_net", "_sale_pct")
 
 
 def zero_fill_metrics(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -131,11 +136,7 @@ def store_day_ratios_from(inputs: ReportInputs, p: ReportParams) -> DataFrame:
         renovations.excluded_days(f, F.col("period_start"), F.col("period_completion"),
                                   p.from_date, p.to_date).alias("excluded_days"),
     )
-    return df.select(
-        "*",
-        login_days_ratio(df).alias("login_days_ratio"),
-        sale_days_ratio(df).alias("sale_days_ratio"),
-    )
+    return sale_days_ratio(login_days_ratio(df))
 
 
 DAY_RATIO_COLUMNS = ["store_id", "period_start", "period_completion", "first_sale_date", "login_days",
