@@ -11,9 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import activity, documents, renovations, stores
+from storepulse.operators import activity, approximate, documents, hierarchy, quality, renovations, stores
 from storepulse.params import DEFAULT_FROM_DATE, DEFAULT_TO_DATE, ReportParams, check_window
-from storepulse.plans import report
+from storepulse.plans import current_slips, history, report
+from storepulse.plans.tables import ensure_checkpoint_dir, work_dir
 from storepulse.sources import load_sources, source_row_counts
 
 
@@ -287,3 +288,78 @@ def store_rank_within_dealer(spark: SparkSession, source_dir: str, **kw) -> Data
 
 def live_stores_without_logins(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     return report.live_stores_without_logins(load_sources(spark, source_dir), _params(kw))
+
+
+# ---------------------------------------------------------------- approximate answers and samples
+
+def approx_login_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return approximate.approx_login_days(src.registers, src.login_sessions)
+
+
+def approx_distinct_skus_per_dealer(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return approximate.approx_distinct_skus_per_dealer(src.warehouse_stock, src.units)
+
+
+def approx_pending_age_quantiles(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
+    return approximate.approx_pending_age_quantiles(_purchase_docs(load_sources(spark, source_dir)),
+                                                    _params(kw).as_of)
+
+
+def approx_top_stores_by_slips(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+    return approximate.approx_top_stores_by_slips(load_sources(spark, source_dir).sale_slips, top)
+
+
+def sale_slip_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    return approximate.sale_slip_sample(load_sources(spark, source_dir).sale_slips, fraction, seed)
+
+
+# ---------------------------------------------------------------- hierarchy
+
+def unit_hierarchy_closure(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return hierarchy.unit_hierarchy_closure(load_sources(spark, source_dir).units)
+
+
+def top_unit_rollup(spark: SparkSession, source_dir: str,
+                    from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_TO_DATE) -> DataFrame:
+    a, b = _window(from_date, to_date)
+    ensure_checkpoint_dir(spark)
+    src = load_sources(spark, source_dir)
+    return hierarchy.top_unit_rollup(src.units, src.sale_slips, a, b)
+
+
+# ---------------------------------------------------------------- tables written by jobs
+
+def source_validation(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None, **kw) -> DataFrame:
+    """Rule counts per source; breaking rows are written under ``quarantine_dir`` first."""
+    p = _params(kw)
+    src = load_sources(spark, source_dir)
+    folder = quarantine_dir or work_dir(spark, "quarantine")
+    quality.quarantine(src, folder, p.as_of)
+    return quality.rule_counts(src, p.as_of)
+
+
+def sale_slips_current(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the whole slip table into a current-slips table and return that table."""
+    folder = table_dir or work_dir(spark, "current-slips")
+    current_slips.merge_slips(spark, folder, load_sources(spark, source_dir).sale_slips, "batch")
+    return current_slips.read_current(spark, folder)
+
+
+def monthly_scorecard_history(spark: SparkSession, source_dir: str, table_dir: str | None = None,
+                              only_months=None, **kw) -> DataFrame:
+    """The scorecard of every month of 2024 kept in a history table (resumable)."""
+    p = _params(kw)
+    folder = table_dir or work_dir(spark, "scorecard-history")
+    return history.monthly_scorecard_history(spark, load_sources(spark, source_dir), folder,
+                                             params=p, only_months=only_months)
+
+
+def save_store_operations_report(spark: SparkSession, source_dir: str, table_dir: str, **kw) -> DataFrame:
+    """Compute the scorecard and write it to ``table_dir``, replacing the same run."""
+    p = _params(kw)
+    key = history.save_report(report.store_operations_report(load_sources(spark, source_dir), p), table_dir, p)
+    return (spark.read.parquet(f"{table_dir}/reports").where(f"run_key = '{key}'")
+            .select(*report.REPORT_COLUMNS))

@@ -5,6 +5,7 @@ from storepulse.sources.catalog import (
     SOURCE_NAMES,
     SourceSchemaError,
     Sources,
+    checked_columns,
     load_sources,
     read_source,
     source_path,
@@ -12,6 +13,6 @@ from storepulse.sources.catalog import (
 )
 
 __all__ = [
-    "SCHEMAS", "SOURCE_NAMES", "SourceSchemaError", "Sources", "load_sources",
+    "SCHEMAS", "SOURCE_NAMES", "SourceSchemaError", "Sources", "checked_columns", "load_sources",
     "read_source", "source_path", "source_row_counts",
 ]

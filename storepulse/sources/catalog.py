@@ -81,15 +81,10 @@ def source_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one source, check it against its declared schema and cast to it.
-
-    Only the parquet footer is consulted for the check; the cast is a plain
-    projection, so column pruning and filter pushdown still reach the scan.
-    """
+def checked_columns(name: str, actual_schema: T.StructType) -> list:
+    """Casts from a file schema to the declared one; raises on a missing or incompatible column."""
     declared = SCHEMAS[name]
-    raw = spark.read.parquet(source_path(base, name))
-    actual = {f.name: f.dataType for f in raw.schema.fields}
+    actual = {f.name: f.dataType for f in actual_schema.fields}
     problems = []
     for field in declared.fields:
         if field.name not in actual:
@@ -100,11 +95,20 @@ def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
                 f"expected {field.dataType.simpleString()}")
     if problems:
         raise SourceSchemaError(f"source {name}: " + "; ".join(problems))
-    return raw.select([
-        (F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType))
-        .alias(f.name)
+    return [
+        (F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType)).alias(f.name)
         for f in declared.fields
-    ])
+    ]
+
+
+def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one source, check it against its declared schema and cast to it.
+
+    Only the parquet footer is consulted for the check; the cast is a plain
+    projection, so column pruning and filter pushdown still reach the scan.
+    """
+    raw = spark.read.parquet(source_path(base, name))
+    return raw.select(checked_columns(name, raw.schema))
 
 
 @dataclass
