@@ -11,7 +11,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import activity, approximate, documents, hierarchy, quality, renovations, stores
+from storepulse.operators import (
+    activity,
+    analytics,
+    approximate,
+    documents,
+    hierarchy,
+    quality,
+    renovations,
+    stores,
+)
 from storepulse.params import DEFAULT_FROM_DATE, DEFAULT_TO_DATE, ReportParams, check_window
 from storepulse.plans import current_slips, history, report
 from storepulse.plans.tables import ensure_checkpoint_dir, work_dir
@@ -363,3 +372,20 @@ def save_store_operations_report(spark: SparkSession, source_dir: str, table_dir
     key = history.save_report(report.store_operations_report(load_sources(spark, source_dir), p), table_dir, p)
     return (spark.read.parquet(f"{table_dir}/reports").where(f"run_key = '{key}'")
             .select(*report.REPORT_COLUMNS))
+
+
+# ---------------------------------------------------------------- analytics
+
+def store_sales_forecast(spark: SparkSession, source_dir: str, horizon: int = 14) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return analytics.store_sales_forecast(src.sale_slips, src.units, horizon)
+
+
+def store_activity_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return analytics.store_activity_anomalies(src.registers, src.login_sessions, src.sale_slips)
+
+
+def store_segments(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
+    params = _params(kw) if kw else None
+    return report.store_segments(load_sources(spark, source_dir), params)

@@ -251,3 +251,21 @@ def live_stores_without_logins(src: Sources, p: ReportParams | None = None) -> D
             .join(sales, "store_id", "left")
             .select("store_id", "store_code", "first_sale_date",
                     F.coalesce("sale_days", F.lit(0)).cast("long").alias("sale_days")))
+
+
+def store_segments(src: Sources, p: ReportParams | None = None) -> DataFrame:
+    """Eligible stores grouped into follow-up segments by their scorecard profile.
+
+    Defaults to the calendar year 2024 as the window; see
+    :func:`storepulse.operators.analytics.segment_stores` for the rules.
+    """
+    from storepulse.operators import analytics
+
+    p = p or ReportParams(from_date="2024-01-01", to_date="2024-12-31")
+    m = _store_metrics(src, p, with_documents=True)
+    first = activity.first_sale_date(src.sale_slips)
+    m = m.join(first, "store_id", "left").withColumn(
+        "business_days", renovations.business_days(F.col("first_sale_date"), p.from_date, p.to_date))
+    cols = ["store_id", "store_code", "dealer_code", "first_sale_date", "business_days", "login_days",
+            "sale_days"] + COUNT_COLUMNS
+    return analytics.segment_stores(m.select(*cols), p.to_date)
