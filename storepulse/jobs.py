@@ -346,8 +346,8 @@ def source_validation(spark: SparkSession, source_dir: str, quarantine_dir: str
     p = _params(kw)
     src = load_sources(spark, source_dir)
     folder = quarantine_dir or work_dir(spark, "quarantine")
-    quality.quarantine(src, folder, p.as_of)
-    return quality.rule_counts(src, p.as_of)
+    checked = quality.quarantine(src, folder, p.as_of)
+    return quality.quarantined_counts(spark, folder, checked)
 
 
 def sale_slips_current(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storepulse.functions import timestamp_lit
 from storepulse.params import DEFAULT_AS_OF, RECEIVABLE_PROGRESS
@@ -159,20 +160,50 @@ def rule_counts(src: Sources, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return out
 
 
-def quarantine(src: Sources, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> None:
+def quarantine(src: Sources, folder: str,
+               as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, tuple[list[str], T.StructType]]:
     """Write each source's breaking rows to ``folder/<source>/rule=<rule>/``.
 
     Repeated slips are written once per distinct row with ``_copies``
-    holding how often it occurs.
+    holding how often it occurs. Returns, per source, the rule names checked
+    and the schema of the quarantined rows (known even when none were written).
     """
+    checked = {}
     for source, build in RULES.items():
         df, rules = build(src, as_of)
         broken = F.filter(F.array(*[F.when(p, F.lit(r)) for r, p in rules.items()]), lambda x: x.isNotNull())
         keep = [c for c in df.columns if not c.startswith("_") or c == "_copies"]
-        (df.select(*keep, broken.alias("_rules"))
-         .where(F.size("_rules") > 0)
-         .select(*keep, F.explode("_rules").alias("rule"))
-         .write.mode("overwrite").partitionBy("rule").parquet(f"{folder.rstrip('/')}/{source}"))
+        out = (df.select(*keep, broken.alias("_rules"))
+               .where(F.size("_rules") > 0)
+               .select(*keep, F.explode("_rules").alias("rule")))
+        out.write.mode("overwrite").partitionBy("rule").parquet(f"{folder.rstrip('/')}/{source}")
+        checked[source] = (list(rules), out.schema)
+    return checked
+
+
+def quarantined_counts(spark: SparkSession, folder: str,
+                       checked: dict[str, tuple[list[str], T.StructType]]) -> DataFrame:
+    """Rule counts read back from a folder that :func:`quarantine` wrote.
+
+    Equal to :func:`rule_counts` but reads only the quarantined rows, so a
+    validation run scans each source once instead of twice.
+    ``checked`` is what :func:`quarantine` returned; rules that no row
+    breaks are listed with zero.
+    """
+    parts = []
+    for source, (names, schema) in checked.items():
+        rows = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{source}")
+        copies = F.col("_copies") if "_copies" in rows.columns else F.lit(1).cast("long")
+        weight = F.when(F.col("rule") == "repeated_row", copies - 1).otherwise(copies)
+        found = rows.groupBy("rule").agg(F.sum(weight).cast("long").alias("bad_rows"))
+        listed = spark.createDataFrame([(r,) for r in names], "rule string")
+        parts.append(listed.join(found, "rule", "left")
+                     .select(F.lit(source).alias("source"), "rule",
+                             F.coalesce("bad_rows", F.lit(0).cast("long")).alias("bad_rows")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _count_sql(source: str, rule: str, where: str, table: str | None = None) -> str:
