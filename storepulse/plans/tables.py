@@ -84,6 +84,22 @@ def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> D
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
+def _write_layout(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Shuffle rows so each task writes one slice of one bucket.
+
+    A bucket can hold a large share of the table (a hot key range), so it
+    is not sent whole to one task: a second hash of the key spreads each
+    bucket over ``shuffle partitions / buckets`` tasks (at least one), and
+    the partitioned writer then produces that many files per bucket folder.
+    """
+    spark = df.sparkSession
+    spread = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    if spread == 1:
+        return df.repartition(BUCKET)
+    salt = F.pmod(F.xxhash64(F.lit("spread"), *keys), F.lit(spread))
+    return df.repartition(BUCKET, salt)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
@@ -97,7 +113,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     ensure_checkpoint_dir(spark)
     updates = with_bucket(updates, keys, buckets)
     if not path_exists(spark, path):
-        updates.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        _write_layout(updates, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
     updates = updates.checkpoint()
     current = spark.read.parquet(path)
@@ -108,7 +124,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                       keys[1:], F.col(f"_cur.{keys[0]}").eqNullSafe(F.col(f"_upd.{keys[0]}")))
     kept = in_touched.join(replaced, same_key, "left_anti")
     merged = kept.unionByName(updates.select(*current.columns)).checkpoint()
-    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_write_layout(merged, keys, buckets).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 
