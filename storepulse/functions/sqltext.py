@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL shared by the reference queries that test the Spark plans.
+"""Pieces of DuckDB SQL shared by the statements that state what the Spark plans return.
 
 These build plain SQL text for fixed parameter values; they are used only to
 state, in a second engine, what the DataFrame plans must return.
