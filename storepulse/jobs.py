@@ -386,6 +386,10 @@ def store_activity_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.store_activity_anomalies(src.registers, src.login_sessions, src.sale_slips)
 
 
+def store_scorecard_trend(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
+    return report.store_scorecard_trend(load_sources(spark, source_dir), _params(kw))
+
+
 def store_segments(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     params = _params(kw) if kw else None
     return report.store_segments(load_sources(spark, source_dir), params)

@@ -269,3 +269,48 @@ def store_segments(src: Sources, p: ReportParams | None = None) -> DataFrame:
     cols = ["store_id", "store_code", "dealer_code", "first_sale_date", "business_days", "login_days",
             "sale_days"] + COUNT_COLUMNS
     return analytics.segment_stores(m.select(*cols), p.to_date)
+
+
+TREND_COLUMNS = ["store_id", "store_code", "month", "business_days", "login_days", "sale_days",
+                 "login_ratio", "sale_ratio", "login_ratio_change", "sale_ratio_change"]
+
+
+def store_scorecard_trend(src: Sources, p: ReportParams | None = None) -> DataFrame:
+    """Monthly login and sales-entry ratios of each eligible store, and their change month over month.
+
+    A live store gets one row per calendar month from its go-live month to
+    the last month holding any effective slip. ``business_days`` counts the
+    month's days from go-live (or the 1st) to the month's end (or the last
+    slip date). The ratios are plain fractions of those days, uncapped (a
+    store may log in before it goes live); the changes are NULL in a
+    store's first month.
+
+    The data end is one aggregate row joined on a constant key; the month
+    calendar has one row per store and month, and the change window runs per
+    store over its months only.
+    """
+    p = p or ReportParams()
+    eligible = eligible_stores(src, p).select("store_id", "store_code")
+    first = activity.first_sale_date(src.sale_slips)
+    end = (activity.effective_sales(src.sale_slips).agg(F.max("fiscal_date").alias("_end"))
+           .withColumn("_k", F.lit(1)))
+    live = (eligible.join(first, "store_id", "inner").withColumn("_k", F.lit(1))
+            .join(F.broadcast(end), "_k").drop("_k"))
+    months = live.select(
+        "store_id", "store_code", "first_sale_date", "_end",
+        F.explode(F.sequence(F.trunc("first_sale_date", "month"), F.trunc("_end", "month"),
+                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    business = (F.datediff(F.least(F.last_day("month"), F.col("_end")),
+                           F.greatest(F.col("month"), F.col("first_sale_date"))) + 1).cast("long")
+    monthly = activity.monthly_activity_days(src.registers, src.login_sessions, src.sale_slips)
+    rows = (months.join(monthly, ["store_id", "month"], "left")
+            .select("store_id", "store_code", "month", business.alias("business_days"),
+                    F.coalesce("login_days", F.lit(0)).cast("long").alias("login_days"),
+                    F.coalesce("sale_days", F.lit(0)).cast("long").alias("sale_days")))
+    rows = rows.select("*", (F.col("login_days") / F.col("business_days")).alias("login_ratio"),
+                       (F.col("sale_days") / F.col("business_days")).alias("sale_ratio"))
+    w = Window.partitionBy("store_id").orderBy("month")
+    return rows.select(
+        *TREND_COLUMNS[:8],
+        (F.col("login_ratio") - F.lag("login_ratio").over(w)).alias("login_ratio_change"),
+        (F.col("sale_ratio") - F.lag("sale_ratio").over(w)).alias("sale_ratio_change"))

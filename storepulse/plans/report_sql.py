@@ -145,3 +145,30 @@ WHERE fs.fd < {sql_date(DEFAULT_FROM_DATE)} AND NOT EXISTS (SELECT 1 FROM lg WHE
 
 LOAD_SOURCES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS source, count(*) AS row_count FROM {name}" for name in SOURCE_NAMES)
+
+STORE_SCORECARD_TREND_SQL = f"""WITH {eligible_cte()},
+f AS (SELECT store_id, min(fiscal_date) AS first_sale_date FROM sale_slips WHERE effective = 'T' GROUP BY store_id),
+e AS (SELECT max(fiscal_date) AS data_end FROM sale_slips WHERE effective = 'T'),
+cal AS (SELECT el.store_id, el.store_code, f.first_sale_date, e.data_end,
+               CAST(unnest(generate_series(CAST(date_trunc('month', f.first_sale_date) AS TIMESTAMP),
+                                           CAST(date_trunc('month', e.data_end) AS TIMESTAMP),
+                                           INTERVAL 1 MONTH)) AS DATE) AS month
+        FROM eligible el JOIN f ON f.store_id = el.store_id, e),
+l AS (SELECT r.store_id, CAST(date_trunc('month', s.login_time) AS DATE) AS month,
+             count(DISTINCT CAST(s.login_time AS DATE)) AS login_days
+      FROM login_sessions s JOIN registers r ON r.register_id = s.machine_id GROUP BY 1, 2),
+s AS (SELECT store_id, CAST(date_trunc('month', fiscal_date) AS DATE) AS month,
+             count(DISTINCT fiscal_date) AS sale_days
+      FROM sale_slips WHERE effective = 'T' GROUP BY 1, 2),
+j AS (SELECT cal.store_id, cal.store_code, cal.month,
+             CAST(least(last_day(cal.month), cal.data_end) - greatest(cal.month, cal.first_sale_date) + 1
+                  AS BIGINT) AS business_days,
+             coalesce(l.login_days, 0) AS login_days, coalesce(s.sale_days, 0) AS sale_days
+      FROM cal LEFT JOIN l ON l.store_id = cal.store_id AND l.month = cal.month
+               LEFT JOIN s ON s.store_id = cal.store_id AND s.month = cal.month),
+r AS (SELECT *, login_days / business_days AS login_ratio, sale_days / business_days AS sale_ratio FROM j)
+SELECT store_id, store_code, month, business_days, login_days, sale_days, login_ratio, sale_ratio,
+       login_ratio - lag(login_ratio) OVER (PARTITION BY store_id ORDER BY month) AS login_ratio_change,
+       sale_ratio - lag(sale_ratio) OVER (PARTITION BY store_id ORDER BY month) AS sale_ratio_change
+FROM r
+"""
