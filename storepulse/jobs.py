@@ -257,6 +257,12 @@ def sales_during_renovation(spark: SparkSession, source_dir: str) -> DataFrame:
         renovations.renovation_periods(src.renovations, src.units), src.sale_slips)
 
 
+def renovation_sales_dip(spark: SparkSession, source_dir: str, span: int = 28) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return renovations.renovation_sales_dip(
+        renovations.renovation_periods(src.renovations, src.units), src.sale_slips, span)
+
+
 def orphan_renovations(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
     return renovations.orphan_renovations(src.renovations, src.units)

@@ -221,6 +221,53 @@ def sales_during_renovation(periods: DataFrame, sales: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("sale_days")))
 
 
+def renovation_sales_dip(periods: DataFrame, sales: DataFrame, span: int = 28) -> DataFrame:
+    """Effective slips in the ``span`` days before each closed renovation and after it.
+
+    For every usable period with a completion date, the ``span`` days before
+    its start and after its completion are expanded (2 x ``span`` rows per
+    period) and meet the per-(store, day) slip counts on an equi-join.
+    Only days inside the data's range (first to last effective fiscal date
+    overall) are observed; daily rates are slips over observed days, and
+    ``recovery_ratio`` is the after rate over the before rate (NULL when the
+    before rate is zero or unobserved).
+    """
+    per_day = (effective_sales(sales).groupBy("store_id", "fiscal_date")
+               .agg(F.count(F.lit(1)).alias("_slips")))
+    bounds = (per_day.agg(F.min("fiscal_date").alias("_first"), F.max("fiscal_date").alias("_last"))
+              .withColumn("_k", F.lit(1)))
+    closed = usable_periods(periods).where(F.col("completion_date").isNotNull())
+    key = ["unit_id", "start_date", "completion_date"]
+    before = closed.select(*key, F.lit(True).alias("_before"), F.explode(
+        F.sequence(F.date_sub("start_date", span), F.date_sub("start_date", 1))).alias("fiscal_date"))
+    after = closed.select(*key, F.lit(False).alias("_before"), F.explode(
+        F.sequence(F.date_add("completion_date", 1), F.date_add("completion_date", span))).alias("fiscal_date"))
+    days = (before.unionByName(after).withColumn("_k", F.lit(1))
+            .join(F.broadcast(bounds), "_k")
+            .where(F.col("fiscal_date").between(F.col("_first"), F.col("_last")))
+            .select(*key, "_before", F.col("unit_id").alias("store_id"), "fiscal_date"))
+    seen = days.join(per_day, ["store_id", "fiscal_date"], "left")
+    slips = F.coalesce(F.col("_slips"), F.lit(0))
+
+    def phase(is_before: bool, name: str) -> list[Column]:
+        inside = F.col("_before") == F.lit(is_before)
+        return [F.count_if(inside).cast("long").alias(f"days_{name}"),
+                F.coalesce(F.sum(F.when(inside, slips)), F.lit(0)).cast("long").alias(f"slips_{name}"),
+                F.count_if(inside & (slips > 0)).cast("long").alias(f"sale_days_{name}")]
+
+    agg = seen.groupBy(*key).agg(*phase(True, "before"), *phase(False, "after"))
+    shown = closed.join(agg, key, "left").fillna(0, subset=[
+        f"{m}_{p}" for p in ("before", "after") for m in ("days", "slips", "sale_days")])
+    def rate(p: str) -> Column:
+        return F.when(F.col(f"days_{p}") > 0, F.col(f"slips_{p}") / F.col(f"days_{p}"))
+
+    return (shown.select("*", rate("before").alias("daily_slips_before"), rate("after").alias("daily_slips_after"))
+            .withColumn("recovery_ratio", F.when(F.col("daily_slips_before") > 0,
+                                                 F.col("daily_slips_after") / F.col("daily_slips_before")))
+            .select(*key, "days_before", "slips_before", "sale_days_before", "days_after", "slips_after",
+                    "sale_days_after", "daily_slips_before", "daily_slips_after", "recovery_ratio"))
+
+
 def orphan_renovations(renovations: DataFrame, units: DataFrame) -> DataFrame:
     """Renovation rows whose code names no unit, with the unit they probably meant.
 

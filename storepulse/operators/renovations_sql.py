@@ -132,3 +132,41 @@ SELECT o.store_code, o.start_date, o.completion_date, o."rows",
 FROM o LEFT JOIN c ON c.unit_code = upper(regexp_replace(o.store_code,
      '^[ \t\n\x0B\f\r\x{3000}]+|[ \t\n\x0B\f\r\x{3000}]+$', '', 'g'))
 """
+
+RENOVATION_SALES_DIP_SQL = """
+WITH p AS (SELECT DISTINCT r.unit_id, r.start_date, r.completion_date
+           FROM (SELECT u.unit_id, n.start_date, n.completion_date
+                 FROM renovations n LEFT JOIN units u ON u.unit_code = n.store_code) r
+           WHERE r.unit_id IS NOT NULL AND r.start_date IS NOT NULL AND r.completion_date IS NOT NULL
+             AND r.completion_date >= r.start_date),
+d AS (SELECT store_id, fiscal_date, count(*) AS slips FROM sale_slips WHERE effective = 'T'
+      GROUP BY store_id, fiscal_date),
+b AS (SELECT min(fiscal_date) AS lo, max(fiscal_date) AS hi FROM d),
+days AS (SELECT p.unit_id, p.start_date, p.completion_date, TRUE AS before,
+                CAST(p.start_date - INTERVAL (g.k) DAY AS DATE) AS day
+         FROM p, range(1, 29) g(k)
+         UNION ALL
+         SELECT p.unit_id, p.start_date, p.completion_date, FALSE AS before,
+                CAST(p.completion_date + INTERVAL (g.k) DAY AS DATE) AS day
+         FROM p, range(1, 29) g(k)),
+seen AS (SELECT days.*, coalesce(d.slips, 0) AS slips
+         FROM days, b LEFT JOIN d ON d.store_id = days.unit_id AND d.fiscal_date = days.day
+         WHERE days.day BETWEEN b.lo AND b.hi),
+a AS (SELECT unit_id, start_date, completion_date,
+             count(*) FILTER (WHERE before) AS days_before,
+             coalesce(sum(slips) FILTER (WHERE before), 0) AS slips_before,
+             count(*) FILTER (WHERE before AND slips > 0) AS sale_days_before,
+             count(*) FILTER (WHERE NOT before) AS days_after,
+             coalesce(sum(slips) FILTER (WHERE NOT before), 0) AS slips_after,
+             count(*) FILTER (WHERE NOT before AND slips > 0) AS sale_days_after
+      FROM seen GROUP BY 1, 2, 3),
+j AS (SELECT p.unit_id, p.start_date, p.completion_date,
+             coalesce(days_before, 0) AS days_before, CAST(coalesce(slips_before, 0) AS BIGINT) AS slips_before,
+             coalesce(sale_days_before, 0) AS sale_days_before,
+             coalesce(days_after, 0) AS days_after, CAST(coalesce(slips_after, 0) AS BIGINT) AS slips_after,
+             coalesce(sale_days_after, 0) AS sale_days_after
+      FROM p LEFT JOIN a USING (unit_id, start_date, completion_date)),
+r AS (SELECT *, CASE WHEN days_before > 0 THEN slips_before / days_before END AS daily_slips_before,
+                CASE WHEN days_after > 0 THEN slips_after / days_after END AS daily_slips_after FROM j)
+SELECT *, CASE WHEN daily_slips_before > 0 THEN daily_slips_after / daily_slips_before END AS recovery_ratio FROM r
+"""
