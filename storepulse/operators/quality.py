@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from storepulse.sources import Sources
 
 SALE_COLUMNS = ["sale_num", "store_id", "fiscal_date", "effective", "entered_at"]
 
+# How many quarantine writes run at once.
+QUARANTINE_WRITERS = 4
+
 
 def _known(df: DataFrame, column: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Adds boolean ``flag``: the column's value exists among ``keys``."""
@@ -168,7 +172,7 @@ def quarantine(src: Sources, folder: str,
     holding how often it occurs. Returns, per source, the rule names checked
     and the schema of the quarantined rows (known even when none were written).
     """
-    checked = {}
+    checked, writes = {}, []
     for source, build in RULES.items():
         df, rules = build(src, as_of)
         broken = F.filter(F.array(*[F.when(p, F.lit(r)) for r, p in rules.items()]), lambda x: x.isNotNull())
@@ -176,8 +180,16 @@ def quarantine(src: Sources, folder: str,
         out = (df.select(*keep, broken.alias("_rules"))
                .where(F.size("_rules") > 0)
                .select(*keep, F.explode("_rules").alias("rule")))
-        out.write.mode("overwrite").partitionBy("rule").parquet(f"{folder.rstrip('/')}/{source}")
+        writes.append((out, f"{folder.rstrip('/')}/{source}"))
         checked[source] = (list(rules), out.schema)
+
+    def write(job: tuple[DataFrame, str]) -> None:
+        job[0].write.mode("overwrite").partitionBy("rule").parquet(job[1])
+
+    # The twelve writes are independent Spark jobs; submitting them together
+    # lets small sources fill the cores a large one leaves idle.
+    with ThreadPoolExecutor(max_workers=QUARANTINE_WRITERS) as pool:
+        list(pool.map(write, writes))
     return checked
 
 
