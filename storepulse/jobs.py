@@ -129,6 +129,11 @@ def late_sale_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.late_sale_entries(load_sources(spark, source_dir).sale_slips)
 
 
+def register_idle_alerts(spark: SparkSession, source_dir: str, idle_days: int = 14) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return activity.register_idle_alerts(src.registers, src.login_sessions, src.sale_slips, idle_days)
+
+
 def go_live_cohorts(spark: SparkSession, source_dir: str, last_month=dt.date(2024, 12, 1)) -> DataFrame:
     return activity.go_live_cohorts(load_sources(spark, source_dir).sale_slips, last_month)
 

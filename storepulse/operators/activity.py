@@ -216,3 +216,47 @@ def unknown_machine_logins(registers: DataFrame, sessions: DataFrame) -> DataFra
             .agg(F.count(F.lit(1)).alias("logins"),
                  F.min("login_time").alias("first_login"),
                  F.max("login_time").alias("last_login")))
+
+
+def register_idle_alerts(registers: DataFrame, sessions: DataFrame, sales: DataFrame,
+                         idle_days: int = 14) -> DataFrame:
+    """Registers idle for at least ``idle_days`` while their live store kept selling.
+
+    The reference day is the last effective fiscal date in the data. A
+    register is reported when its last login is at least ``idle_days``
+    before that day, or it never logged in, and its store has effective
+    sale days after that last login (any sale day, for a register never
+    used). ``sale_days_since`` counts those days.
+
+    Sale days after a date come from a running count over each store's
+    calendar of sale days, looked up with an equi-join on (store, day), so no
+    register is paired with every sale day of its store.
+    """
+    per_day = (effective_sales(sales).where(F.col("store_id").isNotNull())
+               .select("store_id", "fiscal_date").distinct())
+    end = per_day.agg(F.max("fiscal_date").alias("_end")).withColumn("_k", F.lit(1))
+    totals = per_day.groupBy("store_id").agg(F.count(F.lit(1)).alias("_total"),
+                                             F.min("fiscal_date").alias("_first"))
+    spans = (totals.withColumn("_k", F.lit(1)).join(F.broadcast(end), "_k")
+             .select("store_id", "_total", F.explode(F.sequence("_first", "_end")).alias("day"), "_end"))
+    upto = Window.partitionBy("store_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    running = (spans.join(per_day.select("store_id", F.col("fiscal_date").alias("day"), F.lit(1).alias("_sold")),
+                          ["store_id", "day"], "left")
+               .select("store_id", "day", "_total", "_end",
+                       F.sum(F.coalesce("_sold", F.lit(0))).over(upto).alias("_upto")))
+    last = sessions.groupBy("machine_id").agg(F.max("login_time").alias("last_login"))
+    regs = (registers.where(F.col("store_id").isNotNull()).select("register_id", "store_id")
+            .join(last, registers["register_id"] == last["machine_id"], "left")
+            .select("register_id", "store_id", "last_login", F.to_date("last_login").alias("day")))
+    store_end = totals.withColumn("_k", F.lit(1)).join(F.broadcast(end), "_k").select("store_id", "_total", "_end")
+    looked_up = (regs.join(store_end, "store_id", "inner")
+                 .join(running.select("store_id", "day", "_upto"), ["store_id", "day"], "left"))
+    # Before the store's first sale day nothing has been sold yet; after the data end, everything has.
+    upto_day = (F.when(F.col("day").isNull(), F.lit(0))
+                .when(F.col("day") > F.col("_end"), F.col("_total"))
+                .otherwise(F.coalesce(F.col("_upto"), F.lit(0))))
+    idle = F.datediff(F.col("_end"), F.col("day"))
+    return (looked_up.select("register_id", "store_id", "last_login", idle.cast("long").alias("idle_days"),
+                             (F.col("_total") - upto_day).cast("long").alias("sale_days_since"))
+            .where((F.col("last_login").isNull() | (F.col("idle_days") >= idle_days))
+                   & (F.col("sale_days_since") > 0)))

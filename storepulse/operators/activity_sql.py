@@ -112,3 +112,17 @@ SELECT machine_id, count(*) AS logins, min(login_time) AS first_login, max(login
 FROM login_sessions s WHERE NOT EXISTS (SELECT 1 FROM registers r WHERE r.register_id = s.machine_id)
 GROUP BY machine_id
 """
+
+REGISTER_IDLE_ALERTS_SQL = """
+WITH d AS (SELECT DISTINCT store_id, fiscal_date FROM sale_slips WHERE effective = 'T' AND store_id IS NOT NULL),
+e AS (SELECT max(fiscal_date) AS data_end FROM d),
+last AS (SELECT machine_id, max(login_time) AS last_login FROM login_sessions GROUP BY machine_id),
+r AS (SELECT g.register_id, g.store_id, l.last_login, CAST(l.last_login AS DATE) AS day
+      FROM registers g LEFT JOIN last l ON l.machine_id = g.register_id WHERE g.store_id IS NOT NULL),
+x AS (SELECT r.register_id, r.store_id, r.last_login, CAST(e.data_end - r.day AS BIGINT) AS idle_days,
+             (SELECT count(*) FROM d WHERE d.store_id = r.store_id
+                AND (r.day IS NULL OR d.fiscal_date > r.day)) AS sale_days_since
+      FROM r, e
+      WHERE EXISTS (SELECT 1 FROM d WHERE d.store_id = r.store_id))
+SELECT * FROM x WHERE (last_login IS NULL OR idle_days >= 14) AND sale_days_since > 0
+"""

@@ -223,3 +223,28 @@ def test_window_validation():
     with pytest.raises(ValueError):
         ReportParams(from_date=None)
     assert ReportParams(from_date="2024-01-01", to_date="2024-01-31").to_date == D(2024, 1, 31)
+
+
+def test_register_idle_alerts_edge_cases(spark):
+    ts = dt.datetime
+    registers = spark.createDataFrame(
+        [(1, 10), (2, 10), (3, 10), (4, 10), (5, 20), (6, None)], "register_id long, store_id long")
+    sessions = spark.createDataFrame(
+        [(1, ts(2024, 3, 30, 9)),   # one day before the data end: not idle
+         (2, ts(2024, 3, 10, 9)),   # idle 21 days, store sold on 3/15 and 3/31 after it
+         (2, ts(2024, 3, 1, 9)),
+         (3, ts(2024, 2, 1, 9)),    # last login before the store's first sale: all 3 sale days follow
+         (5, ts(2024, 1, 1, 9)),    # its store never sold effectively
+         (6, ts(2024, 1, 1, 9))],   # no store
+        "machine_id long, login_time timestamp_ntz")
+    sales = spark.createDataFrame(
+        [(100, 10, d(3, 5), "T", ts(2024, 3, 5, 12)),
+         (101, 10, d(3, 15), "T", ts(2024, 3, 15, 12)),
+         (102, 10, d(3, 31), "T", ts(2024, 3, 31, 12)),
+         (103, 10, d(3, 31), "T", ts(2024, 3, 31, 13)),
+         (104, 20, d(3, 20), "F", ts(2024, 3, 20, 12))],
+        "sale_num long, store_id long, fiscal_date date, effective string, entered_at timestamp_ntz")
+    got = {r["register_id"]: (r["idle_days"], r["sale_days_since"])
+           for r in activity.register_idle_alerts(registers, sessions, sales, idle_days=14).collect()}
+    # Register 4 never logged in: every sale day of its store counts, idle days unknown.
+    assert got == {2: (21, 2), 3: (59, 3), 4: (None, 3)}
