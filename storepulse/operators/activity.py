@@ -234,11 +234,11 @@ def register_idle_alerts(registers: DataFrame, sessions: DataFrame, sales: DataF
     """
     per_day = (effective_sales(sales).where(F.col("store_id").isNotNull())
                .select("store_id", "fiscal_date").distinct())
-    end = per_day.agg(F.max("fiscal_date").alias("_end")).withColumn("_k", F.lit(1))
-    totals = per_day.groupBy("store_id").agg(F.count(F.lit(1)).alias("_total"),
-                                             F.min("fiscal_date").alias("_first"))
-    spans = (totals.withColumn("_k", F.lit(1)).join(F.broadcast(end), "_k")
-             .select("store_id", "_total", F.explode(F.sequence("_first", "_end")).alias("day"), "_end"))
+    end = per_day.agg(F.max("fiscal_date")).scalar()
+    totals = (per_day.groupBy("store_id").agg(F.count(F.lit(1)).alias("_total"),
+                                              F.min("fiscal_date").alias("_first"))
+              .withColumn("_end", end))
+    spans = totals.select("store_id", "_total", F.explode(F.sequence("_first", "_end")).alias("day"), "_end")
     upto = Window.partitionBy("store_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = (spans.join(per_day.select("store_id", F.col("fiscal_date").alias("day"), F.lit(1).alias("_sold")),
                           ["store_id", "day"], "left")
@@ -248,7 +248,7 @@ def register_idle_alerts(registers: DataFrame, sessions: DataFrame, sales: DataF
     regs = (registers.where(F.col("store_id").isNotNull()).select("register_id", "store_id")
             .join(last, registers["register_id"] == last["machine_id"], "left")
             .select("register_id", "store_id", "last_login", F.to_date("last_login").alias("day")))
-    store_end = totals.withColumn("_k", F.lit(1)).join(F.broadcast(end), "_k").select("store_id", "_total", "_end")
+    store_end = totals.select("store_id", "_total", "_end")
     looked_up = (regs.join(store_end, "store_id", "inner")
                  .join(running.select("store_id", "day", "_upto"), ["store_id", "day"], "left"))
     # Before the store's first sale day nothing has been sold yet; after the data end, everything has.

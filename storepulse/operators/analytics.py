@@ -28,23 +28,19 @@ def store_sales_forecast(sales: DataFrame, units: DataFrame, horizon: int = 14,
     ``history_days`` days (zero-filled), times the ratio of its last two
     weeks to the whole history window (a damped level shift, capped to
     [0.5, 2]). ``data_end`` (default: the latest fiscal date) allows
-    back-testing on a held-out tail. The end date is one aggregate row,
-    joined to every store on a constant key; each store's calendar has
-    ``history_days`` rows.
+    back-testing on a held-out tail. The end date is a scalar subquery,
+    computed once; each store's calendar has ``history_days`` rows.
     """
     daily = daily_slip_counts(sales)
     if data_end is None:
-        end = daily.agg(F.max("fiscal_date").alias("_end"))
+        end = daily.agg(F.max("fiscal_date")).scalar()
     else:
-        end = daily.sparkSession.createDataFrame([(data_end,)], "_end date")
-        daily = daily.where(F.col("fiscal_date") <= date_lit(data_end))
-    end = end.withColumn("_k", F.lit(1))
-    start = F.date_sub(F.col("_end"), history_days - 1)
-    recent = (daily.withColumn("_k", F.lit(1)).join(F.broadcast(end), "_k")
-              .where(F.col("fiscal_date") >= start))
+        end = date_lit(data_end)
+        daily = daily.where(F.col("fiscal_date") <= end)
+    start = F.date_sub(end, history_days - 1)
+    recent = daily.where(F.col("fiscal_date") >= start)
     # Every store that ever sold gets a forecast; a quiet recent window forecasts zero.
-    stores = (daily.select("store_id").distinct().withColumn("_k", F.lit(1))
-              .join(F.broadcast(end), "_k").drop("_k"))
+    stores = daily.select("store_id").distinct().withColumn("_end", end)
     calendar = stores.select("store_id", F.explode(F.sequence(F.date_sub("_end", history_days - 1), "_end"))
                              .alias("fiscal_date"), "_end")
     filled = (calendar.join(recent.select("store_id", "fiscal_date", "slips"), ["store_id", "fiscal_date"], "left")

@@ -234,17 +234,16 @@ def renovation_sales_dip(periods: DataFrame, sales: DataFrame, span: int = 28) -
     """
     per_day = (effective_sales(sales).groupBy("store_id", "fiscal_date")
                .agg(F.count(F.lit(1)).alias("_slips")))
-    bounds = (per_day.agg(F.min("fiscal_date").alias("_first"), F.max("fiscal_date").alias("_last"))
-              .withColumn("_k", F.lit(1)))
+    first_day = per_day.agg(F.min("fiscal_date")).scalar()
+    last_day = per_day.agg(F.max("fiscal_date")).scalar()
     closed = usable_periods(periods).where(F.col("completion_date").isNotNull())
     key = ["unit_id", "start_date", "completion_date"]
     before = closed.select(*key, F.lit(True).alias("_before"), F.explode(
         F.sequence(F.date_sub("start_date", span), F.date_sub("start_date", 1))).alias("fiscal_date"))
     after = closed.select(*key, F.lit(False).alias("_before"), F.explode(
         F.sequence(F.date_add("completion_date", 1), F.date_add("completion_date", span))).alias("fiscal_date"))
-    days = (before.unionByName(after).withColumn("_k", F.lit(1))
-            .join(F.broadcast(bounds), "_k")
-            .where(F.col("fiscal_date").between(F.col("_first"), F.col("_last")))
+    days = (before.unionByName(after)
+            .where(F.col("fiscal_date").between(first_day, last_day))
             .select(*key, "_before", F.col("unit_id").alias("store_id"), "fiscal_date"))
     seen = days.join(per_day, ["store_id", "fiscal_date"], "left")
     slips = F.coalesce(F.col("_slips"), F.lit(0))

@@ -285,17 +285,15 @@ def store_scorecard_trend(src: Sources, p: ReportParams | None = None) -> DataFr
     store may log in before it goes live); the changes are NULL in a
     store's first month.
 
-    The data end is one aggregate row joined on a constant key; the month
-    calendar has one row per store and month, and the change window runs per
-    store over its months only.
+    The data end is a scalar subquery, computed once; the month calendar
+    has one row per store and month, and the change window runs per store
+    over its months only.
     """
     p = p or ReportParams()
     eligible = eligible_stores(src, p).select("store_id", "store_code")
     first = activity.first_sale_date(src.sale_slips)
-    end = (activity.effective_sales(src.sale_slips).agg(F.max("fiscal_date").alias("_end"))
-           .withColumn("_k", F.lit(1)))
-    live = (eligible.join(first, "store_id", "inner").withColumn("_k", F.lit(1))
-            .join(F.broadcast(end), "_k").drop("_k"))
+    end = activity.effective_sales(src.sale_slips).agg(F.max("fiscal_date")).scalar()
+    live = eligible.join(first, "store_id", "inner").withColumn("_end", end)
     months = live.select(
         "store_id", "store_code", "first_sale_date", "_end",
         F.explode(F.sequence(F.trunc("first_sale_date", "month"), F.trunc("_end", "month"),
