@@ -355,7 +355,7 @@ def top_unit_rollup(spark: SparkSession, source_dir: str,
 def source_validation(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None, **kw) -> DataFrame:
     """Rule counts per source; breaking rows are written under ``quarantine_dir`` first."""
     p = _params(kw)
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch()
     folder = quarantine_dir or work_dir(spark, "quarantine")
     checked = quality.quarantine(src, folder, p.as_of)
     return quality.quarantined_counts(spark, folder, checked)

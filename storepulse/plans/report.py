@@ -50,7 +50,7 @@ class ReportInputs:
     periods: DataFrame
     profile: DataFrame
     logins: DataFrame
-    summary: DataFrame
+    summary: DataFrame | None
 
 
 def eligible_stores(src: Sources, p: ReportParams) -> DataFrame:
@@ -65,13 +65,23 @@ def warehouse_summary(src: Sources, p: ReportParams) -> DataFrame:
                                                  p.purchase_limit, p.transfer_limit)
 
 
-def report_inputs(src: Sources, p: ReportParams) -> ReportInputs:
+STORE_SOURCES = ("store_brands", "units", "registers", "login_sessions", "sale_slips", "renovations")
+DOCUMENT_SOURCES = ("warehouse_stock", "purchase_orders", "purchase_receipts",
+                    "transfers_a", "transfers_b", "transfers_c")
+
+
+def report_inputs(src: Sources, p: ReportParams, with_summary: bool = True) -> ReportInputs:
+    """The scorecard's building blocks; the warehouse summary only when asked for."""
+    if with_summary:
+        src.prefetch()
+    else:
+        src.prefetch(*STORE_SOURCES)
     return ReportInputs(
         eligible=eligible_stores(src, p),
         periods=renovations.renovation_periods(src.renovations, src.units),
         profile=activity.sales_profile(src.sale_slips, p.from_date, p.to_date),
         logins=activity.login_days(src.registers, src.login_sessions, p.from_date, p.to_date),
-        summary=warehouse_summary(src, p),
+        summary=warehouse_summary(src, p) if with_summary else None,
     )
 
 
@@ -145,7 +155,7 @@ DAY_RATIO_COLUMNS = ["store_id", "period_start", "period_completion", "first_sal
 
 
 def store_day_ratios(src: Sources, p: ReportParams) -> DataFrame:
-    return store_day_ratios_from(report_inputs(src, p), p).select(*DAY_RATIO_COLUMNS)
+    return store_day_ratios_from(report_inputs(src, p, with_summary=False), p).select(*DAY_RATIO_COLUMNS)
 
 
 def report_from(inputs: ReportInputs, p: ReportParams) -> DataFrame:
@@ -176,6 +186,7 @@ def store_operations_report(src: Sources, p: ReportParams | None = None) -> Data
 
 def _store_metrics(src: Sources, p: ReportParams, with_documents: bool) -> DataFrame:
     """One row per eligible store with its windowed activity and warehouse counts."""
+    src.prefetch(*STORE_SOURCES[:5], *(DOCUMENT_SOURCES if with_documents else ("warehouse_stock",)))
     eligible = eligible_stores(src, p)
     sales = activity.sales_activity(src.sale_slips, p.from_date, p.to_date)
     logins = activity.login_days(src.registers, src.login_sessions, p.from_date, p.to_date)

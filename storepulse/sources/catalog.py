@@ -8,6 +8,7 @@ losslessly fails the job instead of silently turning into NULLs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,6 +129,25 @@ class Sources:
             self._cache[name] = read_source(self.spark, self.base, name)
         return self._cache[name]
 
+    def prefetch(self, *names: str) -> Sources:
+        """Read and check the named sources (all by default) concurrently.
+
+        Each read lists its files and infers the schema from a footer, which
+        on an object store is a round trip per source; issuing them together
+        overlaps those waits. Returns the handle for chaining.
+        """
+        missing = [n for n in (names or SOURCE_NAMES) if n not in self._cache]
+        for n in missing:
+            if n not in SCHEMAS:
+                raise KeyError(n)
+        if len(missing) > 1:
+            with ThreadPoolExecutor(max_workers=min(8, len(missing))) as pool:
+                frames = list(pool.map(lambda n: read_source(self.spark, self.base, n), missing))
+            self._cache.update(zip(missing, frames))
+        elif missing:
+            self[missing[0]]
+        return self
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
@@ -145,6 +165,7 @@ def source_row_counts(sources: Sources) -> DataFrame:
     Each count is a metadata-friendly global aggregate; the twelve single-row
     results are stacked with a union, so nothing is shuffled.
     """
+    sources.prefetch()
     frames = [sources[name] for name in SOURCE_NAMES]
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count"))
