@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from storepulse.functions import timestamp_lit
 from storepulse.params import DEFAULT_AS_OF, RECEIVABLE_PROGRESS
@@ -183,6 +184,8 @@ def quarantine(src: Sources, folder: str,
         writes.append((out, f"{folder.rstrip('/')}/{source}"))
         checked[source] = (list(rules), out.schema)
 
+    # Threads carry the caller's job group, scheduler pool and tags into the writes.
+    @inheritable_thread_target(src.spark)
     def write(job: tuple[DataFrame, str]) -> None:
         job[0].write.mode("overwrite").partitionBy("rule").parquet(job[1])
 

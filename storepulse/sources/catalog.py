@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,7 +143,8 @@ class Sources:
                 raise KeyError(n)
         if len(missing) > 1:
             with ThreadPoolExecutor(max_workers=min(8, len(missing))) as pool:
-                frames = list(pool.map(lambda n: read_source(self.spark, self.base, n), missing))
+                read = inheritable_thread_target(self.spark)(lambda n: read_source(self.spark, self.base, n))
+                frames = list(pool.map(read, missing))
             self._cache.update(zip(missing, frames))
         elif missing:
             self[missing[0]]
