@@ -159,10 +159,12 @@ def top_negative_stock_warehouses(spark: SparkSession, source_dir: str, top: int
 
 
 def _purchase_docs(src) -> DataFrame:
+    src.prefetch("purchase_receipts", "purchase_orders")
     return documents.purchase_documents(src.purchase_receipts, src.purchase_orders)
 
 
 def _transfer_docs(src) -> DataFrame:
+    src.prefetch(*documents.TRANSFER_TABLES)
     return documents.transfer_documents(src.transfers_a, src.transfers_b, src.transfers_c)
 
 

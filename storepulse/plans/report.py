@@ -53,23 +53,24 @@ class ReportInputs:
     summary: DataFrame | None
 
 
+STORE_SOURCES = ("store_brands", "units", "registers", "login_sessions", "sale_slips", "renovations")
+DOCUMENT_SOURCES = ("warehouse_stock", "purchase_orders", "purchase_receipts",
+                    "transfers_a", "transfers_b", "transfers_c")
+
+
 def eligible_stores(src: Sources, p: ReportParams) -> DataFrame:
     return stores.eligible_stores(src.store_brands, src.units, p.brand_ids, p.store_codes,
                                   p.blocked_terms, p.excluded_dealers)
 
 
 def warehouse_summary(src: Sources, p: ReportParams) -> DataFrame:
+    src.prefetch(*DOCUMENT_SOURCES)
     pdocs = documents.purchase_documents(src.purchase_receipts, src.purchase_orders)
     tdocs = documents.transfer_documents(src.transfers_a, src.transfers_b, src.transfers_c)
     return documents.warehouse_exception_summary(src.warehouse_stock, pdocs, tdocs, p.as_of,
                                                  p.purchase_limit, p.transfer_limit)
 
 
-STORE_SOURCES = ("store_brands", "units", "registers", "login_sessions", "sale_slips", "renovations")
-DOCUMENT_SOURCES = ("warehouse_stock", "purchase_orders", "purchase_receipts",
-                    "transfers_a", "transfers_b", "transfers_c")
-
-
 def report_inputs(src: Sources, p: ReportParams, with_summary: bool = True) -> ReportInputs:
     """The scorecard's building blocks; the warehouse summary only when asked for."""
     if with_summary:
