@@ -75,14 +75,14 @@ def store_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- logins and sales
 
 def store_logins(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions")
     return activity.store_logins(src.registers, src.login_sessions)
 
 
 def login_days(spark: SparkSession, source_dir: str,
                from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_TO_DATE) -> DataFrame:
     a, b = _window(from_date, to_date)
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions")
     return activity.login_days(src.registers, src.login_sessions, a, b)
 
 
@@ -97,31 +97,31 @@ def sales_activity(spark: SparkSession, source_dir: str,
 
 
 def store_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions", "sale_slips")
     return activity.store_daily_activity(src.registers, src.login_sessions, src.sale_slips)
 
 
 def monthly_activity_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions", "sale_slips")
     return activity.monthly_activity_days(src.registers, src.login_sessions, src.sale_slips)
 
 
 def login_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions")
     return activity.login_streaks(src.registers, src.login_sessions)
 
 
 def register_utilisation(spark: SparkSession, source_dir: str,
                          from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_TO_DATE) -> DataFrame:
     a, b = _window(from_date, to_date)
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions")
     return activity.register_utilisation(src.registers, src.login_sessions, a, b)
 
 
 def sales_without_login(spark: SparkSession, source_dir: str,
                         from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_TO_DATE) -> DataFrame:
     a, b = _window(from_date, to_date)
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions", "sale_slips")
     return activity.sales_without_login(src.registers, src.login_sessions, src.sale_slips, a, b)
 
 
@@ -130,7 +130,7 @@ def late_sale_entries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def register_idle_alerts(spark: SparkSession, source_dir: str, idle_days: int = 14) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions", "sale_slips")
     return activity.register_idle_alerts(src.registers, src.login_sessions, src.sale_slips, idle_days)
 
 
@@ -139,7 +139,7 @@ def go_live_cohorts(spark: SparkSession, source_dir: str, last_month=dt.date(202
 
 
 def unknown_machine_logins(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions")
     return activity.unknown_machine_logins(src.registers, src.login_sessions)
 
 
@@ -154,7 +154,7 @@ def negative_stock_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_negative_stock_warehouses(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("warehouse_stock", "units")
     return documents.top_negative_stock_warehouses(src.warehouse_stock, src.units, top)
 
 
@@ -200,7 +200,7 @@ def overdue_aging_buckets(spark: SparkSession, source_dir: str, **kw) -> DataFra
 
 
 def orders_without_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("purchase_orders", "purchase_receipts")
     return documents.orders_without_receipts(src.purchase_orders, src.purchase_receipts)
 
 
@@ -215,7 +215,7 @@ def warehouse_exception_summary(spark: SparkSession, source_dir: str, **kw) -> D
 # ---------------------------------------------------------------- renovations
 
 def renovation_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("renovations", "units")
     return renovations.renovation_periods(src.renovations, src.units)
 
 
@@ -233,45 +233,45 @@ def business_days(spark: SparkSession, source_dir: str,
 def renovation_excluded_days(spark: SparkSession, source_dir: str,
                              from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_TO_DATE) -> DataFrame:
     a, b = _window(from_date, to_date)
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("renovations", "units", "sale_slips")
     return renovations.renovation_excluded_days(
         renovations.renovation_periods(src.renovations, src.units),
         activity.first_sale_date(src.sale_slips), a, b)
 
 
 def renovation_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("renovations", "units")
     return renovations.renovation_overlaps(renovations.renovation_periods(src.renovations, src.units))
 
 
 def renovation_coalesced_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("renovations", "units")
     return renovations.renovation_coalesced_periods(renovations.renovation_periods(src.renovations, src.units))
 
 
 def renovation_days_in_window(spark: SparkSession, source_dir: str,
                               from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_TO_DATE) -> DataFrame:
     a, b = _window(from_date, to_date)
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("renovations", "units", "sale_slips")
     return renovations.renovation_days_in_window(
         renovations.renovation_periods(src.renovations, src.units),
         activity.first_sale_date(src.sale_slips), a, b)
 
 
 def sales_during_renovation(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("renovations", "units", "sale_slips")
     return renovations.sales_during_renovation(
         renovations.renovation_periods(src.renovations, src.units), src.sale_slips)
 
 
 def renovation_sales_dip(spark: SparkSession, source_dir: str, span: int = 28) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("renovations", "units", "sale_slips")
     return renovations.renovation_sales_dip(
         renovations.renovation_periods(src.renovations, src.units), src.sale_slips, span)
 
 
 def orphan_renovations(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("renovations", "units")
     return renovations.orphan_renovations(src.renovations, src.units)
 
 
@@ -315,12 +315,12 @@ def live_stores_without_logins(spark: SparkSession, source_dir: str, **kw) -> Da
 # ---------------------------------------------------------------- approximate answers and samples
 
 def approx_login_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions")
     return approximate.approx_login_days(src.registers, src.login_sessions)
 
 
 def approx_distinct_skus_per_dealer(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("warehouse_stock", "units")
     return approximate.approx_distinct_skus_per_dealer(src.warehouse_stock, src.units)
 
 
@@ -348,7 +348,7 @@ def top_unit_rollup(spark: SparkSession, source_dir: str,
                     from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_TO_DATE) -> DataFrame:
     a, b = _window(from_date, to_date)
     ensure_checkpoint_dir(spark)
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("units", "sale_slips")
     return hierarchy.top_unit_rollup(src.units, src.sale_slips, a, b)
 
 
@@ -390,12 +390,12 @@ def save_store_operations_report(spark: SparkSession, source_dir: str, table_dir
 # ---------------------------------------------------------------- analytics
 
 def store_sales_forecast(spark: SparkSession, source_dir: str, horizon: int = 14) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("sale_slips", "units")
     return analytics.store_sales_forecast(src.sale_slips, src.units, horizon)
 
 
 def store_activity_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = load_sources(spark, source_dir)
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions", "sale_slips")
     return analytics.store_activity_anomalies(src.registers, src.login_sessions, src.sale_slips)
 
 
