@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import byte_bpe, line_dedup
+from storepulse.llm import byte_bpe, line_dedup, toxicity
 from storepulse.sources.catalog import source_path
 
 
@@ -24,3 +24,16 @@ def byte_level_tokens(spark: SparkSession, source_dir: str, ranks_path: str | No
     """Per document, its number of tokens and digests of its ids and of what they decode to."""
     tokens = byte_bpe.read_ranks(ranks_path or byte_bpe.default_ranks_path())
     return byte_bpe.token_digests(byte_bpe.encode_texts(table(spark, source_dir, "documents"), tokens, decode=True))
+
+
+def _held_out(column: str, folds: int):
+    """Whether a document belongs to the fold that no model learns from."""
+    return F.crc32(F.col(column).cast("string")) % folds == 0
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, a toxicity score and verdict by a model that learned from four fifths of the labels."""
+    docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~_held_out("doc_id", 5))))
+    return scored.select("doc_id", F.coalesce(_held_out("doc_id", 5), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
