@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import byte_bpe, line_dedup, toxicity
+from storepulse.llm import byte_bpe, decontamination, line_dedup, toxicity
 from storepulse.sources.catalog import source_path
 
 
@@ -37,3 +37,13 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~_held_out("doc_id", 5))))
     return scored.select("doc_id", F.coalesce(_held_out("doc_id", 5), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in passages of benchmark items, and which items these are."""
+    index = decontamination.build_index(table(spark, source_dir, "documents"))
+    found = decontamination.find_items(index, table(spark, source_dir, "benchmark"))
+    n_hit = decontamination.words_in_spans(F.col("spans"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
