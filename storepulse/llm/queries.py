@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import byte_bpe, decontamination, line_dedup, toxicity
+from storepulse.llm import byte_bpe, decontamination, line_dedup, near_duplicates, toxicity
 from storepulse.sources.catalog import source_path
 
 
@@ -47,3 +47,9 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its group of near-duplicates by three-word shingles, and whether it is the one to keep."""
+    groups = near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"), size=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

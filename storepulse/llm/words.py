@@ -119,3 +119,33 @@ def slices(column: pa.Array, most_bytes: int = 1 << 22):
         end = max(row + 1, int(np.searchsorted(texts, texts[row] + most_bytes, "right")) - 1)
         yield row, min(end, len(column))
         row = end
+
+
+def hash_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of size consecutive words, in order, and where each text's runs start and the last end.
+
+    A text with fewer words, but not none, has one run of all its words.
+    """
+    steps = mix(np.arange(1, size + 1, dtype=np.uint64))
+    hashes, lengths = words.hashes, np.diff(words.bounds)
+    runs = np.zeros(len(hashes), np.uint64)
+    for k in range(size):
+        runs[: max(0, len(hashes) - k)] += hashes[k:] * steps[k]
+    each = np.where(lengths > 0, np.maximum(lengths - size + 1, 1), 0)
+    for text in np.flatnonzero((lengths > 0) & (lengths < size)):
+        start = words.bounds[text]
+        runs[start] = (hashes[start: start + lengths[text]] * steps[: lengths[text]]).sum()
+    bounds = np.concatenate([[0], np.cumsum(each)])
+    places = np.arange(bounds[-1]) + np.repeat(words.bounds[:-1] - bounds[:-1], each)
+    return mix(runs[places]), bounds
+
+
+def distinct_sets(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's hashes sorted and without repeats, and where each text's start and the last end."""
+    hashes = hashes.copy()
+    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        hashes[start:end].sort()
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    new[bounds[:-1][bounds[:-1] < len(hashes)]] = True
+    return hashes[new], np.concatenate([[0], np.cumsum(new)])[bounds]
