@@ -254,8 +254,8 @@ def removed_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set("key").alias("removed")))
 
 
-def clean_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
-    """doc_id, text without the removed lines, n_lines before, n_dropped.
+def clean_lines(docs: DataFrame, index: LineIndex, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, text without the removed lines, n_lines before, n_dropped, and kept: a struct of the columns to keep.
 
     Every input row gives one row, a repeated one too. A null text counts as
     one empty line and comes back as an empty text.
@@ -266,7 +266,7 @@ def clean_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
         for batch in batches:
             data, at = text_buffer(batch.column(1))
             texts, totals, dropped = [], [], []
-            for i, removed in enumerate(batch.column(2).to_pylist()):
+            for i, removed in enumerate(batch.column(3).to_pylist()):
                 text = data[at[i]: at[i + 1]].tobytes()
                 lines = kept = text.split(b"\n")
                 if removed:
@@ -277,9 +277,11 @@ def clean_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
                 totals.append(len(lines))
                 dropped.append(len(lines) - len(kept))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(totals, pa.int64()), pa.array(dropped, pa.int64())],
-                ["doc_id", "text", "n_lines", "n_dropped"])
-
-    own = plain_columns(docs, doc_id="bigint", text="string")
-    return own.join(removed_lines(docs, index).hint("shuffle_hash"), "doc_id", "left").mapInArrow(
-        cut, "doc_id bigint, text string, n_lines bigint, n_dropped bigint")
+                [batch.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(totals, pa.int64()), pa.array(dropped, pa.int64()), batch.column(2)],
+                ["doc_id", "text", "n_lines", "n_dropped", "kept"])
+
+    rest = F.struct(*(F.col(f"`{name}`") for name in keep)) if keep else F.lit(None).cast("boolean")
+    own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), rest.alias("kept"))
+    schema = f"doc_id bigint, text string, n_lines bigint, n_dropped bigint, kept {own.schema['kept'].dataType.simpleString()}"
+    cleaned = own.join(removed_lines(docs, index).hint("shuffle_hash"), "doc_id", "left").mapInArrow(cut, schema)
+    return cleaned if keep else cleaned.drop("kept")

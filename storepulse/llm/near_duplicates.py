@@ -1,15 +1,14 @@
 """Near-duplicate documents by a chosen-path set similarity join.
 
 Each document is the set of its word shingles. Independent trees branch the
-documents again and again by the smallest token of their set under a random
-order, chosen by the path so far, until a node is small; its documents are
-then compared exhaustively by their min-hash signatures. Similar documents
-share most smallest tokens and so meet in some tree with near certainty,
-while others part early. Likely pairs are confirmed on the full sets.
-
-Documents with equal sets are one from the start, and within a node only
-pairs that would join two groups are confirmed, so a group of n copies costs
-about n confirmations, not n squared.
+documents by the smallest token of their set under a random order that the
+path so far chooses. A node is branched again while it is large; the documents
+of a small node are compared exhaustively. Similar documents share most
+smallest tokens and so meet in some tree with near certainty, while others
+part early. Links are confirmed on the full sets.
+
+Documents with equal sets are one from the start, and a node only tests pairs
+that would join two groups, so a group of n copies costs about n tests.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +26,17 @@ from storepulse.llm.storage import plain_columns, stored
 from storepulse.llm.words import distinct_sets, hash_shingles, hash_words, mix, slices
 
 #: Random orders that signatures hold the smallest token of.
-ORDERS = 64
-#: Independent trees; a pair at the least similarity misses all of them in fewer than one case in a thousand.
-TREES = 8
-#: Documents that a node may hold to be compared exhaustively.
-SMALL_NODE = 1000
+ORDERS = 32
+#: Independent trees; a pair at a similarity of 0.8 misses all of them in fewer than two cases in a thousand.
+TREES = 9
+#: Branchings of a path: small nodes are compared from the first of these levels on, all nodes at the last.
+LEVELS = (2, 3)
+#: Documents of a node that is compared as a whole; a larger one is compared in parts of this size.
+SMALL_NODE = 128
 #: Documents of a larger node that all its parts are compared with.
-PIVOTS = 50
-#: Times that a large node is branched; its parts have been compared with its pivots at every level.
-LEVELS = 6
+PIVOTS = 16
+#: Ids that are sent to all tasks at most, as a join side; more are shuffled.
+BROADCAST_IDS = 2_000_000
 
 _MULTIPLIERS = (mix(np.arange(1, ORDERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _MASKS = (mix(np.arange(1001, ORDERS + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -47,8 +47,22 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_sets(*hash_shingles(hash_words(column), size))
 
 
+def tree_nodes(marks: np.ndarray) -> np.ndarray:
+    """Each row's node in every tree at every one of LEVELS, given its smallest tokens."""
+    nodes = []
+    for tree in range(TREES):
+        node = np.full(len(marks), tree + 1, np.uint64)
+        for level in range(1, LEVELS[-1] + 1):
+            choice = mix(node * np.uint64(3) + np.uint64(level))
+            order = (choice % np.uint64(ORDERS)).astype(np.int64)
+            node = mix(choice ^ marks[np.arange(len(marks)), order].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            if level in LEVELS:
+                nodes.append(node)
+    return np.stack(nodes, axis=1).view(np.int64) if len(marks) else np.zeros((0, TREES * len(LEVELS)), np.int64)
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, two halves of a hash of the whole set, and the smallest token in each of ORDERS orders."""
+    """doc_id, n_shingles, two halves of a hash of the whole set, and the document's nodes by tree and level."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column(1), 1 << 20):
@@ -56,68 +70,46 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 counts = np.diff(bounds)
                 full = np.flatnonzero(counts)
                 at = bounds[:-1][full]
-                keys, marks = np.zeros((2, len(counts)), np.uint64), np.zeros((len(counts), ORDERS), np.uint32)
-                if len(full):
-                    for k in range(2):
-                        keys[k, full] = np.add.reduceat(mix(tokens + np.uint64(k)), at)
-                    short = (tokens >> np.uint64(32)).astype(np.uint32)
-                    for k in range(ORDERS):
-                        marks[full, k] = np.minimum.reduceat((short ^ _MASKS[k]) * _MULTIPLIERS[k], at)
+                keys = np.zeros((2, len(counts)), np.uint64)
+                for k in range(2 if len(full) else 0):
+                    keys[k, full] = np.add.reduceat(mix(tokens + np.uint64(k)), at)
+                nodes = np.zeros((len(counts), TREES * len(LEVELS)), np.int64)
+                nodes[full] = tree_nodes(smallest_tokens(tokens, at))
+                lists = pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * nodes.shape[1], pa.array(nodes.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, end - start), pa.array(counts), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
-                     pa.array([x.tobytes() for x in marks], pa.binary())], ["doc_id", "n_shingles", "key", "more_key", "marks"])
+                    [batch.column(0).slice(start, end - start), pa.array(counts), *(pa.array(k.view(np.int64)) for k in keys), lists],
+                    ["doc_id", "n_shingles", "key", "more_key", "nodes"])
 
     return plain_columns(docs, doc_id="bigint", text="string").mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, key bigint, more_key bigint, marks binary")
-
-
-def _branched(members: DataFrame, least: float) -> DataFrame:
-    """The next level's node of each member: doc_id, node, marks.
-
-    A node chooses one order, and for a share of nodes a second one, so that
-    a pair at the least similarity is expected to stay together once.
-    """
-    def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            marks = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint32).reshape(-1, ORDERS)
-            node = batch.column(1).to_numpy().view(np.uint64)
-            for turn in range(2):
-                choice = mix(node * np.uint64(3) + np.uint64(turn))
-                on = np.flatnonzero((choice >> np.uint64(40)) % np.uint64(1000) < np.uint64(round(1000 * (1 / least - 1)))) if turn else np.arange(len(node))
-                order = (choice[on] % np.uint64(ORDERS)).astype(np.int64)
-                new = mix(choice[on] ^ marks[on, order].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                rows = batch.take(pa.array(on))
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(new.view(np.int64)), rows.column(2)], ["doc_id", "node", "marks"])
-
-    return members.select("doc_id", "node", "marks").mapInArrow(branch, "doc_id bigint, node bigint, marks binary")
-
-
-def _small_groups(sets: DataFrame, least: float) -> DataFrame:
-    """part, doc_id, marks: groups of at most about SMALL_NODE documents to compare, from all trees and levels."""
-    roots = sets.select("doc_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(TREES).cast("bigint"))).alias("node"), "marks")
-    groups = []
-    for level in range(LEVELS):
-        nodes = _branched(roots, least)
-        light = stored(nodes.select("doc_id", "node"), "nodes")
-        sizes = light.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        members = stored(light.join(sizes, "node").join(sets.select("doc_id", "marks"), "doc_id"), "members")
-        parts = F.ceil(F.col("n") / SMALL_NODE)
-        own = members.select(F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), parts)).alias("part"), "doc_id", "marks")
-        groups.append(own)
-        large = members.where(F.col("n") > SMALL_NODE)
-        if large.isEmpty():
-            break
-        # About PIVOTS documents of each large node, by a hash of their id, stand in every part of it.
-        pivots = large.where(F.pmod(F.xxhash64("node", "doc_id"), F.col("n")) < PIVOTS)
-        groups.append(pivots.select(F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("k"), "node", "doc_id", "marks")
-                      .select(F.xxhash64("node", "k").alias("part"), "doc_id", "marks"))
-        roots = large
-    out = groups[0]
-    for more in groups[1:]:
-        out = out.unionByName(more)
-    return out
+        sign, "doc_id bigint, n_shingles bigint, key bigint, more_key bigint, nodes array<bigint>")
+
+
+def smallest_tokens(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The smallest token of each set in each of ORDERS random orders; sets are not empty."""
+    marks = np.zeros((len(starts), ORDERS), np.uint32)
+    short = (tokens >> np.uint64(32)).astype(np.uint32)
+    for k in range(ORDERS if len(starts) else 0):
+        marks[:, k] = np.minimum.reduceat((short ^ _MASKS[k]) * _MULTIPLIERS[k], starts)
+    return marks
+
+
+def _parts(sets: DataFrame) -> DataFrame:
+    """part, doc_id: groups of a bounded number of documents to compare."""
+    levels = len(LEVELS)
+    own = sets.select("doc_id", F.posexplode("nodes").alias("place", "node"))
+    sizes = own.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    # Of each tree, the first level at which the node is small, or the last one. Documents that share a node choose alike.
+    level = F.col("place") % levels
+    found = own.join(sizes, "node").groupBy("doc_id", F.floor(F.col("place") / levels).alias("tree")).agg(
+        F.min(F.when((F.col("n") <= SMALL_NODE) | (level == levels - 1), F.struct(level.alias("level"), "node", "n"))).alias("at"))
+    members = stored(found.where("at is not null").select("doc_id", "at.node", "at.n"), "members")
+    parts = F.ceil(F.col("n") / SMALL_NODE)
+    own_part = F.pmod(F.xxhash64("doc_id", "node"), parts)
+    # About PIVOTS documents of each large node, by a hash of their id, stand in every part of it.
+    pivots = (members.where(F.col("n") > SMALL_NODE).where(F.pmod(F.xxhash64("node", "doc_id"), F.col("n")) < PIVOTS)
+              .select("doc_id", "node", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("k")))
+    return members.select("doc_id", "node", own_part.alias("k")).unionByName(pivots).select(
+        F.xxhash64("node", "k").alias("part"), "doc_id").distinct()
 
 
 class _Groups:
@@ -131,45 +123,43 @@ class _Groups:
             self.parent[x] = x = self.parent[self.parent[x]]
         return x
 
-    def join(self, a: int, b: int) -> bool:
+    def join(self, a: int, b: int) -> None:
         a, b = self.find(a), self.find(b)
         self.parent[max(a, b)] = min(a, b)
-        return a != b
 
 
-def likely_pairs(marks: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of rows whose share of equal marks may mean the least similarity, and that share, most similar first."""
-    least -= 3 * math.sqrt(least * (1 - least) / ORDERS)
+def likely_pairs(marks: np.ndarray, sizes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows whose share of equal marks may mean the least similarity, most similar first."""
+    likely = (least - 4 * math.sqrt(least * (1 - least) / ORDERS)) * ORDERS
     found = []
     for row in range(len(marks) - 1):
         same = (marks[row + 1:] == marks[row]).sum(axis=1)
-        near = np.flatnonzero(same >= least * ORDERS)
+        fits = np.minimum(sizes[row + 1:], sizes[row]) >= (least - 1e-9) * np.maximum(sizes[row + 1:], sizes[row])
+        near = np.flatnonzero((same >= likely) & fits)
         found.append(np.stack([np.full(len(near), row), near + row + 1, same[near]]))
     pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
-    return tuple(pairs[:, np.argsort(-pairs[2], kind="stable")])
-
-
-def _candidates(least: float):
-    def choose(group: pd.DataFrame) -> pd.DataFrame:
-        """Pairs of one part that would join two groups, given what is known of earlier pairs."""
-        known = group[group["b"].notna()]
-        rows = group[group["b"].isna()].drop_duplicates("doc_id")
-        ids = rows["doc_id"].to_numpy()
-        place = {x: k for k, x in enumerate(ids)}
-        joined, refuted = _Groups(len(ids)), set()
-        for a, b, linked in zip(known["doc_id"], known["b"], known["linked"]):
-            a, b = place[int(a)], place[int(b)]
-            joined.join(a, b) if linked else refuted.add((a, b))
-        a, b, _ = likely_pairs(np.frombuffer(b"".join(rows["marks"]), np.uint32).reshape(-1, ORDERS), least)
-        chosen = [(i, j) for i, j in zip(a.tolist(), b.tolist()) if (i, j) not in refuted and (j, i) not in refuted and joined.join(i, j)]
-        pairs = ids[np.array(chosen, np.int64).reshape(-1, 2)]
-        return pd.DataFrame({"part": group["part"].iloc[0], "a": pairs.min(axis=1), "b": pairs.max(axis=1)})
-
-    return choose
-
-
-def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """a, b, linked: whether the full sets of each pair are similar enough."""
+    pairs = pairs[:, np.argsort(-pairs[2], kind="stable")]
+    return pairs[0], pairs[1]
+
+
+def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets that connect whatever all their links would connect."""
+    sizes = np.array([len(x) for x in sets])
+    marks = smallest_tokens(np.concatenate(sets), np.cumsum(sizes) - sizes)
+    groups, links = _Groups(len(sets)), []
+    for a, b in zip(*(x.tolist() for x in likely_pairs(marks, sizes, percent / 100))):
+        if groups.find(a) != groups.find(b):
+            both = np.concatenate([sets[a], sets[b]])
+            both.sort(kind="stable")
+            shared = int(np.count_nonzero(both[1:] == both[:-1]))
+            if 100 * shared >= percent * (len(both) - shared):
+                groups.join(a, b)
+                links.append((a, b))
+    return links
+
+
+def _links(docs: DataFrame, parts: DataFrame, size: int, percent: int) -> DataFrame:
+    """a, b: confirmed links within the parts."""
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column(1), 1 << 20):
@@ -178,21 +168,27 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Da
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), pa.array(sets, pa.binary())], ["doc_id", "tokens"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, members = None, {}
+
+        def links() -> pa.RecordBatch:
+            ids = list(members)
+            pairs = [(ids[a], ids[b]) for a, b in links_within(list(members.values()), percent)] if len(ids) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+
         for batch in batches:
-            linked = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate([x, y]))
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+            for key, doc_id, tokens in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                if key != part:
+                    yield links()
+                    part, members = key, {}
+                members[doc_id] = np.frombuffer(tokens.as_py(), np.uint64)
+        yield links()
+
+    needed = stored(parts.select("doc_id").distinct(), "compared")
+    if needed.count() <= BROADCAST_IDS:
+        needed = F.broadcast(needed)
     texts = plain_columns(docs, doc_id="bigint", text="string").join(needed, "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(sets_of, "doc_id bigint, tokens binary"), "shingles").dropDuplicates(["doc_id"])
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint, linked boolean"))
+    return (parts.join(texts.mapInArrow(sets_of, "doc_id bigint, tokens binary"), "doc_id").select("part", "doc_id", "tokens")
+            .repartition("part").sortWithinPartitions("part").mapInArrow(compare, "a bigint, b bigint"))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -202,30 +198,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     at least percent times their union. Null, empty and blank texts have no
     shingles and are linked with nothing. Rows without an id keep a null one.
     """
-    least = percent / 100
     signed = stored(signatures(docs, size), "signatures")
     # Equal sets are one document, the one with the smallest id.
     same = ["n_shingles", "key", "more_key"]
     sets = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
-                  .agg(F.min(F.struct("doc_id", "marks")).alias("first")).select(*same, "first.*"), "sets")
-    parts = stored(_small_groups(sets, least), "parts")
-    links = known = None
-    while True:
-        rows = parts.select("part", "doc_id", "marks", F.lit(None).cast("bigint").alias("b"), F.lit(None).cast("boolean").alias("linked"))
-        if known is not None:
-            # Only where a pair was refuted can another pair be needed in its place.
-            open_parts = known.where("not linked and fresh").select("part").distinct()
-            if open_parts.isEmpty():
-                break
-            told = known.select("part", F.col("a").alias("doc_id"), F.lit(None).cast("binary").alias("marks"), "b", "linked")
-            rows = rows.unionByName(told).join(open_parts, "part", "left_semi")
-        chosen = stored(rows.groupBy("part").applyInPandas(_candidates(least), "part bigint, a bigint, b bigint"), "pairs")
-        tested = stored(_confirmed(docs, chosen.select("a", "b").distinct(), size, percent), "tested")
-        links = tested.where("linked") if links is None else links.unionByName(tested.where("linked"))
-        fresh = chosen.join(tested, ["a", "b"]).select("part", "a", "b", "linked", F.lit(True).alias("fresh"))
-        known = fresh if known is None else known.withColumn("fresh", F.lit(False)).unionByName(fresh)
-    classes = sets.join(smallest_reachable(links.select("a", "b")), F.col("doc_id") == F.col("node"), "left").select(
+                  .agg(F.min(F.struct("doc_id", "nodes")).alias("first"), F.count("*").alias("copies")).select(*same, "copies", "first.*"), "sets")
+    links = smallest_reachable(_links(docs, stored(_parts(sets), "parts"), size, percent))
+    classes = sets.join(links, F.col("doc_id") == F.col("node"), "left").where("copies > 1 or component is not null").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))
-    return signed.join(classes, same, "left").select(
-        signed["doc_id"], signed["n_shingles"],
-        F.when(signed["doc_id"].isNotNull(), F.coalesce("component_id", signed["doc_id"])).alias("component_id"))
+    return signed.drop("nodes").join(classes, same, "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))

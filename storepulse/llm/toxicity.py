@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.storage import plain_columns, stored
@@ -310,3 +310,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), pa.array(_scores(sums, sent.value.coefficients))], ["doc_id", "score"])
 
     return plain_columns(docs, doc_id="bigint", text="string").mapInArrow(scores, "doc_id bigint, score double")
+
+
+def score_column(docs: DataFrame, model: Model, text: str = "text") -> Column:
+    """The scores of a text column of docs, for use in its own filters."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def scores(column: pa.Array) -> pa.Array:
+        parts = [_scores(term_weights(column.slice(start, end - start), sent.value), sent.value.coefficients) for start, end in slices(column, 1 << 20)]
+        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
+
+    return scores(F.col(f"`{text}`").cast("string"))
