@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -243,16 +242,17 @@ def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return stored(plain_columns(docs, doc_id="bigint", text="string").join(chosen, "doc_id").select("text", "toxic"), "labelled-texts")
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct word of each text, with a hash of the words next to its first place."""
     words_of = regex.compile(r"[\p{L}\p{N}]+").findall
     for batch in batches:
-        for text, toxic in zip(batch["text"], batch["toxic"]):
+        for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words = ["", *words_of((text or "").lower()), ""]
             first = {word: k for k, word in reversed(list(enumerate(words)))}
             first.pop("")
-            yield pd.DataFrame({"word": list(first), "toxic": toxic,
-                                "context": [hash_bytes(f"{words[k - 1]} {words[k + 1]}".encode()) >> 1 for k in first.values()]})
+            contexts = [hash_bytes(f"{words[k - 1]} {words[k + 1]}".encode()) >> 1 for k in first.values()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(first), pa.string()), pa.array([toxic] * len(first), pa.int32()), pa.array(contexts, pa.int64())], ["word", "toxic", "context"])
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
@@ -264,7 +264,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     texts = training_texts(docs, labels)
     counted = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     clean, toxic = counted.get(0, 0), counted.get(1, 0)
-    seen = texts.mapInPandas(_neighbours, "word string, toxic int, context bigint")
+    seen = texts.mapInArrow(_neighbours, "word string, toxic int, context bigint")
     lift = (F.col("hits") + 1) / (toxic + 2) / ((F.col("misses") + 1) / (clean + 2))
     found = (seen.groupBy("word", "context").agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses"))
              .groupBy("word").agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"), F.count_if(F.col("hits") > 0).alias("contexts"))
