@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import byte_bpe, decontamination, line_dedup, near_duplicates, toxicity
+from storepulse.llm import byte_bpe, decontamination, line_dedup, near_duplicates, similar_vectors, toxicity, warc
+from storepulse.plans.tables import work_dir
 from storepulse.sources.catalog import source_path
 
 
@@ -53,3 +54,18 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its group of near-duplicates by three-word shingles, and whether it is the one to keep."""
     groups = near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"), size=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def web_archive_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to WARC files, read these back, and tell each page's payload and the page it repeats."""
+    path = work_dir(spark, "archive")
+    warc.write_archives(table(spark, source_dir, "pages"), path)
+    found = warc.payload_digests(warc.read_records(spark, path))
+    return found.select(warc.id_of("urn").alias("page_id"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+                        F.col("type").alias("record_type"), warc.id_of("refers_to").alias("refers_to"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per embedding, how many others have a cosine of 0.95 or more with it, its group, and whether it is the one to keep."""
+    groups = similar_vectors.similar_vectors(table(spark, source_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
