@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import byte_bpe, decontamination, line_dedup, near_duplicates, similar_vectors, toxicity, warc
+from storepulse.llm import byte_bpe, decontamination, line_dedup, main_text, near_duplicates, similar_vectors, toxicity, warc
 from storepulse.plans.tables import work_dir
 from storepulse.sources.catalog import source_path
 
@@ -69,3 +69,8 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per embedding, how many others have a cosine of 0.95 or more with it, its group, and whether it is the one to keep."""
     groups = similar_vectors.similar_vectors(table(spark, source_dir, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per web page, the text of its article and how many characters it has."""
+    return main_text.extract_main_text(table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
