@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import byte_bpe, decontamination, line_dedup, main_text, near_duplicates, similar_vectors, toxicity, warc
+from storepulse.llm import byte_bpe, decontamination, line_dedup, main_text, near_duplicates, similar_vectors, suffix_tree, toxicity, warc
 from storepulse.plans.tables import work_dir
 from storepulse.sources.catalog import source_path
 
@@ -74,3 +74,10 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per web page, the text of its article and how many characters it has."""
     return main_text.extract_main_text(table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its log10 probability by a suffix tree and by single words, learned from nine tenths of the documents."""
+    held_out = F.coalesce(_held_out("doc_id", 10), F.lit(False))
+    return suffix_tree.score_texts(table(spark, source_dir, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
