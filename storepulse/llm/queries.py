@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import byte_bpe, decontamination, line_dedup, main_text, near_duplicates, similar_vectors, suffix_tree, toxicity, warc
+from storepulse.llm import byte_bpe, decontamination, line_dedup, main_text, near_duplicates, passages, similar_vectors, suffix_tree, toxicity, warc
 from storepulse.plans.tables import work_dir
 from storepulse.sources.catalog import source_path
 
@@ -81,3 +81,8 @@ def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.coalesce(_held_out("doc_id", 10), F.lit(False))
     return suffix_tree.score_texts(table(spark, source_dir, "documents"), ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that share passages of 50 words or more with others, their groups and where the passages stand."""
+    return passages.repeated_passages(table(spark, source_dir, "documents"))

@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.llm.key_filter import FILTER_BITS, holds, key_bits
 from storepulse.llm.storage import plain_columns, stored
 from storepulse.llm.words import hash_words, mix, slices
 
@@ -42,8 +43,6 @@ UNSEEN = 0.1
 SHARD_BYTES = 32 << 20
 #: Text bytes whose keys are sent together.
 SEGMENT_BYTES = 32 << 20
-#: Fixed size of the set of contexts that all tasks get; a full one lets through more keys but changes no count.
-FILTER_BITS = 1 << 27
 
 WORD, PAIR, CONTEXT = 0, 1, 2
 PACKED = "shard int, turn int, kind int, segment bigint, keys binary, amounts binary, places binary, rows binary, ids array<bigint>, sizes binary"
@@ -71,11 +70,6 @@ def token_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarra
     return token, row, contexts
 
 
-def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = (keys >> np.uint64(37)).astype(np.int64)
-    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _pairs(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return contexts >> _LOW << _LOW | tokens >> _LOW
 
@@ -142,16 +136,6 @@ def count_words(texts: DataFrame, shards: int) -> DataFrame:
     return _by_shard(texts.mapInArrow(count, PACKED), shards).mapInArrow(merge, PACKED)
 
 
-def _bits(keys: DataFrame) -> np.ndarray:
-    """The set of a column of contexts' upper halves as FILTER_BITS bits."""
-    place = F.shiftright("context", 5) + 1  # Spark counts the bits of bitmaps from one
-    found = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for bucket, part in found.collect():  # of a fixed size together
-        bits[(bucket - 1) * 4096: bucket * 4096] = np.frombuffer(part, np.uint8)
-    return bits
-
-
 def count_pairs(texts: DataFrame, words: DataFrame, depth: int, candidates, total: float, shards: int) -> DataFrame:
     """How often words follow contexts of the given depth, twice or more, and what that tells of each context.
 
@@ -162,7 +146,7 @@ def count_pairs(texts: DataFrame, words: DataFrame, depth: int, candidates, tota
         for batch in batches:
             for column in _joined(batch.column(0)):
                 token, _, contexts = token_rows(column)
-                on = _holds(candidates.value, contexts[depth - 1])
+                on = holds(candidates.value, contexts[depth - 1])
                 yield _packed(_table_rows(PAIR, *_counted(_pairs(contexts[depth - 1][on], token[on])), shards))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +229,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     for depth in range(1, DEPTH + 1):
         found = stored(count_pairs(texts, words, depth, candidates, total, shards), "pairs")
         kept = stored(_context_table(found).where((F.col("gain") >= LEAST_GAIN * F.col("n")) & (F.col("n") >= LEAST_COUNT)), "contexts")
-        filters.append(_bits(kept))
+        filters.append(key_bits(kept))
         tables += [found.where(F.col("kind") == PAIR), _pack_contexts(kept, depth, shards)]
         if depth < DEPTH:
             candidates = spark.sparkContext.broadcast(_longer(texts, filters[-1], depth))
@@ -260,10 +244,10 @@ def _longer(texts: DataFrame, retained: np.ndarray, depth: int) -> np.ndarray:
         for batch in batches:
             for column in _joined(batch.column(0)):
                 contexts = token_rows(column)[2]
-                keys, counts = _counted(contexts[depth][_holds(sent.value, contexts[depth - 1])])
+                keys, counts = _counted(contexts[depth][holds(sent.value, contexts[depth - 1])])
                 yield pa.RecordBatch.from_arrays([pa.array((keys[counts >= LEAST_COUNT] >> _LOW).view(np.int64))], ["context"])
 
-    return _bits(texts.mapInArrow(find, "context bigint"))
+    return key_bits(texts.mapInArrow(find, "context bigint"))
 
 
 def _scored(docs: DataFrame, tables: list[DataFrame], filters, n: int, total: float, shards: int) -> DataFrame:
@@ -274,7 +258,7 @@ def _scored(docs: DataFrame, tables: list[DataFrame], filters, n: int, total: fl
                 token, row, contexts = token_rows(batch.column(1).slice(start, end - start))
                 state, level = np.zeros(len(token), np.uint64), np.zeros(len(token), np.int64)
                 for k, bits in enumerate(filters.value):
-                    on = _holds(bits, contexts[k])
+                    on = holds(bits, contexts[k])
                     state[on], level[on] = contexts[k][on], k + 1
                 asked, rows = [(WORD, 0, token, row)], []
                 for k in range(1, DEPTH + 1):
