@@ -40,9 +40,9 @@ LEAST_GAIN = 2.0
 #: What an unseen word counts.
 UNSEEN = 0.1
 #: Text bytes for each shard of the tables.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 #: Text bytes whose keys are sent together.
-SEGMENT_BYTES = 32 << 20
+SEGMENT_BYTES = 16 << 20
 
 WORD, PAIR, CONTEXT = 0, 1, 2
 PACKED = "shard int, turn int, kind int, segment bigint, keys binary, amounts binary, places binary, rows binary, ids array<bigint>, sizes binary"
@@ -98,10 +98,20 @@ def _packed(rows: list[tuple]) -> pa.RecordBatch:
 
 def _table_rows(kind: int, keys: np.ndarray, amounts: np.ndarray, shards: int, turn: int = 1) -> list[tuple]:
     shard = _shard(kind, keys, shards)
-    return [(int(s), turn, kind, None, keys[own].tobytes(), amounts[own].tobytes(), None, None, None, None)
+    return [(int(s), turn, kind, None, _planes(keys[own]), _planes(amounts[own]), None, None, None, None)
             for s in np.unique(shard) for own in [shard == s]]
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Sorted or small values by byte planes, which shuffles compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _values(data: bytes, kind) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
 def _joined(column: pa.Array) -> Iterator[pa.Array]:
     for start, end in slices(column, SEGMENT_BYTES):
         yield column.slice(start, end - start)
@@ -118,7 +128,7 @@ def _shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterato
 
 
 def _array(rows: list[dict], name: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(row[name] for row in rows), kind)
+    return np.concatenate([np.zeros(0, kind), *(_values(row[name], kind) for row in rows)])
 
 
 def count_words(texts: DataFrame, shards: int) -> DataFrame:
@@ -162,7 +172,7 @@ def count_pairs(texts: DataFrame, words: DataFrame, depth: int, candidates, tota
             for amounts in (counts * often, gain, 1.0 * ~often):
                 sums.append(np.add.reduceat(amounts.astype(float), at) if len(at) else np.zeros(0))
             useful = sums[0] > 0
-            yield _packed([(shard, 0, PAIR, depth, keys[often].tobytes(), np.log1p(counts[often] / (MU * share[often])).tobytes(), None, None, None, None),
+            yield _packed([(shard, 0, PAIR, depth, _planes(keys[often]), _planes(np.log1p(counts[often] / (MU * share[often])).astype(np.float32)), None, None, None, None),
                            (shard, 0, CONTEXT, depth, context[at][useful].tobytes(), np.stack([x[useful] for x in sums], axis=1).tobytes(), None, None, None, None)])
 
     return _by_shard(words.unionByName(texts.mapInArrow(count, PACKED)), shards).mapInArrow(merge, PACKED)
@@ -197,7 +207,7 @@ def _pack_contexts(contexts: DataFrame, depth: int, shards: int) -> DataFrame:
         for batch in batches:
             keys, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
             shard = keys % np.uint64(shards)
-            yield _packed([(int(s), 0, CONTEXT, depth, keys[own].tobytes(), np.log(MU / (n[own] + MU)).tobytes(), None, None, None, None)
+            yield _packed([(int(s), 0, CONTEXT, depth, _planes(keys[own]), _planes(np.log(MU / (n[own] + MU)).astype(np.float32)), None, None, None, None)
                            for s in np.unique(shard) for own in [shard == s]])
 
     return contexts.select("context", "n").mapInArrow(pack, PACKED)
@@ -219,7 +229,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [np.frombuffer(x, np.int64) for x in batch.column(0).to_pylist()]
+            counts = [_values(x, np.int64) for x in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([int(c.sum()) for c in counts], pa.int64()), pa.array([len(c) for c in counts], pa.int64())], ["n", "v"])
 
     n, v = (x or 0 for x in words.select("amounts").mapInArrow(totals, "n bigint, v bigint").agg(F.sum("n"), F.sum("v")).first())
@@ -271,7 +281,7 @@ def _scored(docs: DataFrame, tables: list[DataFrame], filters, n: int, total: fl
                     for s in np.unique(shard):
                         one, at = keys[shard == s], places[shard == s]
                         new = np.flatnonzero(np.concatenate([[True], one[1:] != one[:-1]]))
-                        rows.append((int(s), 1, kind + 10 * k, segment, one[new].tobytes(), np.diff(new, append=len(one)).astype(np.int32).tobytes(), at.tobytes(), None, None, None))
+                        rows.append((int(s), 1, kind + 10 * k, segment, _planes(one[new]), _planes(np.diff(new, append=len(one)).astype(np.int32)), _planes(at), None, None, None))
                 ids = batch.column(0).slice(start, end - start).to_pylist()
                 rows.append((0, 1, -1, segment, None, None, None, None, ids, np.bincount(row, minlength=len(ids)).astype(np.int64).tobytes()))
                 segment += 1
@@ -283,7 +293,7 @@ def _scored(docs: DataFrame, tables: list[DataFrame], filters, n: int, total: fl
             for row in rows:
                 if row["turn"] == 0:
                     kind = row["kind"] + 10 * (row["segment"] or 0)
-                    known.setdefault(kind, []).append((np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["amounts"], np.int64 if kind == WORD else np.float64)))
+                    known.setdefault(kind, []).append((_values(row["keys"], np.uint64), _values(row["amounts"], np.int64 if kind == WORD else np.float32)))
                     continue
                 if row["kind"] < 0:
                     yield _packed([(shard, 1, -1, row["segment"], None, None, None, None, row["ids"], row["sizes"])])
@@ -293,11 +303,11 @@ def _scored(docs: DataFrame, tables: list[DataFrame], filters, n: int, total: fl
                     order = np.argsort(keys)
                     known[row["kind"]] = (keys[order], amounts[order])
                 keys, amounts = known.get(row["kind"], (np.zeros(1, np.uint64), np.zeros(1)))
-                asked = np.frombuffer(row["keys"], np.uint64)
+                asked = _values(row["keys"], np.uint64)
                 at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
                 found = np.where(keys[at] == asked, amounts[at], 0)
-                found = np.repeat(found, np.frombuffer(row["amounts"], np.int32))
-                places = np.frombuffer(row["places"], np.int32)
+                found = np.repeat(found, _values(row["amounts"], np.int32))
+                places = _values(row["places"], np.int32)
                 if row["kind"] == WORD:
                     base = np.log((found + UNSEEN) / total)
                     sums = np.stack([np.bincount(places, found > 0), np.bincount(places, base), np.bincount(places, base)])
