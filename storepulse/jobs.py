@@ -379,12 +379,11 @@ def monthly_scorecard_history(spark: SparkSession, source_dir: str, table_dir: s
                                              params=p, only_months=only_months)
 
 
-def save_store_operations_report(spark: SparkSession, source_dir: str, table_dir: str, **kw) -> DataFrame:
-    """Compute the scorecard and write it to ``table_dir``, replacing the same run."""
+def save_store_operations_report(spark: SparkSession, source_dir: str, table_dir: str | None = None, **kw) -> DataFrame:
+    """Compute the scorecard and write it below ``table_dir``, replacing an earlier run with the same parameters."""
     p = _params(kw)
-    key = history.save_report(report.store_operations_report(load_sources(spark, source_dir), p), table_dir, p)
-    return (spark.read.parquet(f"{table_dir}/reports").where(f"run_key = '{key}'")
-            .select(*report.REPORT_COLUMNS))
+    folder = table_dir or work_dir(spark, "scorecard")
+    return history.save_report(report.store_operations_report(load_sources(spark, source_dir), p), folder, p)
 
 
 # ---------------------------------------------------------------- analytics
@@ -404,5 +403,5 @@ def store_scorecard_trend(spark: SparkSession, source_dir: str, **kw) -> DataFra
 
 
 def store_segments(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
-    params = _params(kw) if kw else None
-    return report.store_segments(load_sources(spark, source_dir), params)
+    year = {"from_date": "2024-01-01", "to_date": "2024-12-31"}
+    return report.store_segments(load_sources(spark, source_dir), _params(year | kw))

@@ -20,16 +20,24 @@ def daily_slip_counts(sales: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("slips")))
 
 
-def store_sales_forecast(sales: DataFrame, units: DataFrame, horizon: int = 14, history_days: int = 56,
-                         data_end: dt.date | None = None) -> DataFrame:
+#: Days after which a sale counts half, for a store's present level and for the shape of its week.
+LEVEL_HALF_LIFE, WEEK_HALF_LIFE = 8.0, 56.0
+
+
+def _faded_days(first_age, days, step: int, half_life: float):
+    """Summed weights of so many days, step days apart, of which the newest has the given age."""
+    fade = 0.5 ** (1 / half_life)
+    return F.pow(F.lit(fade), first_age) * (1 - F.pow(F.lit(fade**step), days)) / (1 - fade**step)
+
+
+def store_sales_forecast(sales: DataFrame, units: DataFrame, horizon: int = 14, data_end: dt.date | None = None) -> DataFrame:
     """Daily effective-slip forecast per store for ``horizon`` days after the data ends.
 
-    Model: the store's mean count on the same weekday over the last
-    ``history_days`` days (zero-filled), times the ratio of its last two
-    weeks to the whole history window (a damped level shift, capped to
-    [0.5, 2]). ``data_end`` (default: the latest fiscal date) allows
-    back-testing on a held-out tail. The end date is a scalar subquery,
-    computed once; each store's calendar has ``history_days`` rows.
+    All sales since a store's first one count, with weights that fade with
+    age, and days without sales count as zero. The forecast is the weekday's
+    mean, times how the store's present level compares with its longer one;
+    a store that fell silent fades to nothing. ``data_end`` (default: the
+    latest fiscal date) allows back-testing on a held-out tail.
     """
     daily = daily_slip_counts(sales)
     if data_end is None:
@@ -37,60 +45,61 @@ def store_sales_forecast(sales: DataFrame, units: DataFrame, horizon: int = 14,
     else:
         end = date_lit(data_end)
         daily = daily.where(F.col("fiscal_date") <= end)
-    start = F.date_sub(end, history_days - 1)
-    recent = daily.where(F.col("fiscal_date") >= start)
-    # Every store that ever sold gets a forecast; a quiet recent window forecasts zero.
-    stores = daily.select("store_id").distinct().withColumn("_end", end)
-    calendar = stores.select("store_id", F.explode(F.sequence(F.date_sub("_end", history_days - 1), "_end"))
-                             .alias("fiscal_date"), "_end")
-    filled = (calendar.join(recent.select("store_id", "fiscal_date", "slips"), ["store_id", "fiscal_date"], "left")
-              .fillna(0, subset=["slips"])
-              .withColumn("_dow", F.dayofweek("fiscal_date"))
-              .withColumn("_last2w", F.col("fiscal_date") > F.date_sub("_end", 14)))
-    level = (filled.groupBy("store_id")
-             .agg(F.avg("slips").alias("_all"), F.avg(F.when(F.col("_last2w"), F.col("slips"))).alias("_recent")))
-    shift = F.when(F.col("_all") > 0, F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.col("_recent") / F.col("_all")))) \
-        .otherwise(F.lit(1.0))
-    profile = filled.groupBy("store_id", "_dow", "_end").agg(F.avg("slips").alias("weekday_mean"))
-    future = (stores.select("store_id", F.explode(F.sequence(F.date_add("_end", 1), F.date_add("_end", horizon)))
-                            .alias("forecast_date"))
-              .withColumn("_dow", F.dayofweek("forecast_date")))
+    age = F.datediff(end, "fiscal_date")
+    level, week = (F.col("slips") * F.pow(F.lit(0.5), age / days) for days in (LEVEL_HALF_LIFE, WEEK_HALF_LIFE))
+    stores = daily.groupBy("store_id").agg(
+        F.max(age).alias("_oldest"), F.sum(level).alias("_level"), F.sum(week).alias("_week"),
+        F.array(*(F.sum(F.when(F.pmod(age, F.lit(7)) == k, week).otherwise(0.0)) for k in range(7))).alias("_weekdays"))
+    future = stores.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_ahead"))
+    newest = F.pmod(-F.col("_ahead"), F.lit(7))
+    same_days = F.floor((F.col("_oldest") - newest) / 7) + 1
+    days = F.col("_oldest") + 1
+    long_level = F.col("_week") / _faded_days(F.lit(0), days, 1, WEEK_HALF_LIFE)
+    weekday = F.when(same_days > 0, F.element_at("_weekdays", (newest + 1).cast("int")) / _faded_days(newest, same_days, 7, WEEK_HALF_LIFE)).otherwise(long_level)
+    shift = F.col("_level") / _faded_days(F.lit(0), days, 1, LEVEL_HALF_LIFE) / long_level
     names = units.select(F.col("unit_id").alias("store_id"), "unit_code")
-    return (future.join(profile, ["store_id", "_dow"], "inner")
-            .join(level.select("store_id", shift.alias("level_shift")), "store_id", "inner")
+    return (future.select("store_id", F.date_add(end, F.col("_ahead")).alias("forecast_date"), weekday.alias("weekday_mean"), shift.alias("level_shift"))
             .join(names, "store_id", "left")
-            .select("store_id", "unit_code", "forecast_date",
-                    (F.col("weekday_mean") * F.col("level_shift")).alias("forecast_slips"),
+            .select("store_id", "unit_code", "forecast_date", (F.col("weekday_mean") * F.col("level_shift")).alias("forecast_slips"),
                     "weekday_mean", "level_shift"))
 
 
-def store_activity_anomalies(registers: DataFrame, sessions: DataFrame, sales: DataFrame,
-                             threshold: float = 3.0, min_days: int = 8) -> DataFrame:
-    """Store-days whose logins or slips deviate sharply from the store's usual weekday.
+def flag_unusual_days(days: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Rows of (store_id, activity_date, login_count, sale_rows) that deviate sharply from the store's other days.
 
-    Each (store, weekday) gets the mean and standard deviation of its daily
-    login and slip counts over its active days; a day is flagged when either
-    z-score reaches ``threshold`` and the weekday has at least ``min_days``
-    observations. A day with logins but no slips (or the reverse) is
-    included, since the calendar holds either kind of activity.
+    From a store's first active day to the last day of the data, days without
+    a row count as silent. Each day is compared with the mean and deviation
+    of the store's other days on that weekday, so it cannot hide itself; the
+    deviation is at least what counts of that size vary by chance.
     """
-    days = (store_daily_activity(registers, sessions, sales)
-            .withColumn("weekday", F.dayofweek("activity_date")))
-    stats = (days.groupBy("store_id", "weekday")
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.avg("login_count").alias("_lm"), F.stddev_samp("login_count").alias("_ls"),
-                  F.avg("sale_rows").alias("_sm"), F.stddev_samp("sale_rows").alias("_ss")))
-    z = days.join(stats, ["store_id", "weekday"], "inner").where(F.col("_n") >= min_days)
-    login_z = F.when(F.col("_ls") > 0, (F.col("login_count") - F.col("_lm")) / F.col("_ls"))
-    sale_z = F.when(F.col("_ss") > 0, (F.col("sale_rows") - F.col("_sm")) / F.col("_ss"))
-    z = z.select("store_id", "activity_date", "login_count", "sale_rows",
-                 login_z.alias("login_z"), sale_z.alias("sale_z"))
+    last = days.agg(F.max("activity_date")).scalar()
+    calendar = (days.groupBy("store_id").agg(F.min("activity_date").alias("_first"))
+                .select("store_id", F.explode(F.sequence("_first", last)).alias("activity_date")))
+    filled = (calendar.join(days.select("store_id", "activity_date", "login_count", "sale_rows"), ["store_id", "activity_date"], "left")
+              .fillna(0, subset=["login_count", "sale_rows"]).withColumn("weekday", F.dayofweek("activity_date")))
+    sums = filled.groupBy("store_id", "weekday").agg(
+        F.count(F.lit(1)).alias("_n"), *(f(c).alias(f"_{k}_{c}") for c in ("login_count", "sale_rows")
+                                         for k, f in (("sum", F.sum), ("squares", lambda c: F.sum(F.pow(c, F.lit(2)))))))
+
+    def z(count: str):
+        others, x = F.col("_n") - 1, F.col(count)
+        mean = (F.col(f"_sum_{count}") - x) / others
+        variance = (F.col(f"_squares_{count}") - x * x - others * mean * mean) / (others - 1)
+        return (x - mean) / F.sqrt(F.greatest(variance, mean, F.lit(1.0)))
+
+    scored = filled.join(sums, ["store_id", "weekday"]).where(F.col("_n") > 2).select(
+        "store_id", "activity_date", "login_count", "sale_rows", z("login_count").alias("login_z"), z("sale_rows").alias("sale_z"))
     kind = F.concat_ws(",",
                        F.when(F.col("login_z") >= threshold, F.lit("logins_high")),
                        F.when(F.col("login_z") <= -threshold, F.lit("logins_low")),
                        F.when(F.col("sale_z") >= threshold, F.lit("sales_high")),
                        F.when(F.col("sale_z") <= -threshold, F.lit("sales_low")))
-    return z.withColumn("anomaly", kind).where(F.col("anomaly") != "")
+    return scored.withColumn("anomaly", kind).where(F.col("anomaly") != "")
+
+
+def store_activity_anomalies(registers: DataFrame, sessions: DataFrame, sales: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Store-days whose logins or slips deviate sharply from the store's usual weekday, silent days included."""
+    return flag_unusual_days(store_daily_activity(registers, sessions, sales), threshold)
 
 
 SEGMENTS = ("not_live", "dormant", "irregular_entry", "document_backlog", "stock_issues", "healthy")

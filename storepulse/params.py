@@ -14,20 +14,6 @@ DEFAULT_BLOCKED_TERMS: tuple[str, ...] = (
     "库房", "小库", "虚拟", "电商", "官网",
 )
 
-# The longer outlet-type term list of the original retail scorecard, in its own
-# order (two terms appear twice there): temporary, promotion, display, atrium,
-# staff sales, samples, defects, seconds, group buying, virtual, events, stock
-# rooms, closures, offices, discounts, gifts, disabled, special sales, TV and
-# online channels, marketplaces, and a few named partner outlets.
-EXTENDED_BLOCKED_TERMS: tuple[str, ...] = (
-    "临时", "促销", "展示", "中庭", "内买", "内购", "内卖", "样品", "残次", "次品",
-    "团购", "二等品", "虚拟", "活动", "大仓", "周转", "库房", "关店", "办公", "折扣",
-    "礼品", "小库", "禁用", "特卖", "商团", "尛客", "电视", "京东", "唯品会", "飞牛",
-    "天猫", "微商", "官网", "淘宝", "京东", "电商", "官方", "电购", "优众", "电购",
-    "悠美家居米", "魅力惠", "优车库米", "安吉黄帽子", "香氛KA项目", "米兰菲丽线上",
-    "米兰菲丽线下", "洽客微门店", "微信", "临促",
-)
-
 DEFAULT_EXCLUDED_DEALERS: tuple[str, ...] = ("600003",)
 
 DEFAULT_FROM_DATE = dt.date(2024, 6, 1)

@@ -101,7 +101,12 @@ def _write_layout(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    return _with_buckets(spark, path).drop(BUCKET)
+
+
+def _with_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """The table with its declared schema, which an empty one needs."""
+    return spark.read.schema(spark.read.parquet(f"{path}.schema").schema).parquet(path)
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
@@ -113,10 +118,11 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     ensure_checkpoint_dir(spark)
     updates = with_bucket(updates, keys, buckets)
     if not path_exists(spark, path):
+        updates.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}.schema")
         _write_layout(updates, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
     updates = updates.checkpoint()
-    current = spark.read.parquet(path)
+    current = _with_buckets(spark, path)
     touched = updates.select(BUCKET).distinct()
     in_touched = current.join(touched, BUCKET, "left_semi").alias("_cur")
     replaced = updates.select(*keys).alias("_upd")

@@ -90,7 +90,7 @@ def test_forecast_beats_naive_baselines_on_held_out_fortnight(spark, sf001):
     daily = analytics.daily_slip_counts(src.sale_slips).toPandas()
     end = daily.fiscal_date.max()
     cut = end - dt.timedelta(days=14)
-    fc = analytics.store_sales_forecast(src.sale_slips, src.units, 14, 56, data_end=cut).toPandas()
+    fc = analytics.store_sales_forecast(src.sale_slips, src.units, 14, data_end=cut).toPandas()
     actual = daily.set_index(["store_id", "fiscal_date"]).slips
     fc["actual"] = [actual.get((s, d), 0) for s, d in zip(fc.store_id, fc.forecast_date)]
     model_err = (fc.forecast_slips - fc.actual).abs().mean()
@@ -102,21 +102,29 @@ def test_forecast_beats_naive_baselines_on_held_out_fortnight(spark, sf001):
     assert model_err <= flat_err * 1.05
 
 
-def test_anomalies_match_brute_force(spark, sf0001):
-    src = load_sources(spark, sf0001)
-    days = jobs.store_daily_activity(spark, sf0001).toPandas()
-    days["weekday"] = pd.to_datetime(days.activity_date).dt.dayofweek
-    flagged = set()
-    for _, g in days.groupby(["store_id", "weekday"]):
-        if len(g) < 8:
-            continue
-        for col, hi, lo in (("login_count", "logins_high", "logins_low"), ("sale_rows", "sales_high", "sales_low")):
-            m, s = g[col].mean(), g[col].std(ddof=1)
-            if s > 0:
-                z = (g[col] - m) / s
-                flagged |= {(r.store_id, r.activity_date) for r in g[(z >= 3) | (z <= -3)].itertuples()}
-    got = analytics.store_activity_anomalies(src.registers, src.login_sessions, src.sale_slips).collect()
-    assert {(r["store_id"], r["activity_date"]) for r in got} == flagged
+def test_a_store_silent_for_four_weeks_is_forecast_under_a_tenth(spark):
+    day = dt.date(2024, 12, 31)
+    rows = [(k, store, day - dt.timedelta(days=age), "T", None) for store, ages in ((1, range(28, 300)), (2, range(300))) for age in ages for k in range(10)]
+    sales = spark.createDataFrame(rows, "sale_num long, store_id long, fiscal_date date, effective string, entered_at timestamp")
+    units = spark.createDataFrame([(1, "W1"), (2, "W2")], "unit_id long, unit_code string")
+    got = analytics.store_sales_forecast(sales, units, data_end=day).collect()
+    assert all(r["forecast_slips"] < 1 if r["store_id"] == 1 else abs(r["forecast_slips"] - 10) < 0.01 for r in got)
+    assert len(got) == 28
+
+
+def test_silent_and_extreme_days_are_flagged(spark):
+    monday = dt.date(2024, 1, 1)
+    mondays = [monday + dt.timedelta(days=7 * k) for k in range(10)]
+    rows = [(1, d, 20, 20) for d in mondays if d != mondays[4]]
+    rows += [(2, d, 5, 750 if d == mondays[7] else 5) for d in mondays]
+    days = spark.createDataFrame(rows, "store_id long, activity_date date, login_count long, sale_rows long")
+    got = {(r["store_id"], r["activity_date"], r["anomaly"]) for r in analytics.flag_unusual_days(days).collect()}
+    assert got == {(1, mondays[4], "logins_low,sales_low"), (2, mondays[7], "sales_high")}
+
+
+def test_a_default_keyword_leaves_segments_unchanged(spark, sf0001):
+    plain, same = (sorted(map(str, x.collect())) for x in (jobs.store_segments(spark, sf0001), jobs.store_segments(spark, sf0001, excluded_dealers=("600003",))))
+    assert plain == same
 
 
 def test_segment_rules(spark):
