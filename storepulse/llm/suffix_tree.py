@@ -104,7 +104,7 @@ def _table_rows(kind: int, keys: np.ndarray, amounts: np.ndarray, shards: int, t
 
 def _planes(values: np.ndarray) -> bytes:
     """Sorted or small values by byte planes, which shuffles compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
 def _values(data: bytes, kind) -> np.ndarray:
