@@ -2,10 +2,9 @@
 
 from storepulse.functions.exprs import (
     date_lit,
-    exactly,
     with_pct,
     with_ratio,
     timestamp_lit,
 )
 
-__all__ = ["date_lit", "exactly", "with_pct", "with_ratio", "timestamp_lit"]
+__all__ = ["date_lit", "with_pct", "with_ratio", "timestamp_lit"]

@@ -22,12 +22,6 @@ def timestamp_lit(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def exactly(column: str | Column, value: str) -> Column:
-    """True only for an exact, case-sensitive match; NULL never matches."""
-    c = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(c == F.lit(value), F.lit(False))
-
-
 def _scaled(x: Column, places: int) -> Column:
     """x times 10**places as an exact long (x carries at most ``places`` decimals)."""
     if places == 0:

@@ -23,7 +23,7 @@ from storepulse.operators import (
 )
 from storepulse.params import DEFAULT_FROM_DATE, DEFAULT_TO_DATE, ReportParams, check_window
 from storepulse.plans import current_slips, history, report
-from storepulse.plans.tables import ensure_checkpoint_dir, work_dir
+from storepulse.plans.tables import ensure_checkpoint_dir, next_batch, work_dir
 from storepulse.sources import load_sources, source_row_counts
 
 
@@ -366,7 +366,8 @@ def source_validation(spark: SparkSession, source_dir: str, quarantine_dir: str
 def sale_slips_current(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the whole slip table into a current-slips table and return that table."""
     folder = table_dir or work_dir(spark, "current-slips")
-    current_slips.merge_slips(spark, folder, load_sources(spark, source_dir).sale_slips, "batch")
+    current_slips.merge_slips(spark, folder, load_sources(spark, source_dir).sale_slips,
+                              next_batch(spark, f"{folder}/versions"))
     return current_slips.read_current(spark, folder)
 
 

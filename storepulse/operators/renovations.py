@@ -222,29 +222,38 @@ def sales_during_renovation(periods: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def renovation_sales_dip(periods: DataFrame, sales: DataFrame, span: int = 28) -> DataFrame:
-    """Effective slips in the ``span`` days before each closed renovation and after it.
-
-    For every usable period with a completion date, the ``span`` days before
-    its start and after its completion are expanded (2 x ``span`` rows per
-    period) and meet the per-(store, day) slip counts on an equi-join.
-    Only days inside the data's range (first to last effective fiscal date
-    overall) are observed; daily rates are slips over observed days, and
-    ``recovery_ratio`` is the after rate over the before rate (NULL when the
-    before rate is zero or unobserved).
+    """Effective slips in the ``span`` days before each finished closure and after it.
+
+    Overlapping and adjacent periods count as one closure. Observed days are
+    those on which the store was live (from its first effective sale to the
+    last one of any store) and not closed for another renovation. Daily rates
+    are slips over observed days, and ``recovery_ratio`` is the after rate over
+    the before rate (NULL when the before rate is zero or unobserved, as for a
+    fit-out before the store went live).
     """
     per_day = (effective_sales(sales).groupBy("store_id", "fiscal_date")
                .agg(F.count(F.lit(1)).alias("_slips")))
-    first_day = per_day.agg(F.min("fiscal_date")).scalar()
     last_day = per_day.agg(F.max("fiscal_date")).scalar()
-    closed = usable_periods(periods).where(F.col("completion_date").isNotNull())
+    live = per_day.groupBy(F.col("store_id").alias("unit_id")).agg(F.min("fiscal_date").alias("_live"))
+    spells = (renovation_coalesced_periods(periods)
+              .select("unit_id", F.col("spell_start").alias("start_date"), F.col("spell_end").alias("completion_date")))
+    closed = spells.where(F.col("completion_date").isNotNull())
     key = ["unit_id", "start_date", "completion_date"]
-    before = closed.select(*key, F.lit(True).alias("_before"), F.explode(
-        F.sequence(F.date_sub("start_date", span), F.date_sub("start_date", 1))).alias("fiscal_date"))
-    after = closed.select(*key, F.lit(False).alias("_before"), F.explode(
-        F.sequence(F.date_add("completion_date", 1), F.date_add("completion_date", span))).alias("fiscal_date"))
-    days = (before.unionByName(after)
-            .where(F.col("fiscal_date").between(first_day, last_day))
-            .select(*key, "_before", F.col("unit_id").alias("store_id"), "fiscal_date"))
+    around = F.explode(F.concat(
+        F.transform(F.sequence(F.lit(1), F.lit(span)),
+                    lambda k: F.struct(F.lit(True).alias("before"), F.date_sub("start_date", k).alias("day"))),
+        F.transform(F.sequence(F.lit(1), F.lit(span)),
+                    lambda k: F.struct(F.lit(False).alias("before"), F.date_add("completion_date", k).alias("day")))))
+    shut = (spells.join(live, "unit_id")
+            .select(F.col("unit_id").alias("store_id"), F.greatest("start_date", "_live").alias("_lo"),
+                    F.least(F.coalesce("completion_date", last_day), last_day).alias("_hi"))
+            .where(F.col("_lo") <= F.col("_hi"))
+            .select("store_id", F.explode(F.sequence("_lo", "_hi")).alias("fiscal_date")))
+    days = (closed.join(live, "unit_id").select(*key, "_live", around.alias("_d"))
+            .select(*key, F.col("_d.before").alias("_before"), F.col("unit_id").alias("store_id"),
+                    F.col("_d.day").alias("fiscal_date"), "_live")
+            .where(F.col("fiscal_date").between(F.col("_live"), last_day))
+            .join(shut, ["store_id", "fiscal_date"], "left_anti"))
     seen = days.join(per_day, ["store_id", "fiscal_date"], "left")
     slips = F.coalesce(F.col("_slips"), F.lit(0))
 

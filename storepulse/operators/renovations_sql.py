@@ -133,15 +133,12 @@ FROM o LEFT JOIN c ON c.unit_code = upper(regexp_replace(o.store_code,
      '^[ \t\n\x0B\f\r\x{3000}]+|[ \t\n\x0B\f\r\x{3000}]+$', '', 'g'))
 """
 
-RENOVATION_SALES_DIP_SQL = """
-WITH p AS (SELECT DISTINCT r.unit_id, r.start_date, r.completion_date
-           FROM (SELECT u.unit_id, n.start_date, n.completion_date
-                 FROM renovations n LEFT JOIN units u ON u.unit_code = n.store_code) r
-           WHERE r.unit_id IS NOT NULL AND r.start_date IS NOT NULL AND r.completion_date IS NOT NULL
-             AND r.completion_date >= r.start_date),
+RENOVATION_SALES_DIP_SQL = f"""
+WITH spells AS ({RENOVATION_COALESCED_PERIODS_SQL}),
+p AS (SELECT unit_id, spell_start AS start_date, spell_end AS completion_date FROM spells WHERE spell_end IS NOT NULL),
 d AS (SELECT store_id, fiscal_date, count(*) AS slips FROM sale_slips WHERE effective = 'T'
       GROUP BY store_id, fiscal_date),
-b AS (SELECT min(fiscal_date) AS lo, max(fiscal_date) AS hi FROM d),
+live AS (SELECT store_id, min(fiscal_date) AS lo, (SELECT max(fiscal_date) FROM d) AS hi FROM d GROUP BY store_id),
 days AS (SELECT p.unit_id, p.start_date, p.completion_date, TRUE AS before,
                 CAST(p.start_date - INTERVAL (g.k) DAY AS DATE) AS day
          FROM p, range(1, 29) g(k)
@@ -150,8 +147,10 @@ days AS (SELECT p.unit_id, p.start_date, p.completion_date, TRUE AS before,
                 CAST(p.completion_date + INTERVAL (g.k) DAY AS DATE) AS day
          FROM p, range(1, 29) g(k)),
 seen AS (SELECT days.*, coalesce(d.slips, 0) AS slips
-         FROM days, b LEFT JOIN d ON d.store_id = days.unit_id AND d.fiscal_date = days.day
-         WHERE days.day BETWEEN b.lo AND b.hi),
+         FROM days JOIN live ON live.store_id = days.unit_id AND days.day BETWEEN live.lo AND live.hi
+         LEFT JOIN d ON d.store_id = days.unit_id AND d.fiscal_date = days.day
+         WHERE NOT EXISTS (SELECT 1 FROM spells s WHERE s.unit_id = days.unit_id AND days.day >= s.spell_start
+                           AND (s.spell_end IS NULL OR days.day <= s.spell_end))),
 a AS (SELECT unit_id, start_date, completion_date,
              count(*) FILTER (WHERE before) AS days_before,
              coalesce(sum(slips) FILTER (WHERE before), 0) AS slips_before,

@@ -1,11 +1,11 @@
-"""Keyed parquet tables: work folders, bucketed upserts and small progress markers.
-
-An upsert touches only the hash buckets that hold updated keys. The touched
-buckets are read, the updated keys replaced, the result checkpointed (which
-cuts its lineage from the files about to be replaced) and written back with
-dynamic partition overwrite, so untouched buckets are never rewritten.
-Replacing a key with the same row is a no-op, so replaying an upsert after
-a failure gives the same table.
+"""Keyed parquet tables: work folders, tables kept as batches, and small progress markers.
+
+A keyed table is a folder of batches. Each batch writes only its own rows, to
+a folder of its own, so a replay after a failure replaces just that folder and
+no stored copy of other rows is ever at risk. The table is the newest row of
+each key. Once many batches have gathered, their newest rows are written to
+one merged folder, which readers use from the moment it is marked as complete.
+Merged batches stay on disk until whoever owns the folder clears them.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKETS = 64
-BUCKET = "_bucket"
+BATCH = "_batch"
+
+# Batches that gather before their newest rows are merged into one folder.
+MERGE_AFTER = 20
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -80,61 +81,48 @@ def marks(spark: SparkSession, folder: str) -> set[str]:
     return {s.getPath().getName() for s in fs.listStatus(p)}
 
 
-def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+def _batches(spark: SparkSession, path: str) -> tuple[int, list[int]]:
+    """The last batch of the newest complete merged folder (-1 without one), and the batches after it."""
+    names = marks(spark, path)
+    merged = max((int(n.removeprefix("merged-")) for n in names
+                  if n.startswith("merged-") and f"_complete-{n}" in names), default=-1)
+    return merged, sorted(b for n in names if n.startswith("batch-") and (b := int(n.removeprefix("batch-"))) > merged)
 
 
-def _write_layout(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    """Shuffle rows so each task writes one slice of one bucket.
+def next_batch(spark: SparkSession, path: str) -> int:
+    """A batch number above all those stored, for jobs that don't get one from a stream."""
+    merged, later = _batches(spark, path)
+    return max([merged, *later]) + 1
 
-    A bucket can hold a large share of the table (a hot key range), so it
-    is not sent whole to one task: a second hash of the key spreads each
-    bucket over ``shuffle partitions / buckets`` tasks (at least one), and
-    the partitioned writer then produces that many files per bucket folder.
-    """
-    spark = df.sparkSession
-    spread = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
-    if spread == 1:
-        return df.repartition(BUCKET)
-    salt = F.pmod(F.xxhash64(F.lit("spread"), *keys), F.lit(spread))
-    return df.repartition(BUCKET, salt)
 
+def put_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store one batch, which holds each key at most once, and return the stored rows."""
+    folder = f"{path}/batch-{batch_id}"
+    rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.parquet(folder).drop(BATCH)
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return _with_buckets(spark, path).drop(BUCKET)
 
+def _newest(spark: SparkSession, path: str, keys: Sequence[str], before_batch: int | None = None) -> DataFrame:
+    merged, later = _batches(spark, path)
+    later = [b for b in later if before_batch is None or b < before_batch]
+    folders = ([f"{path}/merged-{merged}"] if merged >= 0 else []) + [f"{path}/batch-{b}" for b in later]
+    rows = spark.read.parquet(*folders)
+    if len(folders) == 1:
+        return rows
+    values = [c for c in rows.columns if c not in keys]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_newest"))
+            .select(*keys, "_newest.*"))
 
-def _with_buckets(spark: SparkSession, path: str) -> DataFrame:
-    """The table with its declared schema, which an empty one needs."""
-    return spark.read.schema(spark.read.parquet(f"{path}.schema").schema).parquet(path)
 
+def read_table(spark: SparkSession, path: str, keys: Sequence[str], before_batch: int | None = None) -> DataFrame:
+    """The newest row of each key (NULL is a key like any other), as of now or before a batch that isn't merged yet."""
+    return _newest(spark, path, keys, before_batch).drop(BATCH)
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-           buckets: int = BUCKETS) -> None:
-    """Replace the rows of table ``path`` whose key occurs in ``updates``; add new keys.
 
-    Keys compare NULL-safely. ``updates`` holds at most one row per key.
-    """
-    ensure_checkpoint_dir(spark)
-    updates = with_bucket(updates, keys, buckets)
-    if not path_exists(spark, path):
-        updates.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}.schema")
-        _write_layout(updates, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        return
-    updates = updates.checkpoint()
-    current = _with_buckets(spark, path)
-    touched = updates.select(BUCKET).distinct()
-    in_touched = current.join(touched, BUCKET, "left_semi").alias("_cur")
-    replaced = updates.select(*keys).alias("_upd")
-    same_key = reduce(lambda acc, k: acc & F.col(f"_cur.{k}").eqNullSafe(F.col(f"_upd.{k}")),
-                      keys[1:], F.col(f"_cur.{keys[0]}").eqNullSafe(F.col(f"_upd.{keys[0]}")))
-    kept = in_touched.join(replaced, same_key, "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns)).checkpoint()
-    (_write_layout(merged, keys, buckets).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write ``df`` replacing only the partitions it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+def merge_batches(spark: SparkSession, path: str, keys: Sequence[str], after: int = MERGE_AFTER) -> None:
+    """Merge a table's batches once more than ``after`` have gathered; call it between runs, not within a batch."""
+    _, later = _batches(spark, path)
+    if len(later) > after:
+        name = f"merged-{later[-1]}"
+        _newest(spark, path, keys).write.mode("overwrite").parquet(f"{path}/{name}")
+        mark(spark, path, f"_complete-{name}")

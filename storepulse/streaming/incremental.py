@@ -15,52 +15,32 @@ from pyspark.sql import functions as F
 from storepulse.operators import documents
 from storepulse.params import DEFAULT_AS_OF, PURCHASE_LIMIT, TRANSFER_LIMIT, ReportParams
 from storepulse.plans import history, report
-from storepulse.plans.tables import mark, path_exists, read_table, upsert, work_dir
+from storepulse.plans.tables import ensure_checkpoint_dir, mark, merge_batches, path_exists, put_batch, read_table, work_dir
 from storepulse.sources import load_sources, read_source
 from storepulse.streaming.common import read_stream, run_until_caught_up
 from storepulse.streaming.logins import _stream_logins
 
 ACTIVITY_KEYS = ["store_id", "activity_date"]
-
-
-def _recompute_activity(session: SparkSession, state_dir: str, touched: DataFrame) -> None:
-    """Rebuild the activity rows of the touched store-days from both fine tables."""
-    parts = []
-    login_path = f"{state_dir}/login_registers"
-    slip_path = f"{state_dir}/slip_numbers"
-    if path_exists(session, login_path):
-        parts.append(read_table(session, login_path).join(touched, ACTIVITY_KEYS, "left_semi")
-                     .groupBy(*ACTIVITY_KEYS)
-                     .agg(F.sum("logins").alias("login_count"),
-                          F.count(F.lit(1)).alias("active_registers"),
-                          F.lit(0).cast("long").alias("sale_rows"), F.lit(0).cast("long").alias("sale_nums")))
-    if path_exists(session, slip_path):
-        parts.append(read_table(session, slip_path).join(touched, ACTIVITY_KEYS, "left_semi")
-                     .groupBy(*ACTIVITY_KEYS)
-                     .agg(F.lit(0).cast("long").alias("login_count"),
-                          F.lit(0).cast("long").alias("active_registers"),
-                          F.sum("rows").alias("sale_rows"), F.count("sale_num").alias("sale_nums")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    cols = ["login_count", "active_registers", "sale_rows", "sale_nums"]
-    activity = rows.groupBy(*ACTIVITY_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
-    upsert(session, f"{state_dir}/activity", activity, ACTIVITY_KEYS)
+LOGIN_DAY, SALE_DAY = ["store_id", "login_date"], ["store_id", "fiscal_date"]
+ACTIVITY_COUNTS = ["login_count", "active_registers", "sale_rows", "sale_nums"]
 
 
 def run_daily_activity(spark: SparkSession, source_dir: str, state_dir: str,
                        max_files_per_trigger: int | None = None) -> None:
-    """One incremental run: new logins, then new slips; only touched store-days change."""
+    """One incremental run: new logins, then new slips; only touched store-days change.
+
+    The activity table is kept in two parts, one written by each stream.
+    """
     logins = (_stream_logins(spark, source_dir, max_files_per_trigger)
               .groupBy("store_id", F.col("login_date").alias("activity_date"), "register_id")
               .agg(F.count(F.lit(1)).alias("logins")))
 
     def on_logins(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
-        upsert(session, f"{state_dir}/login_registers", batch, ACTIVITY_KEYS + ["register_id"])
-        _recompute_activity(session, state_dir, batch.select(*ACTIVITY_KEYS).distinct())
-        batch.unpersist()
+        touched = put_batch(batch, f"{state_dir}/login_registers", batch_id).select(*ACTIVITY_KEYS).distinct()
+        days = (read_table(batch.sparkSession, f"{state_dir}/login_registers", [*ACTIVITY_KEYS, "register_id"])
+                .join(touched, ACTIVITY_KEYS, "left_semi").groupBy(*ACTIVITY_KEYS)
+                .agg(F.sum("logins").alias("login_count"), F.count(F.lit(1)).alias("active_registers")))
+        put_batch(days, f"{state_dir}/activity_logins", batch_id)
 
     run_until_caught_up(logins.writeStream.outputMode("update").foreachBatch(on_logins),
                         f"{state_dir}/checkpoints/logins", "activity_logins")
@@ -71,14 +51,18 @@ def run_daily_activity(spark: SparkSession, source_dir: str, state_dir: str,
              .agg(F.count(F.lit(1)).alias("rows")))
 
     def on_slips(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
-        upsert(session, f"{state_dir}/slip_numbers", batch, ACTIVITY_KEYS + ["sale_num"])
-        _recompute_activity(session, state_dir, batch.select(*ACTIVITY_KEYS).distinct())
-        batch.unpersist()
+        touched = put_batch(batch, f"{state_dir}/slip_numbers", batch_id).select(*ACTIVITY_KEYS).distinct()
+        days = (read_table(batch.sparkSession, f"{state_dir}/slip_numbers", [*ACTIVITY_KEYS, "sale_num"])
+                .join(touched, ACTIVITY_KEYS, "left_semi").groupBy(*ACTIVITY_KEYS)
+                .agg(F.sum("rows").alias("sale_rows"), F.count("sale_num").alias("sale_nums")))
+        put_batch(days, f"{state_dir}/activity_slips", batch_id)
 
     run_until_caught_up(slips.writeStream.outputMode("update").foreachBatch(on_slips),
                         f"{state_dir}/checkpoints/slips", "activity_slips")
+    merge_batches(spark, f"{state_dir}/login_registers", [*ACTIVITY_KEYS, "register_id"])
+    merge_batches(spark, f"{state_dir}/slip_numbers", [*ACTIVITY_KEYS, "sale_num"])
+    for part in ("activity_logins", "activity_slips"):
+        merge_batches(spark, f"{state_dir}/{part}", ACTIVITY_KEYS)
     mark(spark, f"{state_dir}/_runs", f"run-{uuid.uuid4().hex}")
 
 
@@ -86,32 +70,29 @@ def daily_activity_incremental(spark: SparkSession, source_dir: str, state_dir:
                                max_files_per_trigger: int | None = None) -> DataFrame:
     state_dir = state_dir or work_dir(spark, "daily-activity")
     run_daily_activity(spark, source_dir, state_dir, max_files_per_trigger)
-    return read_table(spark, f"{state_dir}/activity").select(
-        *ACTIVITY_KEYS, "login_count", "active_registers", "sale_rows", "sale_nums")
+    parts = [read_table(spark, f"{state_dir}/{part}", ACTIVITY_KEYS) for part in ("activity_logins", "activity_slips")]
+    return (parts[0].unionByName(parts[1], allowMissingColumns=True).groupBy(*ACTIVITY_KEYS)
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ACTIVITY_COUNTS]))
 
 
 # ---------------------------------------------------------------- live scorecard
 
-def _publish_report(session: SparkSession, source_dir: str, state_dir: str, p: ReportParams) -> None:
-    """Rebuild the window's scorecard from the daily tables and the static sources."""
-    src = load_sources(session, source_dir)
+def _publish_report(session: SparkSession, state_dir: str, fixed: report.ReportInputs, p: ReportParams) -> None:
+    """Rebuild the window's scorecard from the daily tables and the parts that no stream changes."""
     logins_path, sales_path = f"{state_dir}/daily_logins", f"{state_dir}/daily_sales"
-    logins = (read_table(session, logins_path) if path_exists(session, logins_path)
-              else session.createDataFrame([], "store_id long, login_date date, at_midnight boolean"))
-    sales = (read_table(session, sales_path) if path_exists(session, sales_path)
+    logins = read_table(session, logins_path, LOGIN_DAY)
+    sales = (read_table(session, sales_path, SALE_DAY) if path_exists(session, sales_path)
              else session.createDataFrame([], "store_id long, fiscal_date date, nums long"))
-    inputs = report.ReportInputs(
-        eligible=report.eligible_stores(src, p),
-        periods=report.renovations.renovation_periods(src.renovations, src.units),
-        profile=history.window_profile(sales, p.from_date, p.to_date),
-        logins=history.window_logins(logins, p.from_date, p.to_date),
-        summary=report.warehouse_summary(src, p))
+    inputs = report.ReportInputs(fixed.eligible, fixed.periods, history.window_profile(sales, p.from_date, p.to_date),
+                                 history.window_logins(logins, p.from_date, p.to_date), fixed.summary)
     report.report_from(inputs, p).write.mode("overwrite").parquet(f"{state_dir}/report")
 
 
 def run_store_report(spark: SparkSession, source_dir: str, state_dir: str, params: ReportParams | None = None,
                      max_files_per_trigger: int | None = None) -> None:
     p = params or ReportParams()
+    ensure_checkpoint_dir(spark)
+    fixed = history.fixed_inputs(load_sources(spark, source_dir), p)
     registers = read_source(spark, source_dir, "registers").select("register_id", "store_id")
     sessions = read_stream(spark, source_dir, "login_sessions", max_files_per_trigger)
     midnight = F.col("login_time") == F.to_date("login_time").cast("timestamp_ntz")
@@ -120,8 +101,8 @@ def run_store_report(spark: SparkSession, source_dir: str, state_dir: str, param
               .agg(F.max(midnight).alias("at_midnight")))
 
     def on_logins(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, f"{state_dir}/daily_logins", batch, ["store_id", "login_date"])
-        _publish_report(batch.sparkSession, source_dir, state_dir, p)
+        put_batch(batch, f"{state_dir}/daily_logins", batch_id)
+        _publish_report(batch.sparkSession, state_dir, fixed, p)
 
     run_until_caught_up(logins.writeStream.outputMode("update").foreachBatch(on_logins),
                         f"{state_dir}/checkpoints/logins", "report_logins")
@@ -131,11 +112,13 @@ def run_store_report(spark: SparkSession, source_dir: str, state_dir: str, param
              .groupBy("store_id", "fiscal_date").agg(F.count("sale_num").alias("nums")))
 
     def on_slips(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, f"{state_dir}/daily_sales", batch, ["store_id", "fiscal_date"])
-        _publish_report(batch.sparkSession, source_dir, state_dir, p)
+        put_batch(batch, f"{state_dir}/daily_sales", batch_id)
+        _publish_report(batch.sparkSession, state_dir, fixed, p)
 
     run_until_caught_up(slips.writeStream.outputMode("update").foreachBatch(on_slips),
                         f"{state_dir}/checkpoints/slips", "report_slips")
+    merge_batches(spark, f"{state_dir}/daily_logins", LOGIN_DAY)
+    merge_batches(spark, f"{state_dir}/daily_sales", SALE_DAY)
 
 
 def store_report_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None,

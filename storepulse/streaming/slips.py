@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.plans import current_slips
-from storepulse.plans.tables import overwrite_partitions, path_exists, read_table, upsert, work_dir
+from storepulse.plans.tables import merge_batches, put_batch, read_table, work_dir
 from storepulse.streaming.common import read_stream, run_until_caught_up
 
 LATE_AFTER_DAYS = 3
+STORE_DAY = ["store_id", "fiscal_date"]
+EVENT_KEYS = ["store_id", "first_sale_date"]
 
 
 def is_late(late_after_days: int = LATE_AFTER_DAYS):
@@ -36,85 +38,92 @@ def run_sale_days(spark: SparkSession, source_dir: str, state_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
-        upsert(session, fine_path, batch, ["store_id", "fiscal_date", "sale_num"])
-        touched = batch.select("store_id", "fiscal_date").distinct()
-        days = (read_table(session, fine_path).join(touched, ["store_id", "fiscal_date"], "left_semi")
-                .groupBy("store_id", "fiscal_date")
+        touched = put_batch(batch, fine_path, batch_id).select(*STORE_DAY).distinct()
+        days = (read_table(session, fine_path, [*STORE_DAY, "sale_num"]).join(touched, STORE_DAY, "left_semi")
+                .groupBy(*STORE_DAY)
                 .agg(F.sum("slip_rows").alias("slip_rows"), F.count("sale_num").alias("slip_nums")))
-        upsert(session, days_path, days, ["store_id", "fiscal_date"])
-        batch.unpersist()
+        put_batch(days, days_path, batch_id)
 
     writer = fine.writeStream.outputMode("update").foreachBatch(handle)
     run_until_caught_up(writer, f"{state_dir}/checkpoints/sale_days", "sale_days")
+    merge_batches(spark, fine_path, [*STORE_DAY, "sale_num"])
+    merge_batches(spark, days_path, STORE_DAY)
 
 
 def sale_days_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     state_dir = state_dir or work_dir(spark, "sale-days")
     run_sale_days(spark, source_dir, state_dir, max_files_per_trigger)
-    return read_table(spark, f"{state_dir}/store_days").select(
+    return read_table(spark, f"{state_dir}/store_days", STORE_DAY).select(
         "store_id", "fiscal_date", F.col("slip_rows").cast("long"), F.col("slip_nums").cast("long"))
 
 
-def go_live_from_first_entries(first_entries: DataFrame) -> DataFrame:
-    """Go-live per store from (store, fiscal_date, first_entered) rows.
+def go_live_dates(first_entries: DataFrame) -> DataFrame:
+    """Every date that was a store's go-live for a time, from (store, fiscal_date, first_entered) rows.
 
     A store's running minimum fiscal date can only be lowered at the instant
     a fiscal date is first entered, so the (at most one row per business
     day) first-entry table is enough: instants are ordered, each instant's
     smallest new date is compared with the minimum of all earlier instants,
-    and the instants that lower it are counted (the first always does).
+    and the instants that lower it are kept (the first always does).
     """
-    per_instant = (first_entries.groupBy("store_id", "first_entered")
-                   .agg(F.min("fiscal_date").alias("_lowest")))
-    earlier = Window.partitionBy("store_id").orderBy("first_entered").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = per_instant.withColumn("_before", F.min("_lowest").over(earlier))
-    lowers = F.col("_before").isNull() | (F.col("_lowest") < F.col("_before"))
-    return (flagged.groupBy("store_id")
-            .agg(F.min("_lowest").alias("first_sale_date"), F.min("first_entered").alias("first_seen_at"),
-                 F.count_if(lowers).alias("revisions")))
+    per_instant = (first_entries.groupBy("store_id", F.col("first_entered").alias("seen_at"))
+                   .agg(F.min("fiscal_date").alias("first_sale_date")))
+    earlier = Window.partitionBy("store_id").orderBy("seen_at").rowsBetween(Window.unboundedPreceding, -1)
+    return (per_instant.withColumn("previous_date", F.min("first_sale_date").over(earlier))
+            .where(F.col("previous_date").isNull() | (F.col("first_sale_date") < F.col("previous_date"))))
+
+
+def new_events(dates: DataFrame, told: DataFrame) -> DataFrame:
+    """One event for each go-live date that is earlier than any told so far.
+
+    ``told`` has the earliest date told per store. A store's first event is
+    its go-live, each further one a correction.
+    """
+    previous = F.least("previous_date", "_told")
+    return (dates.join(told, "store_id", "left")
+            .where(F.col("_told").isNull() | (F.col("first_sale_date") < F.col("_told")))
+            .select(F.when(previous.isNull(), F.lit("go_live")).otherwise(F.lit("correction")).alias("event"),
+                    "store_id", "first_sale_date", previous.alias("previous_date"), "seen_at"))
 
 
 def run_go_live(spark: SparkSession, source_dir: str, state_dir: str,
                 max_files_per_trigger: int | None = None) -> None:
-    """Track each store's go-live; emit 'go_live' and 'correction' events per batch."""
-    entries_path = f"{state_dir}/first_entries"
-    live_path = f"{state_dir}/go_live"
+    """Track each store's go-live; store 'go_live' and 'correction' events with every batch."""
+    entries_path, live_path, events_path = (f"{state_dir}/{t}" for t in ("first_entries", "go_live", "events"))
     slips = read_stream(spark, source_dir, "sale_slips", max_files_per_trigger)
-    fine = (slips.where(F.col("effective") == "T").groupBy("store_id", "fiscal_date")
+    fine = (slips.where(F.col("effective") == "T").groupBy(*STORE_DAY)
             .agg(F.min("entered_at").alias("first_entered")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
-        upsert(session, entries_path, batch, ["store_id", "fiscal_date"])
-        stores = batch.select("store_id").distinct()
-        fresh = go_live_from_first_entries(
-            read_table(session, entries_path).join(stores, "store_id", "left_semi")).checkpoint()
-        if path_exists(session, live_path):
-            before = read_table(session, live_path).select(
-                "store_id", F.col("first_sale_date").alias("_was"))
-        else:
-            before = session.createDataFrame([], "store_id long, _was date")
-        events = (fresh.join(before, "store_id", "left")
-                  .where(F.col("_was").isNull() | (F.col("first_sale_date") < F.col("_was")))
-                  .select(F.when(F.col("_was").isNull(), F.lit("go_live")).otherwise(F.lit("correction"))
-                          .alias("event"), "store_id", "first_sale_date",
-                          F.col("_was").alias("previous_date"), F.lit(batch_id).alias("batch")))
-        overwrite_partitions(events, f"{state_dir}/events", ["batch"])
-        upsert(session, live_path, fresh, ["store_id"])
-        batch.unpersist()
+        stores = put_batch(batch, entries_path, batch_id).select("store_id").distinct()
+        dates = go_live_dates(read_table(session, entries_path, STORE_DAY).join(stores, "store_id", "left_semi"))
+        # A replayed batch must not see its own events.
+        told = (read_events(session, state_dir, batch_id) if batch_id else dates.limit(0))
+        put_batch(new_events(dates, told.groupBy("store_id").agg(F.min("first_sale_date").alias("_told"))),
+                  events_path, batch_id)
+        put_batch(dates.groupBy("store_id").agg(
+            F.min("first_sale_date").alias("first_sale_date"), F.min("seen_at").alias("first_seen_at"),
+            F.count(F.lit(1)).alias("revisions")), live_path, batch_id)
 
     writer = fine.writeStream.outputMode("update").foreachBatch(handle)
     run_until_caught_up(writer, f"{state_dir}/checkpoints/go_live", "go_live")
+    merge_batches(spark, entries_path, STORE_DAY)
+    merge_batches(spark, live_path, ["store_id"])
+    merge_batches(spark, events_path, EVENT_KEYS)
+
+
+def read_events(spark: SparkSession, state_dir: str, before_batch: int | None = None) -> DataFrame:
+    """All events, or those of the batches before the given one."""
+    return read_table(spark, f"{state_dir}/events", EVENT_KEYS, before_batch)
 
 
 def go_live_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     state_dir = state_dir or work_dir(spark, "go-live")
     run_go_live(spark, source_dir, state_dir, max_files_per_trigger)
-    return read_table(spark, f"{state_dir}/go_live").select(
+    return read_table(spark, f"{state_dir}/go_live", ["store_id"]).select(
         "store_id", "first_sale_date", "first_seen_at", F.col("revisions").cast("long"))
 
 
@@ -128,6 +137,7 @@ def run_slip_upserts(spark: SparkSession, source_dir: str, state_dir: str,
 
     writer = slips.writeStream.foreachBatch(handle)
     run_until_caught_up(writer, f"{state_dir}/checkpoints/slip_upserts", "slip_upserts")
+    current_slips.merge_stored_batches(spark, f"{state_dir}/table")
 
 
 def sale_slips_upsert_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None,

@@ -248,3 +248,18 @@ def test_register_idle_alerts_edge_cases(spark):
            for r in activity.register_idle_alerts(registers, sessions, sales, idle_days=14).collect()}
     # Register 4 never logged in: every sale day of its store counts, idle days unknown.
     assert got == {2: (21, 2), 3: (59, 3), 4: (None, 3)}
+
+
+def test_sales_around_a_closure_count_only_days_live_and_open(spark):
+    """One store is fitted out before it goes live, then closes in two overlapping periods and once more soon after."""
+    day = dt.date(2024, 1, 1)
+    at = lambda k: day + dt.timedelta(days=k)
+    shut = set(range(40, 50)) | set(range(60, 65))
+    sold = [(k, 1, at(k), "T", dt.datetime(2024, 6, 1)) for k in range(10, 100) if k not in shut]
+    sales = spark.createDataFrame(sold, "sale_num long, store_id long, fiscal_date date, effective string, entered_at timestamp_ntz")
+    periods = spark.createDataFrame(
+        [(1, "s", at(0), at(9)), (1, "s", at(40), at(46)), (1, "s", at(44), at(49)), (1, "s", at(60), at(64))],
+        "unit_id long, store_code string, start_date date, completion_date date")
+    found = {(r.start_date - day).days: (r.days_before, r.slips_before, r.days_after, r.slips_after, r.recovery_ratio)
+             for r in renovations.renovation_sales_dip(periods, sales).collect()}
+    assert found == {0: (0, 0, 28, 28, None), 40: (28, 28, 23, 23, 1.0), 60: (18, 18, 28, 28, 1.0)}

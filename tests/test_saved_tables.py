@@ -2,19 +2,58 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from storepulse import jobs
 from storepulse.params import ReportParams
 from storepulse.plans import history, tables
+from storepulse.sources import load_sources
+
 
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
 
-def test_an_empty_first_batch_leaves_a_usable_table(spark, tmp_path):
+
+def test_a_table_is_the_newest_row_of_each_key_whatever_is_merged_or_replayed(spark, tmp_path):
     path = str(tmp_path / "keyed")
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    tables.upsert(spark, path, rows.limit(0), ["k"])
-    assert tables.read_table(spark, path).count() == 0
-    tables.upsert(spark, path, rows, ["k"])
-    tables.upsert(spark, path, spark.createDataFrame([(2, "c")], "k long, v string"), ["k"])
-    assert sorted(map(tuple, tables.read_table(spark, path).collect())) == [(1, "a"), (2, "c")]
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k long, v string")
+    tables.put_batch(rows.limit(0), path, 0)
+    assert _rows(tables.read_table(spark, path, ["k"])) == []
+    tables.put_batch(rows, path, 1)
+    for _ in range(2):
+        tables.put_batch(spark.createDataFrame([(2, "c"), (None, None)], "k long, v string"), path, 2)
+    expected = [(1, "a"), (2, "c"), (None, None)]
+    assert _rows(tables.read_table(spark, path, ["k"])) == expected
+    assert _rows(tables.read_table(spark, path, ["k"], before_batch=2)) == [(1, "a"), (2, "b"), (None, "n")]
+    # A merged folder without its marker was not finished and is not used.
+    rows.limit(0).write.parquet(f"{path}/merged-2")
+    assert _rows(tables.read_table(spark, path, ["k"])) == expected
+    tables.merge_batches(spark, path, ["k"], after=2)
+    assert _rows(tables.read_table(spark, path, ["k"])) == expected
+    tables.put_batch(spark.createDataFrame([(1, "z")], "k long, v string"), path, tables.next_batch(spark, path))
+    assert _rows(tables.read_table(spark, path, ["k"])) == [(1, "z"), (2, "c"), (None, None)]
+
+
+def test_a_month_is_replaced_at_once_and_a_stopped_rerun_loses_nothing(spark, sf0001, tmp_path):
+    january, none = dt.date(2024, 1, 1), {"excluded_dealers": ("made-up",)}
+    src = load_sources(spark, sf0001)
+
+    def run(**kw):
+        return history.monthly_scorecard_history(spark, src, str(tmp_path), january, dt.date(2024, 2, 1), **kw)
+
+    first = _rows(run())
+    assert {r[0] for r in first} == {january, dt.date(2024, 2, 1)}
+    own = next(tmp_path.glob("params=*"))
+    # A rerun that stopped while it wrote left a folder that no marker names.
+    (own / "history" / "run=2" / "month_start=2024-01-01").mkdir(parents=True)
+    assert _rows(run()) == first
+    assert _rows(run(only_months=[january])) == first
+    # A finished rerun without any row for January empties that month only.
+    (own / "history" / "run=9").mkdir()
+    tables.mark(spark, str(own / "_finished"), "2024-01-01.9")
+    assert _rows(run()) == [r for r in first if r[0] != january]
+    # Other parameters have their own history.
+    assert {r[0] for r in _rows(run(params=ReportParams(**none)))} == {january, dt.date(2024, 2, 1)}
 
 
 def test_a_rerun_replaces_its_own_report_only(spark, tmp_path):

@@ -6,14 +6,17 @@ files in a fresh scratch folder; each part file is one arrival.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from storepulse.operators import activity_sql, documents_sql
+from storepulse.plans import report_sql
 from storepulse.plans.current_slips import SALE_SLIPS_CURRENT_SQL
 from storepulse.sources import SOURCE_NAMES
 from storepulse.streaming import incremental, logins, slips, streams_sql
@@ -60,6 +63,7 @@ CASES = [
     (slips.go_live_stream, streams_sql.GO_LIVE_STREAM_SQL),
     (slips.sale_slips_upsert_stream, SALE_SLIPS_CURRENT_SQL),
     (incremental.daily_activity_incremental, activity_sql.STORE_DAILY_ACTIVITY_SQL),
+    (incremental.store_report_stream, report_sql.STORE_OPERATIONS_REPORT_SQL),
     (incremental.overdue_alerts_stream, documents_sql.OVERDUE_DOCUMENT_LIST_SQL),
 ]
 
@@ -81,3 +85,31 @@ def test_stream_resumes_after_stop_without_loss_or_double_count(spark, sf0001):
     assert_same_bag(slips.sale_slips_upsert_stream(spark, root, state_dir=state), sf0001, SALE_SLIPS_CURRENT_SQL)
     again = logins.store_login_days_stream(spark, root, state_dir=state)
     assert_same_bag(again, sf0001, streams_sql.STORE_LOGIN_DAYS_STREAM_SQL)
+
+
+@pytest.mark.parametrize("arrivals", [[0, 1, 2, 3], [0], [3, 0]], ids=["each alone", "together", "backwards"])
+def test_a_go_live_date_that_moves_back_twice_gives_two_corrections(spark, tmp_path, arrivals):
+    """Slips made up for the test: store 1 goes live on the 10th, then late slips for the 8th and the 5th arrive."""
+    day, noon = (lambda d: dt.date(2024, 3, d)), (lambda d: dt.datetime(2024, 3, d, 12))
+    made = [(1, 1, day(10), "T", noon(10)), (2, 1, day(8), "T", noon(12)), (3, 1, day(9), "T", noon(13)),
+            (4, 1, day(5), "T", noon(14))]
+    schema = pa.schema([("sale_num", pa.int64()), ("store_id", pa.int64()), ("fiscal_date", pa.date32()),
+                        ("effective", pa.string()), ("entered_at", pa.timestamp("us"))])
+    folder = tmp_path / "sale_slips.parquet"
+    folder.mkdir()
+
+    def arrive(name, rows):
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), folder / name)
+
+    state = str(tmp_path / "state")
+    arrive("empty.parquet", [])
+    slips.run_go_live(spark, str(tmp_path), state)
+    rest = made if arrivals == [0] else [made[i] for i in arrivals]
+    for i, rows in enumerate([rest] if arrivals == [0] else [[r] for r in rest]):
+        arrive(f"{i}.parquet", rows)
+        slips.run_go_live(spark, str(tmp_path), state)
+    events = sorted((r.event, r.first_sale_date.day) for r in slips.read_events(spark, state).collect())
+    if arrivals == [3, 0]:
+        assert events == [("go_live", 5)]
+    else:
+        assert events == [("correction", 5), ("correction", 8), ("go_live", 10)]
