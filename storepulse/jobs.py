@@ -199,6 +199,20 @@ def overdue_aging_buckets(spark: SparkSession, source_dir: str, **kw) -> DataFra
     return documents.overdue_aging_buckets(_purchase_docs(src), _transfer_docs(src), p.as_of)
 
 
+def _received_docs(src) -> DataFrame:
+    return documents.received_documents(_purchase_docs(src), _transfer_docs(src), src.purchase_completions,
+                                        src.transfer_completions)
+
+
+def receiving_punctuality(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
+    return documents.receiving_punctuality(_received_docs(load_sources(spark, source_dir)), _params(kw).as_of)
+
+
+def dealer_overdue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return documents.dealer_overdue_trend(_received_docs(src), src.units)
+
+
 def orders_without_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir).prefetch("purchase_orders", "purchase_receipts")
     return documents.orders_without_receipts(src.purchase_orders, src.purchase_receipts)

@@ -215,3 +215,75 @@ def exception_ratios(df: DataFrame) -> DataFrame:
         "purchase_count", "overdue_purchase_count", "overdue_purchase_ratio",
         "transfer_count", "overdue_transfer_count", "overdue_transfer_ratio",
     )
+
+
+# ---------------------------------------------------------------- receiving over time
+
+def received_documents(purchase_docs: DataFrame, transfer_docs: DataFrame, purchase_completions: DataFrame,
+                       transfer_completions: DataFrame, purchase_limit: int = PURCHASE_LIMIT,
+                       transfer_limit: int = TRANSFER_LIMIT) -> DataFrame:
+    """Receivable documents of both kinds with the instant they are due and when they were booked in, if known."""
+    def one(docs: DataFrame, completions: DataFrame, key: str, kind: str, limit: int) -> DataFrame:
+        due = F.col("check_time") + F.expr(f"INTERVAL '{limit - 1}' DAY")
+        return (receivable_documents(docs).join(completions.select(key, "received_at"), key, "left")
+                .select(F.lit(kind).alias("doc_kind"), "warehouse_id", "progress", "check_time", due.alias("due"),
+                        "received_at"))
+
+    return (one(purchase_docs, purchase_completions, "order_num", "purchase", purchase_limit)
+            .unionByName(one(transfer_docs, transfer_completions, "doc_num", "transfer", transfer_limit)))
+
+
+def receiving_punctuality(docs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Received documents in time or late, and open ones, per warehouse, kind and month of check."""
+    received = F.col("progress") == "RD"
+    known = received & F.col("received_at").isNotNull()
+    past_due = F.col("due") < timestamp_lit(as_of)
+    took = F.timestamp_diff("MICROSECOND", F.col("check_time"), F.col("received_at"))
+    return (docs.where(F.col("check_time").isNotNull())
+            .groupBy("warehouse_id", "doc_kind", F.trunc("check_time", "month").alias("month"))
+            .agg(F.count_if(known & (F.col("received_at") <= F.col("due"))).alias("in_time"),
+                 F.count_if(known & (F.col("received_at") > F.col("due"))).alias("late"),
+                 F.count_if(received & F.col("received_at").isNull()).alias("unknown"),
+                 F.count_if(~received & past_due).alias("overdue"),
+                 F.count_if(~received & ~past_due).alias("pending"),
+                 (F.median(F.when(known, took)) / F.lit(86_400_000_000)).alias("median_days")))
+
+
+def dealer_overdue_trend(docs: DataFrame, units: DataFrame, first_week_end: dt.date = dt.date(2023, 1, 8),
+                         last_week_end: dt.date = dt.date(2025, 1, 12)) -> DataFrame:
+    """Documents overdue at the end of each week per dealer, weeks without any included.
+
+    A document is overdue over one run of weeks, so it adds one where the run
+    starts and takes one away after its end. These changes are summed per dealer
+    and week before their running total is taken: no document is expanded over
+    its weeks.
+    """
+    last = (last_week_end - first_week_end).days // 7
+    end_of_first = timestamp_lit(dt.datetime.combine(first_week_end + dt.timedelta(days=1), dt.time()))
+
+    def weeks(instant: str) -> Column:
+        micros = F.timestamp_diff("MICROSECOND", end_of_first, F.col(instant))
+        return F.floor(micros / F.lit(7 * 86_400_000_000)).cast("int")
+
+    dealers = units.where(F.col("parent_unit_id").isNotNull()).select(
+        F.col("unit_id").alias("warehouse_id"), F.col("parent_unit_id").alias("dealer_id"))
+    owned = docs.join(dealers, "warehouse_id")
+    until = F.when(F.col("progress") == "RD", F.least(weeks("received_at"), F.lit(last))).otherwise(last)
+    # least() skips NULL, so a received document without a known time is left out by name.
+    runs = (owned.where(F.col("check_time").isNotNull() & ((F.col("progress") != "RD") | F.col("received_at").isNotNull()))
+            .select("dealer_id", "doc_kind", F.greatest(weeks("due") + 1, F.lit(0)).alias("_from"), until.alias("_to"))
+            .where(F.col("_from") <= F.col("_to")))
+    changes = runs.select("dealer_id", "doc_kind", F.explode(F.array(
+        F.struct(F.col("_from").alias("week"), F.lit(1).alias("n")),
+        F.struct((F.col("_to") + 1).alias("week"), F.lit(-1).alias("n")))).alias("_c")).select(
+        "dealer_id", "_c.week", *[F.when(F.col("doc_kind") == kind, F.col("_c.n")).otherwise(0).alias(kind)
+                                  for kind in ("purchase", "transfer")])
+    grid = owned.select("dealer_id").distinct().select(
+        "dealer_id", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("week"),
+        F.lit(0).alias("purchase"), F.lit(0).alias("transfer"))
+    summed = (changes.where(F.col("week") <= last).unionByName(grid).groupBy("dealer_id", "week")
+              .agg(F.sum("purchase").alias("purchase"), F.sum("transfer").alias("transfer")))
+    so_far = Window.partitionBy("dealer_id").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return summed.select("dealer_id", F.date_add(F.lit(first_week_end), F.col("week") * 7).alias("week_end"),
+                         F.sum("purchase").over(so_far).alias("overdue_purchase_count"),
+                         F.sum("transfer").over(so_far).alias("overdue_transfer_count"))

@@ -124,3 +124,36 @@ summary AS (SELECT warehouse_id, negative_sku_count, sku_count,
             FROM wc)"""
 
 WAREHOUSE_EXCEPTION_SUMMARY_SQL = f"WITH {WAREHOUSE_SUMMARY_CTE} SELECT * FROM summary"
+
+RECEIVED_DOCS_CTE = f"""{PURCHASE_DOCS_CTE}, {TRANSFER_DOCS_CTE},
+rd AS (SELECT 'purchase' AS doc_kind, warehouse_id, progress, check_time, check_time + INTERVAL 14 DAY AS due, received_at
+       FROM pd LEFT JOIN purchase_completions USING (order_num) WHERE {RECEIVABLE}
+       UNION ALL
+       SELECT 'transfer', warehouse_id, progress, check_time, check_time + INTERVAL 6 DAY, received_at
+       FROM td LEFT JOIN transfer_completions USING (doc_num) WHERE {RECEIVABLE})"""
+
+RECEIVING_PUNCTUALITY_SQL = f"""
+WITH {RECEIVED_DOCS_CTE}
+SELECT warehouse_id, doc_kind, CAST(date_trunc('month', check_time) AS DATE) AS month,
+       count(*) FILTER (WHERE progress = 'RD' AND received_at <= due) AS in_time,
+       count(*) FILTER (WHERE progress = 'RD' AND received_at > due) AS late,
+       count(*) FILTER (WHERE progress = 'RD' AND received_at IS NULL) AS unknown,
+       count(*) FILTER (WHERE progress <> 'RD' AND due < TIMESTAMP '2025-01-15 12:00:00') AS overdue,
+       count(*) FILTER (WHERE progress <> 'RD' AND due >= TIMESTAMP '2025-01-15 12:00:00') AS pending,
+       median(epoch_us(received_at) - epoch_us(check_time)) FILTER (WHERE progress = 'RD') / 86400000000 AS median_days
+FROM rd WHERE check_time IS NOT NULL GROUP BY ALL
+"""
+
+DEALER_OVERDUE_TREND_SQL = f"""
+WITH {RECEIVED_DOCS_CTE},
+o AS (SELECT rd.*, parent_unit_id AS dealer_id FROM rd JOIN units ON unit_id = warehouse_id
+      WHERE parent_unit_id IS NOT NULL),
+w AS (SELECT CAST(DATE '2023-01-08' + INTERVAL (7 * k) DAY AS DATE) AS week_end,
+             TIMESTAMP '2023-01-09' + INTERVAL (7 * k) DAY AS e FROM range(0, 106) g(k))
+SELECT dealer_id, week_end,
+       count(*) FILTER (WHERE doc_kind = 'purchase' AND due < e AND (progress <> 'RD' OR received_at >= e))
+           AS overdue_purchase_count,
+       count(*) FILTER (WHERE doc_kind = 'transfer' AND due < e AND (progress <> 'RD' OR received_at >= e))
+           AS overdue_transfer_count
+FROM o, w GROUP BY dealer_id, week_end
+"""

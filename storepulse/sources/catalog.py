@@ -59,6 +59,10 @@ SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# When goods were booked into stock; the scorecard itself does not read these.
+SCHEMAS["purchase_completions"] = _schema(("order_num", L), ("received_at", TS))
+SCHEMAS["transfer_completions"] = _schema(("doc_num", L), ("received_at", TS))
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 

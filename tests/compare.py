@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-from storepulse.sources import SOURCE_NAMES
+from storepulse.sources import SCHEMAS
 
 
 def _norm(v):
@@ -26,7 +26,7 @@ def _norm(v):
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in SOURCE_NAMES:
+    for name in SCHEMAS:
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
