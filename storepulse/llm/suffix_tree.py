@@ -43,6 +43,8 @@ UNSEEN = 0.1
 SHARD_BYTES = 16 << 20
 #: Text bytes whose keys are sent together.
 SEGMENT_BYTES = 16 << 20
+#: Text bytes that are scored together; scoring holds several keys for each word.
+SCORED_BYTES = 8 << 20
 
 WORD, PAIR, CONTEXT = 0, 1, 2
 PACKED = "shard int, turn int, kind int, segment bigint, keys binary, amounts binary, places binary, rows binary, ids array<bigint>, sizes binary"
@@ -264,7 +266,7 @@ def _scored(docs: DataFrame, tables: list[DataFrame], filters, n: int, total: fl
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for start, end in slices(batch.column(1), SEGMENT_BYTES):
+            for start, end in slices(batch.column(1), SCORED_BYTES):
                 token, row, contexts = token_rows(batch.column(1).slice(start, end - start))
                 state, level = np.zeros(len(token), np.uint64), np.zeros(len(token), np.int64)
                 for k, bits in enumerate(filters.value):
