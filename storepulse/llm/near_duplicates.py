@@ -2,12 +2,12 @@
 
 Each document is the set of its word shingles. Independent trees branch the
 documents by the smallest token of their set under a random order that the
-path so far chooses. A node is branched again while it is large; the documents
-of a small node are compared exhaustively. Similar documents share most
-smallest tokens and so meet in some tree with near certainty, while others
-part early. Links are confirmed on the full sets.
+path so far chooses. A node is branched again while it is large; then all its
+documents are compared with each other, tile by tile where they are many.
+Similar documents share most smallest tokens and so meet in some tree with near
+certainty, while others part early. Links are confirmed on the full sets.
 
-Documents with equal sets are one from the start, and a node only tests pairs
+Documents with equal sets are one from the start, and a tile only tests pairs
 that would join two groups, so a group of n copies costs about n tests.
 """
 
@@ -26,15 +26,15 @@ from storepulse.llm.storage import plain_columns, stored
 from storepulse.llm.words import distinct_sets, hash_shingles, hash_words, mix, slices
 
 #: Random orders that signatures hold the smallest token of.
-ORDERS = 32
+ORDERS = 64
 #: Independent trees; a pair at a similarity of 0.8 misses all of them in fewer than two cases in a thousand.
-TREES = 9
+TREES = 12
 #: Branchings of a path: small nodes are compared from the first of these levels on, all nodes at the last.
 LEVELS = (2, 3)
-#: Documents of a node that is compared as a whole; a larger one is compared in parts of this size.
+#: Documents of a node that is not branched again.
 SMALL_NODE = 128
-#: Documents of a larger node that all its parts are compared with.
-PIVOTS = 16
+#: Documents of a node that are compared with as many others at once.
+TILE = 1000
 #: Ids that are sent to all tasks at most, as a join side; more are shuffled.
 BROADCAST_IDS = 2_000_000
 
@@ -93,8 +93,8 @@ def smallest_tokens(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _parts(sets: DataFrame) -> DataFrame:
-    """part, doc_id: groups of a bounded number of documents to compare."""
+def _tiles(sets: DataFrame) -> DataFrame:
+    """tile, part, doc_id: documents to compare, where a tile of two parts compares one part with the other."""
     levels = len(LEVELS)
     own = sets.select("doc_id", F.posexplode("nodes").alias("place", "node"))
     sizes = own.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
@@ -102,64 +102,47 @@ def _parts(sets: DataFrame) -> DataFrame:
     level = F.col("place") % levels
     found = own.join(sizes, "node").groupBy("doc_id", F.floor(F.col("place") / levels).alias("tree")).agg(
         F.min(F.when((F.col("n") <= SMALL_NODE) | (level == levels - 1), F.struct(level.alias("level"), "node", "n"))).alias("at"))
-    members = stored(found.where("at is not null").select("doc_id", "at.node", "at.n"), "members")
-    parts = F.ceil(F.col("n") / SMALL_NODE)
-    own_part = F.pmod(F.xxhash64("doc_id", "node"), parts)
-    # About PIVOTS documents of each large node, by a hash of their id, stand in every part of it.
-    pivots = (members.where(F.col("n") > SMALL_NODE).where(F.pmod(F.xxhash64("node", "doc_id"), F.col("n")) < PIVOTS)
-              .select("doc_id", "node", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("k")))
-    return members.select("doc_id", "node", own_part.alias("k")).unionByName(pivots).select(
-        F.xxhash64("node", "k").alias("part"), "doc_id").distinct()
+    parts = F.ceil(F.col("n") / TILE)
+    return (found.where("at is not null").select("doc_id", "at.node", "at.n").withColumn("part", F.pmod(F.xxhash64("doc_id", "node"), parts))
+            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+            .select(F.xxhash64("node", F.least("part", "with"), F.greatest("part", "with")).alias("tile"), "part", "doc_id"))
 
 
-class _Groups:
-    """Union-find over positions."""
-
-    def __init__(self, n: int) -> None:
-        self.parent = list(range(n))
-
-    def find(self, x: int) -> int:
-        while self.parent[x] != x:
-            self.parent[x] = x = self.parent[self.parent[x]]
-        return x
-
-    def join(self, a: int, b: int) -> None:
-        a, b = self.find(a), self.find(b)
-        self.parent[max(a, b)] = min(a, b)
-
-
-def likely_pairs(marks: np.ndarray, sizes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows whose share of equal marks may mean the least similarity, most similar first."""
+def links_within(sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets that connect whatever all their links would connect; of two parts, only links from one to the other."""
+    sizes, least = np.array([len(x) for x in sets]), percent / 100
+    tokens, ends = np.concatenate(sets), np.cumsum(sizes)
+    marks = smallest_tokens(tokens, ends - sizes)
     likely = (least - 4 * math.sqrt(least * (1 - least) / ORDERS)) * ORDERS
-    found = []
-    for row in range(len(marks) - 1):
-        same = (marks[row + 1:] == marks[row]).sum(axis=1)
-        fits = np.minimum(sizes[row + 1:], sizes[row]) >= (least - 1e-9) * np.maximum(sizes[row + 1:], sizes[row])
-        near = np.flatnonzero((same >= likely) & fits)
-        found.append(np.stack([np.full(len(near), row), near + row + 1, same[near]]))
-    pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
-    pairs = pairs[:, np.argsort(-pairs[2], kind="stable")]
-    return pairs[0], pairs[1]
-
-
-def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between similar sets that connect whatever all their links would connect."""
-    sizes = np.array([len(x) for x in sets])
-    marks = smallest_tokens(np.concatenate(sets), np.cumsum(sizes) - sizes)
-    groups, links = _Groups(len(sets)), []
-    for a, b in zip(*(x.tolist() for x in likely_pairs(marks, sizes, percent / 100))):
-        if groups.find(a) != groups.find(b):
-            both = np.concatenate([sets[a], sets[b]])
-            both.sort(kind="stable")
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            if 100 * shared >= percent * (len(both) - shared):
-                groups.join(a, b)
-                links.append((a, b))
+    across = parts.min() != parts.max()
+    group, links, codes, inside = np.arange(len(sets)), [], None, None
+    for row in range(len(sets) - 1):
+        others = slice(row + 1, None)
+        near = (group[others] != group[row]) & (np.minimum(sizes[others], sizes[row]) >= (least - 1e-9) * np.maximum(sizes[others], sizes[row]))
+        if across:
+            near &= parts[others] != parts[row]
+        near = np.flatnonzero(near) + row + 1
+        near = near[(marks[near] == marks[row]).sum(axis=1) >= likely]
+        if not len(near):
+            continue
+        if codes is None:
+            codes = np.unique(tokens, return_inverse=True)[1]
+            inside = np.zeros(len(tokens), bool)
+        own = codes[ends[row] - sizes[row]: ends[row]]
+        inside[own] = True
+        hits = inside[np.concatenate([codes[ends[k] - sizes[k]: ends[k]] for k in near.tolist()])]
+        shared = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+        inside[own] = False
+        near = near[100 * shared >= percent * (sizes[near] + sizes[row] - shared)]
+        if len(near):
+            joined, first = np.unique(group[near], return_index=True)
+            links += [(row, k) for k in near[first].tolist()]
+            group[np.isin(group, joined)] = group[row]
     return links
 
 
-def _links(docs: DataFrame, parts: DataFrame, size: int, percent: int) -> DataFrame:
-    """a, b: confirmed links within the parts."""
+def _links(docs: DataFrame, tiles: DataFrame, size: int, percent: int) -> DataFrame:
+    """a, b: confirmed links within the tiles."""
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column(1), 1 << 20):
@@ -168,27 +151,29 @@ def _links(docs: DataFrame, parts: DataFrame, size: int, percent: int) -> DataFr
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), pa.array(sets, pa.binary())], ["doc_id", "tokens"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, members = None, {}
+        tile, members = None, {}
 
         def links() -> pa.RecordBatch:
-            ids = list(members)
-            pairs = [(ids[a], ids[b]) for a, b in links_within(list(members.values()), percent)] if len(ids) > 1 else []
+            ids, pairs = list(members), []
+            if len(ids) > 1:
+                parts, sets = zip(*members.values())
+                pairs = [(ids[a], ids[b]) for a, b in links_within(list(sets), np.array(parts), percent)]
             return pa.RecordBatch.from_arrays([pa.array([x[k] for x in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
         for batch in batches:
-            for key, doc_id, tokens in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if key != part:
+            for key, part, doc_id, tokens in zip(*(batch.column(k).to_pylist() for k in range(3)), batch.column(3)):
+                if key != tile:
                     yield links()
-                    part, members = key, {}
-                members[doc_id] = np.frombuffer(tokens.as_py(), np.uint64)
+                    tile, members = key, {}
+                members[doc_id] = part, np.frombuffer(tokens.as_py(), np.uint64)
         yield links()
 
-    needed = stored(parts.select("doc_id").distinct(), "compared")
+    needed = stored(tiles.select("doc_id").distinct(), "compared")
     if needed.count() <= BROADCAST_IDS:
         needed = F.broadcast(needed)
     texts = plain_columns(docs, doc_id="bigint", text="string").join(needed, "doc_id", "left_semi")
-    return (parts.join(texts.mapInArrow(sets_of, "doc_id bigint, tokens binary"), "doc_id").select("part", "doc_id", "tokens")
-            .repartition("part").sortWithinPartitions("part").mapInArrow(compare, "a bigint, b bigint"))
+    return (tiles.join(texts.mapInArrow(sets_of, "doc_id bigint, tokens binary"), "doc_id").select("tile", "part", "doc_id", "tokens")
+            .repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a bigint, b bigint"))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -203,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     same = ["n_shingles", "key", "more_key"]
     sets = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                   .agg(F.min(F.struct("doc_id", "nodes")).alias("first"), F.count("*").alias("copies")).select(*same, "copies", "first.*"), "sets")
-    links = smallest_reachable(_links(docs, stored(_parts(sets), "parts"), size, percent))
+    links = smallest_reachable(_links(docs, stored(_tiles(sets), "tiles"), size, percent))
     classes = sets.join(links, F.col("doc_id") == F.col("node"), "left").where("copies > 1 or component is not null").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))
     return signed.drop("nodes").join(classes, same, "left").select(

@@ -44,6 +44,19 @@ def test_near_duplicates(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_one_original(spark):
+    """Edited copies that are similar to their original, but not to each other, join its group."""
+    original = words(1, 300)
+    texts = [original]
+    for k in range(1, 1500):
+        copy = list(original)
+        for place in random.Random(k).sample(range(5, 295, 6), 5):
+            copy[place] = f"edit{k}"
+        texts.append(copy)
+    rows = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    assert near_duplicates.near_duplicate_groups(rows).where("component_id = 0").count() >= 0.998 * len(texts)
+
+
 def test_repeated_passages(docs):
     got = {r["doc_id"]: r for r in passages.repeated_passages(docs).collect()}
     assert {k: r["class_id"] for k, r in got.items()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
