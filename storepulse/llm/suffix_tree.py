@@ -10,7 +10,8 @@ longest retained suffix of what stands before it,
 and by p(w) alone if there is none. Its logarithm is a sum of three terms, of
 the word, of the context and of both, so counts and scores need no table of
 the whole corpus anywhere: keys and their terms are dealt over shards, tasks
-send packed runs of distinct keys to them, and the sums come back.
+send packed runs of distinct keys to them, and the sums come back. All contexts
+that end in the same word lie in one shard, which so knows the longest retained.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from storepulse.llm.key_filter import FILTER_BITS, holds, key_bits
 from storepulse.llm.storage import plain_columns, stored
 from storepulse.llm.words import hash_words, mix, slices
 
-#: Most words of a context.
+#: Most words of a context; shards fall back from two words to one.
 DEPTH = 2
 #: How strongly a context's counts are drawn towards those of the corpus.
 MU = 4.0
@@ -47,7 +48,7 @@ SEGMENT_BYTES = 16 << 20
 SCORED_BYTES = 8 << 20
 
 WORD, PAIR, CONTEXT = 0, 1, 2
-PACKED = "shard int, turn int, kind int, segment bigint, keys binary, amounts binary, places binary, rows binary, ids array<bigint>, sizes binary"
+PACKED = "shard int, turn int, kind int, segment bigint, keys binary, amounts binary, places binary, parents binary, ids array<bigint>, sizes binary"
 _END, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _LOW = np.uint64(32)
 
@@ -87,8 +88,24 @@ def _counted(keys: np.ndarray, amounts: np.ndarray | None = None) -> tuple[np.nd
     return keys[at], np.diff(at, append=len(keys)) if amounts is None else np.add.reduceat(amounts, at) if len(at) else amounts
 
 
+def _parted(keys: np.ndarray, parents: np.ndarray | None) -> np.ndarray:
+    """The upper halves of the contexts' last words, and of the contexts: a key for each context of any depth."""
+    context = keys >> _LOW
+    return (context if parents is None else parents.astype(np.uint64)) << _LOW | context
+
+
+def _sorted(keys: np.ndarray, parents: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """An order of pairs by context and word, and where in it new pairs start."""
+    order = np.argsort(keys, kind="stable") if parents is None else np.lexsort((keys, parents))
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    if parents is not None:
+        new[1:] |= parents[order][1:] != parents[order][:-1]
+    return order, np.flatnonzero(new)
+
+
 def _shard(kind: int, keys: np.ndarray, shards: int) -> np.ndarray:
-    """Pairs lie with their word, words and contexts by their upper half."""
+    """Pairs lie with their word, words by their upper half."""
     return ((keys if kind == PAIR else keys >> _LOW) & np.uint64(0xFFFFFFFF)) % np.uint64(shards)
 
 
@@ -98,9 +115,9 @@ def _packed(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [x.split()[0] for x in PACKED.split(", ")])
 
 
-def _table_rows(kind: int, keys: np.ndarray, amounts: np.ndarray, shards: int, turn: int = 1) -> list[tuple]:
+def _table_rows(kind: int, keys: np.ndarray, amounts: np.ndarray, shards: int, turn: int = 1, parents: np.ndarray | None = None) -> list[tuple]:
     shard = _shard(kind, keys, shards)
-    return [(int(s), turn, kind, None, _planes(keys[own]), _planes(amounts[own]), None, None, None, None)
+    return [(int(s), turn, kind, None, _planes(keys[own]), _planes(amounts[own]), None, None if parents is None else _planes(parents[own]), None, None)
             for s in np.unique(shard) for own in [shard == s]]
 
 
@@ -159,22 +176,29 @@ def count_pairs(texts: DataFrame, words: DataFrame, depth: int, candidates, tota
             for column in _joined(batch.column(0)):
                 token, _, contexts = token_rows(column)
                 on = holds(candidates.value, contexts[depth - 1])
-                yield _packed(_table_rows(PAIR, *_counted(_pairs(contexts[depth - 1][on], token[on])), shards))
+                keys, parents = _pairs(contexts[depth - 1][on], token[on]), (contexts[0][on] >> _LOW).astype(np.uint32) if depth > 1 else None
+                order, new = _sorted(keys, parents)
+                yield _packed(_table_rows(PAIR, keys[order][new], np.diff(new, append=len(keys)), shards, parents=None if parents is None else parents[order][new]))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in _shards_of(batches):
             rows = list(rows)
             known, pairs = [r for r in rows if r["kind"] == WORD], [r for r in rows if r["kind"] == PAIR]
-            keys, counts = _counted(_array(pairs, "keys", np.uint64), _array(pairs, "amounts", np.int64))
+            keys, counts, parents = _array(pairs, "keys", np.uint64), _array(pairs, "amounts", np.int64), _array(pairs, "parents", np.uint32) if depth > 1 else None
+            order, new = _sorted(keys, parents)
+            counts = np.add.reduceat(counts[order], new) if len(new) else counts
+            keys, parents = keys[order][new], None if parents is None else parents[order][new]
             share = word_shares(known, keys, total)
             often = counts > 1
             gain = np.where(often, counts * np.log(np.maximum(counts - 1, 1e-9) / share + MU), 0.0)
-            context, sums = keys >> _LOW, []
+            context, sums = _parted(keys, parents), []
             at = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(keys) else np.zeros(0, np.int64)
             for amounts in (counts * often, gain, 1.0 * ~often):
                 sums.append(np.add.reduceat(amounts.astype(float), at) if len(at) else np.zeros(0))
             useful = sums[0] > 0
-            yield _packed([(shard, 0, PAIR, depth, _planes(keys[often]), _planes(np.log1p(counts[often] / (MU * share[often])).astype(np.float32)), None, None, None, None),
+            terms, home = np.log1p(counts / (MU * share)).astype(np.float32), (context >> _LOW) % np.uint64(shards)
+            yield _packed([*((int(s), 0, PAIR, depth, _planes(keys[own]), _planes(terms[own]), None, None if parents is None else _planes(parents[own]), None, None)
+                             for s in np.unique(home[often]) for own in [often & (home == s)]),
                            (shard, 0, CONTEXT, depth, context[at][useful].tobytes(), np.stack([x[useful] for x in sums], axis=1).tobytes(), None, None, None, None)])
 
     return _by_shard(words.unionByName(texts.mapInArrow(count, PACKED)), shards).mapInArrow(merge, PACKED)
@@ -208,7 +232,7 @@ def _pack_contexts(contexts: DataFrame, depth: int, shards: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            shard = keys % np.uint64(shards)
+            shard = (keys >> _LOW) % np.uint64(shards)
             yield _packed([(int(s), 0, CONTEXT, depth, _planes(keys[own]), _planes(np.log(MU / (n[own] + MU)).astype(np.float32)), None, None, None, None)
                            for s in np.unique(shard) for own in [shard == s]])
 
@@ -238,12 +262,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     total = n + UNSEEN * (v + 1)
     tables, filters = [words], []
     candidates = spark.sparkContext.broadcast(np.full(FILTER_BITS // 8, 255, np.uint8))
+    parents = None
     for depth in range(1, DEPTH + 1):
         found = stored(count_pairs(texts, words, depth, candidates, total, shards), "pairs")
-        kept = stored(_context_table(found).where((F.col("gain") >= LEAST_GAIN * F.col("n")) & (F.col("n") >= LEAST_COUNT)), "contexts")
-        filters.append(key_bits(kept))
+        kept = _context_table(found).where((F.col("gain") >= LEAST_GAIN * F.col("n")) & (F.col("n") >= LEAST_COUNT))
+        if parents is not None:
+            kept = kept.join(parents, F.shiftrightunsigned("context", 32) == F.col("parent"), "left_semi")
+        kept = stored(kept, "contexts")
+        filters.append(key_bits(kept.select(F.col("context").bitwiseAND(F.lit(0xFFFFFFFF)).alias("context"))))
         tables += [found.where(F.col("kind") == PAIR), _pack_contexts(kept, depth, shards)]
         if depth < DEPTH:
+            parents = kept.select(F.shiftrightunsigned("context", 32).alias("parent"))
             candidates = spark.sparkContext.broadcast(_longer(texts, filters[-1], depth))
     return _scored(own, tables, spark.sparkContext.broadcast(filters), n, total, shards)
 
@@ -262,28 +291,75 @@ def _longer(texts: DataFrame, retained: np.ndarray, depth: int) -> np.ndarray:
     return key_bits(texts.mapInArrow(find, "context bigint"))
 
 
+def _looked_up(table: tuple[np.ndarray, np.ndarray], asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys a sorted table holds, and their amounts or 0."""
+    keys, amounts = table
+    if not len(keys):
+        return np.zeros(len(asked), bool), np.zeros(len(asked))
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    held = keys[at] == asked
+    return held, np.where(held, amounts[at], 0)
+
+
+def _following(context: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """One key for a context and the word of a pair."""
+    return mix(mix(context) + (keys & np.uint64(0xFFFFFFFF)))
+
+
+def _tables_of(rows: list[dict]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """A shard's sorted keys and terms of words, of retained contexts, and of the words that follow these."""
+    found: dict[int, list] = {WORD: [], CONTEXT: [], PAIR: []}
+
+    def table(kind: int) -> tuple[np.ndarray, np.ndarray]:
+        keys, amounts = (np.concatenate(x) for x in zip((np.zeros(0, np.uint64), np.zeros(0, np.int64 if kind == WORD else np.float32)), *found[kind]))
+        order = np.argsort(keys)
+        return keys[order], amounts[order]
+
+    for row in rows:
+        if row["kind"] != PAIR:
+            found[row["kind"]].append((_values(row["keys"], np.uint64), _values(row["amounts"], np.int64 if row["kind"] == WORD else np.float32)))
+    contexts = table(CONTEXT)
+    for row in rows:
+        if row["kind"] == PAIR:
+            keys = _values(row["keys"], np.uint64)
+            context = _parted(keys, _values(row["parents"], np.uint32) if row["parents"] else None)
+            on = _looked_up(contexts, context)[0]
+            found[PAIR].append((_following(context[on], keys[on]), _values(row["amounts"], np.float32)[on]))
+    return {WORD: table(WORD), CONTEXT: contexts, PAIR: table(PAIR)}
+
+
+def _context_terms(tables: dict[int, tuple[np.ndarray, np.ndarray]], keys: np.ndarray, parents: np.ndarray | None) -> np.ndarray:
+    """What the longest retained context adds to the logarithm of each pair's word."""
+    longest = _parted(keys, parents)
+    one = longest >> _LOW << _LOW | longest >> _LOW
+    held, terms = _looked_up(tables[CONTEXT], longest)
+    context = np.where(held, longest, one)
+    return np.where(held, terms, _looked_up(tables[CONTEXT], one)[1]) + _looked_up(tables[PAIR], _following(context, keys))[1]
+
+
 def _scored(docs: DataFrame, tables: list[DataFrame], filters, n: int, total: float, shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start, end in slices(batch.column(1), SCORED_BYTES):
                 token, row, contexts = token_rows(batch.column(1).slice(start, end - start))
-                state, level = np.zeros(len(token), np.uint64), np.zeros(len(token), np.int64)
-                for k, bits in enumerate(filters.value):
-                    on = holds(bits, contexts[k])
-                    state[on], level[on] = contexts[k][on], k + 1
-                asked, rows = [(WORD, 0, token, row)], []
-                for k in range(1, DEPTH + 1):
-                    on = level == k
-                    asked += [(PAIR, k, _pairs(state[on], token[on]), row[on]), (CONTEXT, k, state[on] >> _LOW, row[on])]
-                for kind, k, keys, places in asked:
-                    order = np.argsort(keys, kind="stable")
-                    keys, places = keys[order], places[order].astype(np.int32)
-                    shard = (keys if kind == CONTEXT else keys >> _LOW if kind == WORD else keys & np.uint64(0xFFFFFFFF)) % np.uint64(shards)
+                # The bits may hold contexts that are not retained; the shards tell.
+                one = holds(filters.value[0], contexts[0])
+                two = one & holds(filters.value[1], contexts[1])
+                one &= ~two
+                asked = [(WORD, token, row, None), (PAIR, _pairs(contexts[0][one], token[one]), row[one], None),
+                         (PAIR + 10, _pairs(contexts[1][two], token[two]), row[two], (contexts[0][two] >> _LOW).astype(np.uint32))]
+                rows = []
+                for kind, keys, places, parents in asked:
+                    order, _ = _sorted(keys, parents)
+                    keys, places, parents = keys[order], places[order].astype(np.int32), None if parents is None else parents[order]
+                    shard = (keys >> _LOW if parents is None else parents.astype(np.uint64)) % np.uint64(shards)
                     for s in np.unique(shard):
-                        one, at = keys[shard == s], places[shard == s]
-                        new = np.flatnonzero(np.concatenate([[True], one[1:] != one[:-1]]))
-                        rows.append((int(s), 1, kind + 10 * k, segment, _planes(one[new]), _planes(np.diff(new, append=len(one)).astype(np.int32)), _planes(at), None, None, None))
+                        on = shard == s
+                        own, last = keys[on], None if parents is None else parents[on]
+                        new = _sorted(own, last)[1]
+                        rows.append((int(s), 1, kind, segment, _planes(own[new]), _planes(np.diff(new, append=len(own)).astype(np.int32)), _planes(places[on]),
+                                     None if last is None else _planes(last[new]), None, None))
                 ids = batch.column(0).slice(start, end - start).to_pylist()
                 rows.append((0, 1, -1, segment, None, None, None, None, ids, np.bincount(row, minlength=len(ids)).astype(np.int64).tobytes()))
                 segment += 1
@@ -291,23 +367,21 @@ def _scored(docs: DataFrame, tables: list[DataFrame], filters, n: int, total: fl
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in _shards_of(batches):
-            known: dict[int, list] = {}
+            first, known = [], None
             for row in rows:
                 if row["turn"] == 0:
-                    kind = row["kind"] + 10 * (row["segment"] or 0)
-                    known.setdefault(kind, []).append((_values(row["keys"], np.uint64), _values(row["amounts"], np.int64 if kind == WORD else np.float32)))
+                    first.append(row)
                     continue
                 if row["kind"] < 0:
                     yield _packed([(shard, 1, -1, row["segment"], None, None, None, None, row["ids"], row["sizes"])])
                     continue
-                if isinstance(known.get(row["kind"]), list):
-                    keys, amounts = (np.concatenate(x) for x in zip(*known[row["kind"]]))
-                    order = np.argsort(keys)
-                    known[row["kind"]] = (keys[order], amounts[order])
-                keys, amounts = known.get(row["kind"], (np.zeros(1, np.uint64), np.zeros(1)))
+                if known is None:
+                    known, first = _tables_of(first), []
                 asked = _values(row["keys"], np.uint64)
-                at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-                found = np.where(keys[at] == asked, amounts[at], 0)
+                if row["kind"] == WORD:
+                    found = _looked_up(known[WORD], asked)[1]
+                else:
+                    found = _context_terms(known, asked, _values(row["parents"], np.uint32) if row["parents"] else None)
                 found = np.repeat(found, _values(row["amounts"], np.int32))
                 places = _values(row["places"], np.int32)
                 if row["kind"] == WORD:

@@ -84,6 +84,20 @@ def test_suffix_tree_learns_what_follows(spark):
     assert row["score"] > row["base_score"] + 1
 
 
+def test_suffix_tree_depends_on_counts_alone(spark, monkeypatch):
+    """Keys that a filter lets through by chance change no score."""
+    texts = [" ".join([*words(k, 60), "red fox jumps", *words(k + 99, 60), "blue fox sleeps"]) for k in range(30)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+
+    def scores():
+        return [r["score"] for r in suffix_tree.score_texts(rows, rows["doc_id"] < 25).orderBy("doc_id").collect()]
+
+    expected = scores()
+    exact = suffix_tree.key_bits
+    monkeypatch.setattr(suffix_tree, "key_bits", lambda keys: exact(keys) | 255)
+    assert scores() == pytest.approx(expected, abs=1e-3)
+
+
 def test_similar_vectors(spark):
     rng = random.Random(1)
     one = [rng.gauss(0, 1) for _ in range(16)]
