@@ -278,7 +278,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
 
 def _longer(texts: DataFrame, retained: np.ndarray, depth: int) -> np.ndarray:
-    """Contexts one word longer than depth that end in a retained one and occur in two places of some task's texts, as bits."""
+    """Contexts one word longer than depth that end in a retained one and occur LEAST_COUNT times in all texts, as bits."""
     sent = texts.sparkSession.sparkContext.broadcast(retained)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,9 +286,10 @@ def _longer(texts: DataFrame, retained: np.ndarray, depth: int) -> np.ndarray:
             for column in _joined(batch.column(0)):
                 contexts = token_rows(column)[2]
                 keys, counts = _counted(contexts[depth][holds(sent.value, contexts[depth - 1])])
-                yield pa.RecordBatch.from_arrays([pa.array((keys[counts >= LEAST_COUNT] >> _LOW).view(np.int64))], ["context"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
-    return key_bits(texts.mapInArrow(find, "context bigint"))
+    often = texts.mapInArrow(find, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+    return key_bits(often.select(F.shiftrightunsigned("key", 32).alias("context")))
 
 
 def _looked_up(table: tuple[np.ndarray, np.ndarray], asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -85,7 +85,7 @@ def test_suffix_tree_learns_what_follows(spark):
 
 
 def test_suffix_tree_depends_on_counts_alone(spark, monkeypatch):
-    """Keys that a filter lets through by chance change no score."""
+    """Neither the cut of the texts into batches nor keys that a filter lets through by chance change a score."""
     texts = [" ".join([*words(k, 60), "red fox jumps", *words(k + 99, 60), "blue fox sleeps"]) for k in range(30)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
 
@@ -93,6 +93,12 @@ def test_suffix_tree_depends_on_counts_alone(spark, monkeypatch):
         return [r["score"] for r in suffix_tree.score_texts(rows, rows["doc_id"] < 25).orderBy("doc_id").collect()]
 
     expected = scores()
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        assert scores() == pytest.approx(expected, abs=1e-3)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     exact = suffix_tree.key_bits
     monkeypatch.setattr(suffix_tree, "key_bits", lambda keys: exact(keys) | 255)
     assert scores() == pytest.approx(expected, abs=1e-3)
