@@ -64,6 +64,18 @@ def test_repeated_passages(docs):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_with_a_word_more_or_less(spark):
+    texts = []
+    for k in range(20):
+        passage = words(k, 60)
+        other = [*passage[:30], "more", *passage[30:]] if k % 2 else [*passage[:30], *passage[31:]]
+        texts += [words(100 + k, 80) + passage + words(200 + k, 80), words(300 + k, 70) + other + words(400 + k, 90)]
+    rows = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in passages.repeated_passages(rows).collect()}
+    assert all(k // 2 * 2 == first for k, first in got.items())
+    assert len(got) >= 30
+
+
 def test_suffix_tree_counts_and_sums(docs):
     got = suffix_tree.score_texts(docs, docs["doc_id"] % 2 == 1).collect()
     training = [w for r in docs.collect() if r["doc_id"] and r["doc_id"] % 2 for w in [*(r["text"] or "").lower().split(), None]]
