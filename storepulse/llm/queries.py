@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import byte_bpe, decontamination, line_dedup, main_text, near_duplicates, passages, similar_vectors, suffix_tree, toxicity, warc
+from storepulse.llm import (byte_bpe, decontamination, lexical_search, line_dedup, main_text, near_duplicates, passages, similar_vectors, suffix_tree,
+                            token_alignment, token_automaton, toxicity, warc)
 from storepulse.plans.tables import work_dir
 from storepulse.sources.catalog import source_path
 
@@ -86,3 +87,21 @@ def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that share passages of 50 words or more with others, their groups and where the passages stand."""
     return passages.repeated_passages(table(spark, source_dir, "documents"))
+
+
+def word_end_tokens(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Per document, its number of tokens in a vocabulary with word ends, and digests of its ids and of what they decode to."""
+    settings = token_automaton.read_tokenizer(tokenizer_path or token_automaton.default_tokenizer_path())
+    return token_automaton.token_digests(token_automaton.encode_texts(table(spark, source_dir, "documents"), settings, decode=True))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+    """Per benchmark item, the documents that match its words best."""
+    return lexical_search.best_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), top)
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str, byte_level_path: str | None = None, pieces_path: str | None = None) -> DataFrame:
+    """Per document, how the tokens of two tokenizers overlap, and how common its pairs of ids are in all documents."""
+    paths = token_alignment.default_paths()
+    with open(byte_level_path or paths[0], encoding="utf-8") as settings, open(pieces_path or paths[1], "rb") as model:
+        return token_alignment.align_tokens(table(spark, source_dir, "documents"), settings.read(), model.read())
