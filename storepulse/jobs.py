@@ -17,12 +17,18 @@ from storepulse.operators import (
     approximate,
     documents,
     hierarchy,
+    level_shifts,
+    login_lookup,
+    operating_periods,
     quality,
+    receipt_risk,
     renovations,
+    restatements,
+    stock_moves,
     stores,
 )
 from storepulse.params import DEFAULT_FROM_DATE, DEFAULT_TO_DATE, ReportParams, check_window
-from storepulse.plans import current_slips, history, report
+from storepulse.plans import current_slips, history, report, subtotals
 from storepulse.plans.tables import ensure_checkpoint_dir, next_batch, work_dir
 from storepulse.sources import load_sources, source_row_counts
 
@@ -143,6 +149,26 @@ def unknown_machine_logins(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.unknown_machine_logins(src.registers, src.login_sessions)
 
 
+def slip_logins(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions", "sale_slips")
+    return login_lookup.slip_logins(src.sale_slips, activity.store_logins(src.registers, src.login_sessions))
+
+
+def store_operating_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir).prefetch("registers", "login_sessions", "sale_slips", "renovations", "units")
+    return operating_periods.store_operating_periods(
+        operating_periods.active_days(src.registers, src.login_sessions, src.sale_slips),
+        renovations.renovation_periods(src.renovations, src.units))
+
+
+def sale_days_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return restatements.sale_days_restatements(load_sources(spark, source_dir).sale_slips)
+
+
+def sales_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return level_shifts.sales_level_shifts(load_sources(spark, source_dir).sale_slips)
+
+
 # ---------------------------------------------------------------- stock and documents
 
 def negative_stock(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,6 +239,16 @@ def dealer_overdue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return documents.dealer_overdue_trend(_received_docs(src), src.units)
 
 
+def late_receipt_risk(spark: SparkSession, source_dir: str, cut_off: dt.datetime = receipt_risk.CUT_OFF) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return receipt_risk.late_receipt_risk(_received_docs(src), src.units, cut_off)
+
+
+def stock_transfer_proposals(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir).prefetch("warehouse_stock", "units")
+    return stock_moves.stock_transfer_proposals(src.warehouse_stock, src.units)
+
+
 def orders_without_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir).prefetch("purchase_orders", "purchase_receipts")
     return documents.orders_without_receipts(src.purchase_orders, src.purchase_receipts)
@@ -318,6 +354,10 @@ def area_scorecard(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     return report.area_scorecard(load_sources(spark, source_dir), _params(kw))
 
 
+def scorecard_subtotals(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
+    return subtotals.scorecard_subtotals(load_sources(spark, source_dir), _params(kw))
+
+
 def store_rank_within_dealer(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     return report.store_rank_within_dealer(load_sources(spark, source_dir), _params(kw))
 

@@ -226,9 +226,11 @@ def received_documents(purchase_docs: DataFrame, transfer_docs: DataFrame, purch
     def one(docs: DataFrame, completions: DataFrame, key: str, kind: str, limit: int) -> DataFrame:
         due = F.col("check_time") + F.expr(f"INTERVAL '{limit - 1}' DAY")
         return (receivable_documents(docs).join(completions.select(key, "received_at"), key, "left")
-                .select(F.lit(kind).alias("doc_kind"), "warehouse_id", "progress", "check_time", due.alias("due"),
-                        "received_at"))
+                .select("doc_type", F.lit(kind).alias("doc_kind"), F.col(key).alias("doc_num"), "warehouse_id", "progress",
+                        "check_time", due.alias("due"), "received_at"))
 
+    purchase_docs = purchase_docs.withColumn("doc_type", F.lit("purchase"))
+    transfer_docs = transfer_docs.withColumnRenamed("source_table", "doc_type")
     return (one(purchase_docs, purchase_completions, "order_num", "purchase", purchase_limit)
             .unionByName(one(transfer_docs, transfer_completions, "doc_num", "transfer", transfer_limit)))
 

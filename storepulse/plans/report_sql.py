@@ -172,3 +172,15 @@ SELECT store_id, store_code, month, business_days, login_days, sale_days, login_
        sale_ratio - lag(sale_ratio) OVER (PARTITION BY store_id ORDER BY month) AS sale_ratio_change
 FROM r
 """
+
+SCORECARD_SUBTOTALS_SQL = f"""
+WITH {eligible_cte()}, {_activity_ctes(DEFAULT_FROM_DATE, DEFAULT_TO_DATE)},
+b AS (SELECT DISTINCT s.store_id, s.area, s.brand_id, e.dealer_code FROM store_brands s JOIN eligible e USING (store_id) WHERE s.status = 'T'),
+w AS (SELECT DISTINCT x.a, x.d, x.r, CASE WHEN x.a THEN area END AS area, CASE WHEN x.d THEN dealer_code END AS dealer_code,
+             CASE WHEN x.r THEN brand_id END AS brand_id, store_id
+      FROM b, (SELECT a, d, r FROM (VALUES (true), (false)) i(a), (VALUES (true), (false)) j(d), (VALUES (true), (false)) k(r)) x)
+SELECT a AS by_area, d AS by_dealer, r AS by_brand, area, dealer_code, brand_id, count(*) AS store_count,
+       CAST(sum(coalesce(lg.login_days, 0)) AS BIGINT) AS login_days, CAST(sum(coalesce(sa.sale_days, 0)) AS BIGINT) AS sale_days,
+       CAST(sum(coalesce(sa.sale_count, 0)) AS BIGINT) AS sale_count
+FROM w LEFT JOIN lg USING (store_id) LEFT JOIN sa USING (store_id) GROUP BY ALL
+"""

@@ -1,15 +1,18 @@
 """Declared schemas of the twelve raw sources and a schema-checked reader.
 
 Every source is read from ``<base>/<name>.parquet`` (a file or a folder of
-part files). The file's own schema is checked against the declared one before
-anything is computed: a missing column or a type that cannot be widened
+part files). The schema of every part file is checked against the declared one
+before anything is computed: a missing column or a type that cannot be widened
 losslessly fails the job instead of silently turning into NULLs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
@@ -63,6 +66,9 @@ SOURCE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 SCHEMAS["purchase_completions"] = _schema(("order_num", L), ("received_at", TS))
 SCHEMAS["transfer_completions"] = _schema(("doc_num", L), ("received_at", TS))
 
+#: Part files of one source whose footers are read at the same time.
+FOOTERS_AT_ONCE = 16
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -87,7 +93,7 @@ def source_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def checked_columns(name: str, actual_schema: T.StructType) -> list:
+def checked_columns(name: str, actual_schema: T.StructType, file: str = "") -> list:
     """Casts from a file schema to the declared one; raises on a missing or incompatible column."""
     declared = SCHEMAS[name]
     actual = {f.name: f.dataType for f in actual_schema.fields}
@@ -100,21 +106,44 @@ def checked_columns(name: str, actual_schema: T.StructType) -> list:
                 f"column {field.name} is {actual[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}")
     if problems:
-        raise SourceSchemaError(f"source {name}: " + "; ".join(problems))
+        raise SourceSchemaError(f"source {name}{f', file {file}' if file else ''}: " + "; ".join(problems))
     return [
         (F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType)).alias(f.name)
         for f in declared.fields
     ]
 
 
+def _in_threads(spark: SparkSession, call: Callable, items: Sequence, most: int) -> list:
+    """call() of each item, in order; Spark jobs of all threads keep the session's settings."""
+    with ThreadPoolExecutor(max_workers=max(1, min(most, len(items)))) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(call), items))
+
+
 def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one source, check it against its declared schema and cast to it.
 
-    Only the parquet footer is consulted for the check; the cast is a plain
-    projection, so column pruning and filter pushdown still reach the scan.
+    Spark takes the schema of a folder from one of its files and fills what
+    others lack with NULLs. So the footer of every part file is read, many at a
+    time, and files that are stored alike are scanned together. Casts are plain
+    projections, so column pruning and filter pushdown still reach the scans.
     """
-    raw = spark.read.parquet(source_path(base, name))
-    return raw.select(checked_columns(name, raw.schema))
+    path = source_path(base, name)
+    raw = spark.read.parquet(path)
+    files = [unquote(file) for file in raw.inputFiles()]
+    if len(files) < 2:
+        return raw.select(checked_columns(name, raw.schema))
+
+    def read(*group: str) -> DataFrame:
+        return spark.read.option("basePath", path).parquet(*group)  # columns may lie in folder names
+
+    alike: dict[str, list[str]] = {}
+    for file, schema in zip(files, _in_threads(spark, lambda file: read(file).schema, files, FOOTERS_AT_ONCE)):
+        checked_columns(name, schema, file)
+        alike.setdefault(schema.json(), []).append(file)
+    if len(alike) == 1:
+        return raw.select(checked_columns(name, raw.schema))
+    parts = [read(*group) for group in alike.values()]
+    return reduce(DataFrame.unionByName, [part.select(checked_columns(name, part.schema)) for part in parts])
 
 
 @dataclass
@@ -146,9 +175,7 @@ class Sources:
             if n not in SCHEMAS:
                 raise KeyError(n)
         if len(missing) > 1:
-            with ThreadPoolExecutor(max_workers=min(8, len(missing))) as pool:
-                read = inheritable_thread_target(self.spark)(lambda n: read_source(self.spark, self.base, n))
-                frames = list(pool.map(read, missing))
+            frames = _in_threads(self.spark, lambda n: read_source(self.spark, self.base, n), missing, 8)
             self._cache.update(zip(missing, frames))
         elif missing:
             self[missing[0]]

@@ -19,7 +19,7 @@ from storepulse.operators import activity_sql, documents_sql
 from storepulse.plans import report_sql
 from storepulse.plans.current_slips import SALE_SLIPS_CURRENT_SQL
 from storepulse.sources import SOURCE_NAMES
-from storepulse.streaming import incremental, logins, slips, streams_sql
+from storepulse.streaming import incremental, logins, silence, slips, streams_sql
 
 from .compare import assert_same_bag
 
@@ -65,6 +65,7 @@ CASES = [
     (incremental.daily_activity_incremental, activity_sql.STORE_DAILY_ACTIVITY_SQL),
     (incremental.store_report_stream, report_sql.STORE_OPERATIONS_REPORT_SQL),
     (incremental.overdue_alerts_stream, documents_sql.OVERDUE_DOCUMENT_LIST_SQL),
+    (silence.silent_store_alerts, silence.SILENT_STORE_ALERTS_SQL),
 ]
 
 
@@ -113,3 +114,24 @@ def test_a_go_live_date_that_moves_back_twice_gives_two_corrections(spark, tmp_p
         assert events == [("go_live", 5)]
     else:
         assert events == [("correction", 5), ("correction", 8), ("go_live", 10)]
+
+
+def test_a_silence_is_told_while_it_lasts_and_closed_later(spark, tmp_path):
+    """Slips made up for the test: store 1 pauses for more than 21 days while store 2 goes on."""
+    schema = pa.schema([("sale_num", pa.int64()), ("store_id", pa.int64()), ("fiscal_date", pa.date32()),
+                        ("effective", pa.string()), ("entered_at", pa.timestamp("us"))])
+    folder, state = tmp_path / "sale_slips.parquet", str(tmp_path / "state")
+    folder.mkdir()
+
+    def after(name, *entries):
+        rows = [dict(zip(schema.names, (None, store, at.date(), "T", at))) for store, at in entries]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        return [(r.store_id, r.last_entered_at, r.resumed_at) for r in silence.silent_store_alerts(spark, str(tmp_path), state).collect()]
+
+    start, limit = dt.datetime(2024, 3, 1, 9), dt.timedelta(days=21)
+    assert after("a", (1, start), (2, start)) == []
+    assert after("b", (2, start + limit)) == []  # not longer than the limit yet
+    assert after("c", (2, start + limit + dt.timedelta(seconds=1))) == [(1, start, None)]
+    assert after("d", (2, start + 2 * limit)) == [(1, start, None)]
+    back = start + 2 * limit + dt.timedelta(hours=1)
+    assert after("e", (1, back), (1, back)) == [(1, start, back)]
