@@ -21,6 +21,8 @@ import heapq
 import json
 import math
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -38,7 +40,9 @@ from storepulse.llm.storage import plain_columns, stored
 from storepulse.llm.words import slices
 
 #: Text bytes of a segment. A longer text is a segment of its own.
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
+#: Distinct chunks kept encoded in a task; beyond, it starts anew, which costs time only.
+MOST_CHUNKS = 400_000
 #: Parts that the first side's ids are dealt over.
 PARTITIONS = 32
 #: Runs merged at once.
@@ -47,7 +51,6 @@ FAN_IN = 64
 READERS = 1024
 
 SEGMENTS = "segment bigint, part int, keys binary, counts binary, records binary, docs binary"
-DOCUMENT = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
 
 
 def default_paths() -> tuple[str, str]:
@@ -62,32 +65,49 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class ByteLevel:
-    """The first side: byte-level BPE of a space and the text, special tokens taken as plain text."""
+class Tokenizers:
+    """Byte-level BPE of a space and the text, special tokens taken as plain text, and pieces of the text, before which the model puts a space.
 
-    def __init__(self, settings: str) -> None:
+    Ids of a space and what follows up to the next one are remembered. Tokens of
+    neither side reach over its start, unless white space stands on both sides
+    of a space; such texts are encoded as a whole.
+    """
+
+    def __init__(self, settings: str, model: bytes) -> None:
         of = _byte_characters()
-        model = json.loads(settings)["model"]
-        ranks = {bytes(map(of.__getitem__, token)): key for token, key in model["vocab"].items()}
-        self.pieces = [b""] * (1 + max(ranks.values()))
+        ranks = {bytes(map(of.__getitem__, token)): key for token, key in json.loads(settings)["model"]["vocab"].items()}
+        self.one = [b""] * (1 + max(ranks.values()))
         for token, key in ranks.items():
-            self.pieces[key] = token
+            self.one[key] = token
         self.encode = tiktoken.Encoding("byte level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def ids(self, texts: list[str]) -> list[list[int]]:
-        return [self.encode(" " + text) for text in texts]
-
-
-class Pieces:
-    """The second side: pieces of the text, before which the model puts a space."""
-
-    def __init__(self, model: bytes) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.model.id_to_piece(key) for key in range(self.model.get_piece_size())]
-        self.pieces = [bytes([int(name[3:5], 16)]) if self.model.is_byte(key) else name.replace("▁", " ").encode() for key, name in enumerate(names)]
-
-    def ids(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+        self.two = [bytes([int(name[3:5], 16)]) if self.model.is_byte(key) else name.replace("▁", " ").encode() for key, name in enumerate(names)]
+        if any("▁" in name.lstrip("▁") for name in names):
+            raise ValueError("the model has pieces that reach over the start of a word")
+        self.whole = re.compile(r"\s (?:\s|\Z)|\0").search
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.odd: set[str] = set()
+
+    def _learn(self, chunks: list[str]) -> None:
+        for chunk, two in zip(chunks, self.model.encode([chunk[1:] for chunk in chunks], num_threads=1)):
+            one, spelled = self.encode(chunk), chunk.encode()
+            if b"".join(map(self.one.__getitem__, one)) != spelled or b"".join(map(self.two.__getitem__, two)) != spelled:
+                self.odd.add(chunk)
+            self.known[0][chunk], self.known[1][chunk] = array("i", one).tobytes(), array("i", two).tobytes()
+
+    def ids(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Both sides' ids of all texts; texts that a side doesn't spell have none."""
+        if len(self.known[0]) > MOST_CHUNKS:
+            self.known, self.odd = ({}, {}), set()
+        parts = [[] if not text else [" " + text] if self.whole(" " + text) else text.replace(" ", "\0 ").split("\0") for text in texts]
+        for chunks in parts:
+            if chunks and chunks[0][:1] != " ":
+                chunks[0] = " " + chunks[0]
+        self._learn(list(set().union(*parts).difference(self.known[0])))
+        parts = [chunks if self.odd.isdisjoint(chunks) else [] for chunks in parts]
+        one, two = ([np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32) for chunks in parts] for known in self.known)
+        return one, two
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -109,22 +129,14 @@ def _risen(data: bytes) -> np.ndarray:
 
 
 class Aligned:
-    """The tokens of many texts on one line of bytes.
-
-    Texts whose tokens don't spell them on both sides have none.
-    """
+    """The tokens of many texts on one line of bytes."""
 
-    def __init__(self, texts: list[str | None], one: ByteLevel, two: Pieces) -> None:
-        whole = [text or "" for text in texts]
-        sides = [side.ids(whole) for side in (one, two)]
-        for k, text in enumerate(whole):
-            expected = (" " + text).encode() if text else b""
-            if not text or any(b"".join(map(side.pieces.__getitem__, ids[k])) != expected for side, ids in zip((one, two), sides)):
-                sides[0][k] = sides[1][k] = []
+    def __init__(self, texts: list[str | None], tokenizers: Tokenizers) -> None:
+        sides = tokenizers.ids(texts)
         self.counts = [np.fromiter(map(len, ids), np.int64, len(ids)) for ids in sides]
-        self.ids = [np.fromiter((x for text in ids for x in text), np.int64, int(n.sum())) for ids, n in zip(sides, self.counts)]
-        self.ends = [np.cumsum(np.fromiter(map(len, side.pieces), np.int64, len(side.pieces))[ids]) for side, ids in zip((one, two), self.ids)]
-        self.text = [np.repeat(np.arange(len(whole)), n) for n in self.counts]
+        self.ids = [np.concatenate(ids) if ids else np.zeros(0, np.int32) for ids in sides]
+        self.ends = [np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces))[ids]) for pieces, ids in zip((tokenizers.one, tokenizers.two), self.ids)]
+        self.text = np.repeat(np.arange(len(texts)), self.counts[0])
         # A group ends where tokens of both sides do, so also with each text.
         at = np.searchsorted(self.ends[1], self.ends[0])
         self.last_one = np.flatnonzero(self.ends[1][at] == self.ends[0]) if len(at) else at
@@ -140,11 +152,13 @@ class Aligned:
 
     def group_digests(self, names: list[list[bytes]]) -> list[str]:
         """SHA-256 of each text's groups; names has each side's ids with a comma, then with what ends the side's part of a group."""
-        total, shown = len(self.ids[0]) + len(self.ids[1]), []
-        order = np.zeros(total, np.int64)
-        group = [np.searchsorted(last, np.arange(len(ids))) for last, ids in zip((self.last_one, self.last_two), self.ids)]
-        order[np.arange(len(self.ids[0])) + np.concatenate([[0], self.last_two + 1])[group[0]]] = self.ids[0] + len(names[0]) // 2 * np.isin(np.arange(len(self.ids[0])), self.last_one)
-        order[np.arange(len(self.ids[1])) + (self.last_one + 1)[group[1]]] = len(names[0]) + self.ids[1] + len(names[1]) // 2 * np.isin(np.arange(len(self.ids[1])), self.last_two)
+        shown, order = [], np.zeros(len(self.ids[0]) + len(self.ids[1]), np.int32)
+        # Before a token stand those of its own side and, of the other side, all of earlier groups (and of its own, for the second side).
+        before = np.concatenate([[0], self.last_two + 1]), self.last_one + 1
+        for side, last in enumerate((self.last_one, self.last_two)):
+            codes = self.ids[side] + np.int32(side * len(names[0]))
+            codes[last] += len(names[side]) // 2
+            order[np.arange(len(codes)) + np.repeat(before[side][: len(last)], np.diff(last, prepend=-1))] = codes
         every, at = names[0] + names[1], 0
         for n in (self.counts[0] + self.counts[1]).tolist():
             shown.append(hashlib.sha256(b"".join(map(every.__getitem__, order[at: at + n].tolist()))[:-1]).hexdigest() if n else "")
@@ -152,8 +166,8 @@ class Aligned:
         return shown
 
 
-def _side_names(side: ByteLevel | Pieces, end: str) -> list[bytes]:
-    return [f"{key}{mark}".encode() for mark in (",", end) for key in range(len(side.pieces))]
+def _side_names(size: int, end: str) -> list[bytes]:
+    return [f"{key}{mark}".encode() for mark in (",", end) for key in range(size)]
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
@@ -167,17 +181,17 @@ def linked_pairs(docs: DataFrame, settings: str, model: bytes) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast((settings, model))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = ByteLevel(sent.value[0]), Pieces(sent.value[1])
-        names = [_side_names(one, "|"), _side_names(two, ";")]
+        tokenizers = Tokenizers(*sent.value)
+        names = [_side_names(len(tokenizers.one), "|"), _side_names(len(tokenizers.two), ";")]
         segment = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start, end in slices(batch.column(1), SEGMENT_BYTES):
-                lines = Aligned(batch.column(1).slice(start, end - start).to_pylist(), one, two)
+                lines = Aligned(batch.column(1).slice(start, end - start).to_pylist(), tokenizers)
                 left, right = lines.links()
                 own = len(lines.counts[0])
-                pairs = lines.ids[0][left] << 32 | lines.ids[1][right]
+                pairs = lines.ids[0][left].astype(np.int64) << 32 | lines.ids[1][right]
                 keys, key = np.unique(pairs, return_inverse=True)
-                records, links = np.unique(key * own + lines.text[0][left], return_counts=True)
+                records, links = np.unique(key * own + lines.text[left], return_counts=True)
                 counts = np.bincount(records // own, minlength=len(keys))
                 part = (keys >> 32) % PARTITIONS
                 order = np.argsort(part, kind="stable")
@@ -185,9 +199,9 @@ def linked_pairs(docs: DataFrame, settings: str, model: bytes) -> DataFrame:
                 runs = [(segment, k, _rising(keys[at]), _packed(counts[at].astype(np.int32)), None, None)
                         for k in range(PARTITIONS) for at in [order[cuts[k]: cuts[k + 1]]] if len(at)]
                 ids = batch.column(0).slice(start, end - start).to_pylist()
-                groups = np.bincount(lines.text[0][lines.last_one], minlength=own)
+                groups = np.bincount(lines.text[lines.last_one], minlength=own)
                 about = {"doc_id": ids, "n_a": lines.counts[0].tolist(), "n_b": lines.counts[1].tolist(), "n_groups": groups.tolist(),
-                         "n_links": np.bincount(lines.text[0][left], minlength=own).tolist(), "groups_sha256": lines.group_digests(names)}
+                         "n_links": np.bincount(lines.text[left], minlength=own).tolist(), "groups_sha256": lines.group_digests(names)}
                 runs.append((segment, -1, _packed(counts[order].astype(np.int32)), _packed(links[_of_keys(order, counts)].astype(np.int32)),
                              _packed((records % own)[_of_keys(order, counts)].astype(np.int32)), zstandard.compress(json.dumps(about).encode(), 1)))
                 segment += 1

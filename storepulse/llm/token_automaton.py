@@ -11,13 +11,14 @@ stands before the tokens that begin with it, the youngest first. The arcs lost
 in one gadget, b and all younger tokens that begin with b, are then one range of
 numbers, and a state is a short sorted list of ranges.
 
-Each prefix of a word has one accepted sequence, so a word is encoded in one
-pass from left to right: from every reached place, follow the symbols through
-the tokens' prefixes and keep those tokens that the state has an arc for.
+Each prefix of a word has one accepted sequence. So a word is encoded from left
+to right: follow the symbols through the tokens' prefixes and take the longest
+token that the state has an arc for, or a shorter one where that leads nowhere.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -28,6 +29,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,8 +37,8 @@ from tokenizers import Tokenizer
 from storepulse.llm.storage import plain_columns
 from storepulse.llm.words import slices
 
-#: Distinct chunks kept encoded in a task; beyond, it starts anew, which costs time only.
-MOST_CHUNKS = 400_000
+#: Distinct chunks kept encoded in a process; beyond, it starts anew, which costs time only.
+MOST_CHUNKS = 800_000
 #: Text bytes encoded together.
 SLICE_BYTES = 1 << 21
 
@@ -47,14 +49,15 @@ class Automaton(NamedTuple):
     #: What each arc emits when ids are decoded.
     labels: list[str]
     #: Each token's number among the arcs.
-    places: array
+    places: list[int]
     #: The state that a token's arc leads to: its ranges are bounds[first[token]: last[token]].
-    first: array
-    last: array
+    first: list[int]
+    last: list[int]
     bounds: array
-    #: From a prefix and a symbol to the longer prefix, and the token that a prefix is, or -1.
+    #: From a prefix and a symbol to the longer prefix, each named by its number times the number of tokens.
     steps: dict[int, int]
-    ends: array
+    #: The tokens that prefixes are.
+    ends: dict[int, int]
 
 
 def read_tokenizer(path: str) -> dict:
@@ -127,7 +130,7 @@ def compile_merges(vocabulary: dict[str, int], merges: list[tuple[str, str]], sp
         states[token] = states[right]
         states[left] = _without(states[left], places[right], places[youngest[right]] if youngest[right] >= 0 else ends[right])
         youngest[left] = token
-    first, last, bounds, stored = array("i"), array("i"), array("i"), {}
+    first, last, bounds, stored = [], [], array("i"), {}
     for ranges in states:
         if id(ranges) not in stored:
             stored[id(ranges)] = len(bounds)
@@ -135,35 +138,48 @@ def compile_merges(vocabulary: dict[str, int], merges: list[tuple[str, str]], sp
         first.append(stored[id(ranges)])
         last.append(stored[id(ranges)] + len(ranges))
     steps: dict[int, int] = {}
-    tokens = array("i", [-1])
+    whole: dict[int, int] = {}
     for token, symbols in spelled.items():
         prefix = 0
         for symbol in symbols:
-            step = prefix * size + symbol
-            if step not in steps:
-                steps[step] = len(tokens)
-                tokens.append(-1)
-            prefix = steps[step]
-        tokens[prefix] = token
-    return Automaton(labels, places, first, last, bounds, steps, tokens)
+            prefix = steps.setdefault(prefix + symbol, (len(steps) + 1) * size)
+        whole[prefix] = token
+    return Automaton(labels, places.tolist(), first, last, bounds, steps, whole)
 
 
-def last_tokens(automaton: Automaton, symbols: list[int]) -> list[int]:
-    """For each prefix of the symbols, the last token of the only accepted sequence that spells it."""
+def accepted_tokens(automaton: Automaton, symbols: list[int]) -> list[int]:
+    """The only accepted sequence of tokens that spells the symbols.
+
+    From each place the longest token that the state has an arc for is tried
+    first. A place from which no token leads on is left for good, as only one
+    accepted sequence leads to it.
+    """
     _, places, first, last, bounds, steps, ends = automaton
-    size, n = len(places), len(symbols)
-    reached = [-1] * (n + 1)
-    for start in range(n):
-        low, high = (first[reached[start]], last[reached[start]]) if start else (0, 0)
-        prefix = 0
-        for end in range(start, n):
-            prefix = steps.get(prefix * size + symbols[end], -1)
-            if prefix < 0:
+    found, starts, left = [], [], set()
+    start, tokens = 0, None
+    while start < len(symbols):
+        if tokens is None:  # all tokens that the symbols go on with
+            tokens, prefix, end = [], 0, start
+            for symbol in symbols[start:]:
+                prefix = steps.get(prefix + symbol)
+                if prefix is None:
+                    break
+                end += 1
+                if prefix in ends:
+                    tokens.append((end, ends[prefix]))
+        low, high = (first[found[-1]], last[found[-1]]) if found else (0, 0)  # the first state lacks no arc
+        while tokens:
+            end, token = tokens.pop()
+            if end not in left and not (bisect_right(bounds, places[token], low, high) - low) & 1:
+                starts.append((start, tokens))
+                found.append(token)
+                start, tokens = end, None
                 break
-            token = ends[prefix]
-            if token >= 0 and reached[end + 1] < 0 and not (bisect_right(bounds, places[token], low, high) - low) & 1:
-                reached[end + 1] = token
-    return reached
+        else:
+            left.add(start)
+            found.pop()
+            start, tokens = starts.pop()
+    return found
 
 
 class WordEncoder:
@@ -179,7 +195,6 @@ class WordEncoder:
         self.normalize, self.split = plain.normalizer.normalize_str, plain.pre_tokenizer.pre_tokenize_str
         self.suffix = settings["model"]["end_of_word_suffix"]
         self.symbols = {label: token for token, label in enumerate(automaton.labels) if len(label.removesuffix(self.suffix)) == 1}
-        self.lengths = [len(label.removesuffix(self.suffix)) for label in automaton.labels]
         self.specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")").split if self.specials else lambda chunk: [chunk]
         self.words: dict[str, bytes] = {}
@@ -187,37 +202,50 @@ class WordEncoder:
 
     def word(self, word: str) -> bytes:
         """The ids of one match of the split pattern."""
-        symbols = [self.symbols[x] for x in word]
-        symbols[-1] = self.symbols[word[-1] + self.suffix]
-        reached, ids, end = last_tokens(self.automaton, symbols), [], len(symbols)
-        while end:
-            ids.append(reached[end])
-            end -= self.lengths[reached[end]]
-        return np.array(ids[::-1], "<u4").tobytes()
-
-    def chunk(self, chunk: str) -> bytes:
-        """The ids of what stands between white space; special tokens in it keep their own."""
-        ids = []
-        for part in self.special(chunk):
-            if part in self.specials:
-                ids.append(np.array([self.specials[part]], "<u4").tobytes())
-                continue
-            for word, _ in self.split(self.normalize(part)) if part else ():
-                if word not in self.words:
-                    self.words[word] = self.word(word)
-                ids.append(self.words[word])
-        return b"".join(ids)
-
-    def encode(self, text: str) -> bytes:
-        """All ids as little-endian unsigned 32-bit integers."""
-        chunks = self.white.split(text) if self.control(text) else text.split()
-        known = self.chunks
-        for chunk in set(chunks).difference(known):
-            known[chunk] = self.chunk(chunk)
-        ids = b"".join(map(known.__getitem__, chunks))
-        if len(known) > MOST_CHUNKS:
+        symbols = [*map(self.symbols.__getitem__, word[:-1]), self.symbols[word[-1] + self.suffix]]
+        return array("I", accepted_tokens(self.automaton, symbols)).tobytes()
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode chunks, all normalised and split together; spaces keep them apart."""
+        normal = self.normalize(" ".join(chunks)).split(" ")
+        known = dict.fromkeys(normal, b"")
+        texts, text, end = iter(known), "", -1
+        for word, (start, _) in self.split(" ".join(known)):
+            while start > end:
+                text = next(texts)
+                end += 1 + len(text)
+            if word not in self.words:
+                self.words[word] = self.word(word)
+            known[text] += self.words[word]
+        self.chunks.update(zip(chunks, map(known.__getitem__, normal), strict=True))
+
+    def _with_specials(self, chunk: str) -> bytes:
+        """The ids of a chunk in which special tokens stand, which keep their own."""
+        parts = [part for part in self.special(chunk) if part]
+        self._learn([part for part in parts if part not in self.specials])
+        return b"".join(array("I", [self.specials[part]]).tobytes() if part in self.specials else self.chunks[part] for part in parts)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """All ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.chunks) > MOST_CHUNKS:
             self.chunks, self.words = {}, {}
-        return ids
+        parts = [self.white.split(text) if self.control(text) else text.split() for text in texts]
+        fresh = set().union(*parts).difference(self.chunks, [""])
+        special = {chunk for chunk in fresh if len(self.special(chunk)) > 1}
+        self._learn(list(fresh - special))
+        self.chunks.update({"": b""} | {chunk: self._with_specials(chunk) for chunk in special})
+        return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in parts]
+
+
+#: The encoder that this process used last, with what it has learned: tasks that follow each other meet the same words.
+_used: dict[str, WordEncoder] = {}
+
+
+def _encoder(name: str, tables: Broadcast) -> WordEncoder:
+    if name not in _used:
+        _used.clear()
+        _used[name] = WordEncoder(*tables.value)
+    return _used[name]
 
 
 def decoded_text(ids: bytes, automaton: Automaton) -> str:
@@ -234,13 +262,14 @@ def encode_texts(docs: DataFrame, settings: dict, decode: bool = False) -> DataF
     """
     specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
     automaton = compile_merges(settings["model"]["vocab"], [tuple(pair) for pair in settings["model"]["merges"]], specials)
+    name = hashlib.md5(json.dumps(settings).encode()).hexdigest()
     tables = docs.sparkSession.sparkContext.broadcast((automaton, {**settings, "model": {**settings["model"], "vocab": {}, "merges": []}}))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(*tables.value)
+        encoder = _encoder(name, tables)
         for batch in batches:
             for start, end in slices(batch.column(1), SLICE_BYTES):
-                ids = [encoder.encode(text or "") for text in batch.column(1).slice(start, end - start).to_pylist()]
+                ids = encoder.encode([text or "" for text in batch.column(1).slice(start, end - start).to_pylist()])
                 columns = [batch.column(0).slice(start, end - start), pa.array(ids, pa.binary())]
                 if decode:
                     columns.append(pa.array([decoded_text(x, encoder.automaton) for x in ids], pa.string()))

@@ -65,12 +65,8 @@ def test_automaton_of_any_merges():
         automaton = token_automaton.compile_merges({token: k for k, token in enumerate(tokens)}, merges, {})
         for _ in range(40):
             word = "".join(rng.choice("ab") for _ in range(rng.randint(1, 12)))
-            last = token_automaton.last_tokens(automaton, [tokens.index(x) for x in [*word[:-1], word[-1] + "</w>"]])
-            found, end = [], len(word)
-            while end:
-                found.append(tokens[last[end]])
-                end -= len(found[-1].removesuffix("</w>"))
-            assert found[::-1] == merged(word, merges), (seed, word)
+            found = token_automaton.accepted_tokens(automaton, [tokens.index(x) for x in [*word[:-1], word[-1] + "</w>"]])
+            assert [tokens[x] for x in found] == merged(word, merges), (seed, word)
 
 
 def aligned(one: list[tuple[int, bytes]], two: list[tuple[int, bytes]]) -> tuple[list, Counter]:
