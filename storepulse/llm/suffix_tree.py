@@ -22,6 +22,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,11 +42,11 @@ LEAST_GAIN = 2.0
 #: What an unseen word counts.
 UNSEEN = 0.1
 #: Text bytes for each shard of the tables.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: Text bytes whose keys are sent together.
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 8 << 20
 #: Text bytes that are scored together; scoring holds several keys for each word.
-SCORED_BYTES = 8 << 20
+SCORED_BYTES = 4 << 20
 
 WORD, PAIR, CONTEXT = 0, 1, 2
 PACKED = "shard int, turn int, kind int, segment bigint, keys binary, amounts binary, places binary, parents binary, ids array<bigint>, sizes binary"
@@ -109,6 +110,14 @@ def _shard(kind: int, keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys if kind == PAIR else keys >> _LOW) & np.uint64(0xFFFFFFFF)) % np.uint64(shards)
 
 
+def _dealt(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places of its keys, in order; the keys are sorted by shard once, however many shards there are."""
+    order = np.argsort(shard, kind="stable")
+    cuts = np.flatnonzero(np.diff(shard[order].astype(np.int64), prepend=-1))
+    for start, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(order)]):
+        yield int(shard[order[start]]), order[start:end]
+
+
 def _packed(rows: list[tuple]) -> pa.RecordBatch:
     kinds = [pa.int32()] * 3 + [pa.int64()] + [pa.binary()] * 4 + [pa.list_(pa.int64()), pa.binary()]
     columns = list(zip(*rows)) if rows else [()] * len(kinds)
@@ -116,19 +125,18 @@ def _packed(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _table_rows(kind: int, keys: np.ndarray, amounts: np.ndarray, shards: int, turn: int = 1, parents: np.ndarray | None = None) -> list[tuple]:
-    shard = _shard(kind, keys, shards)
-    return [(int(s), turn, kind, None, _planes(keys[own]), _planes(amounts[own]), None, None if parents is None else _planes(parents[own]), None, None)
-            for s in np.unique(shard) for own in [shard == s]]
+    return [(s, turn, kind, None, _planes(keys[own]), _planes(amounts[own]), None, None if parents is None else _planes(parents[own]), None, None)
+            for s, own in _dealt(_shard(kind, keys, shards))]
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Sorted or small values by byte planes, which shuffles compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Sorted or small values, compressed by byte planes."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _values(data: bytes, kind) -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
 def _joined(column: pa.Array) -> Iterator[pa.Array]:
@@ -197,8 +205,9 @@ def count_pairs(texts: DataFrame, words: DataFrame, depth: int, candidates, tota
                 sums.append(np.add.reduceat(amounts.astype(float), at) if len(at) else np.zeros(0))
             useful = sums[0] > 0
             terms, home = np.log1p(counts / (MU * share)).astype(np.float32), (context >> _LOW) % np.uint64(shards)
-            yield _packed([*((int(s), 0, PAIR, depth, _planes(keys[own]), _planes(terms[own]), None, None if parents is None else _planes(parents[own]), None, None)
-                             for s in np.unique(home[often]) for own in [often & (home == s)]),
+            often = np.flatnonzero(often)
+            yield _packed([*((s, 0, PAIR, depth, _planes(keys[own]), _planes(terms[own]), None, None if parents is None else _planes(parents[own]), None, None)
+                             for s, at_home in _dealt(home[often]) for own in [often[at_home]]),
                            (shard, 0, CONTEXT, depth, context[at][useful].tobytes(), np.stack([x[useful] for x in sums], axis=1).tobytes(), None, None, None, None)])
 
     return _by_shard(words.unionByName(texts.mapInArrow(count, PACKED)), shards).mapInArrow(merge, PACKED)
@@ -232,9 +241,8 @@ def _pack_contexts(contexts: DataFrame, depth: int, shards: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            shard = (keys >> _LOW) % np.uint64(shards)
-            yield _packed([(int(s), 0, CONTEXT, depth, _planes(keys[own]), _planes(np.log(MU / (n[own] + MU)).astype(np.float32)), None, None, None, None)
-                           for s in np.unique(shard) for own in [shard == s]])
+            yield _packed([(s, 0, CONTEXT, depth, _planes(keys[own]), _planes(np.log(MU / (n[own] + MU)).astype(np.float32)), None, None, None, None)
+                           for s, own in _dealt((keys >> _LOW) % np.uint64(shards))])
 
     return contexts.select("context", "n").mapInArrow(pack, PACKED)
 
@@ -354,12 +362,10 @@ def _scored(docs: DataFrame, tables: list[DataFrame], filters, n: int, total: fl
                 for kind, keys, places, parents in asked:
                     order, _ = _sorted(keys, parents)
                     keys, places, parents = keys[order], places[order].astype(np.int32), None if parents is None else parents[order]
-                    shard = (keys >> _LOW if parents is None else parents.astype(np.uint64)) % np.uint64(shards)
-                    for s in np.unique(shard):
-                        on = shard == s
+                    for s, on in _dealt((keys >> _LOW if parents is None else parents.astype(np.uint64)) % np.uint64(shards)):
                         own, last = keys[on], None if parents is None else parents[on]
                         new = _sorted(own, last)[1]
-                        rows.append((int(s), 1, kind, segment, _planes(own[new]), _planes(np.diff(new, append=len(own)).astype(np.int32)), _planes(places[on]),
+                        rows.append((s, 1, kind, segment, _planes(own[new]), _planes(np.diff(new, append=len(own)).astype(np.int32)), _planes(places[on]),
                                      None if last is None else _planes(last[new]), None, None))
                 ids = batch.column(0).slice(start, end - start).to_pylist()
                 rows.append((0, 1, -1, segment, None, None, None, None, ids, np.bincount(row, minlength=len(ids)).astype(np.int64).tobytes()))
@@ -389,17 +395,17 @@ def _scored(docs: DataFrame, tables: list[DataFrame], filters, n: int, total: fl
                     base = np.log((found + UNSEEN) / total)
                     sums = np.stack([np.bincount(places, found > 0), np.bincount(places, base), np.bincount(places, base)])
                 else:
-                    sums = np.stack([np.zeros(places.max() + 1), np.zeros(places.max() + 1), np.bincount(places, found)])
+                    sums = np.bincount(places, found)[None]
                 yield _packed([(shard, 1, row["kind"], row["segment"], None, sums.tobytes(), None, None, None, None)])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows = (row for batch in batches for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist())
         for _, own in groupby(rows, key=lambda row: row["segment"]):
             head = next(own)
             sums = np.zeros((3, len(head["ids"])))
             for row in own:
-                part = np.frombuffer(row["amounts"]).reshape(3, -1)
-                sums[:, : part.shape[1]] += part
+                part = np.frombuffer(row["amounts"]).reshape(3 if row["kind"] == WORD else 1, -1)  # contexts add to the score only
+                sums[-len(part):, : part.shape[1]] += part
             yield pa.RecordBatch.from_arrays(
                 [pa.array(head["ids"], pa.int64()), pa.array(np.frombuffer(head["sizes"], np.int64)), pa.array(sums[0].astype(np.int64)),
                  pa.array([n] * len(head["ids"]), pa.int64()), pa.array(sums[1] / math.log(10)), pa.array(sums[2] / math.log(10))],
