@@ -133,7 +133,7 @@ def renovation_overlaps(periods: DataFrame) -> DataFrame:
     far = F.lit(dt.date(9999, 12, 31))
     first_is_earlier = ((F.col("s1") < F.col("s2"))
                         | ((F.col("s1") == F.col("s2"))
-                           & (F.coalesce("c1", far) < F.coalesce("c2", far))))
+                           & ((F.col("c1") < F.col("c2")) | (F.col("c1").isNotNull() & F.col("c2").isNull()))))
     starts_inside = (F.col("s2") >= F.col("s1")) & (F.col("c1").isNull() | (F.col("s2") <= F.col("c1")))
     pairs = (cover.join(probe, ["unit_id", "_b"]).where(first_is_earlier & starts_inside))
     end = F.least(F.coalesce("c1", far), F.coalesce("c2", far))
@@ -161,11 +161,9 @@ def renovation_coalesced_periods(periods: DataFrame) -> DataFrame:
         "_spell", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return (tagged.groupBy("unit_id", "_spell")
             .agg(F.min("start_date").alias("spell_start"),
-                 F.max(F.coalesce("completion_date", far)).alias("_end"),
+                 F.max("completion_date").alias("_end"), F.bool_or(F.col("completion_date").isNull()).alias("_open"),
                  F.count(F.lit(1)).alias("periods"))
-            .select("unit_id", "spell_start",
-                    F.when(F.col("_end") == far, F.lit(None).cast("date")).otherwise(F.col("_end")).alias("spell_end"),
-                    "periods"))
+            .select("unit_id", "spell_start", F.when(~F.col("_open"), F.col("_end")).alias("spell_end"), "periods"))
 
 
 def renovation_days_in_window(periods: DataFrame, first_sales: DataFrame,

@@ -143,11 +143,11 @@ def test_store_filters(spark):
         (1, "S1", "临时店", "A", 100), (2, "S2", "KA店", "A", 100), (3, "S3", "ka店", "A", 100),
         (4, "S4", None, "A", 100), (5, "S5", "好店", "I", 100), (6, "S6", "无主店", "A", None),
         (7, "S7", "排除店", "A", 101), (8, "S8", "好店", "a", 100),
-        (100, "D100", "经销商", "A", None), (101, "885414", "排除经销商", "A", None),
+        (100, "D100", "经销商", "A", None), (101, "D9", "排除经销商", "A", None),
     ])
     brands = spark.createDataFrame([(i, 1, "West", "T") for i in range(1, 9)],
                                    "store_id long, brand_id long, area string, status string")
-    kept = stores.eligible_stores(brands, units, blocked_terms=["临时", "KA"], excluded_dealers=["885414"])
+    kept = stores.eligible_stores(brands, units, blocked_terms=["临时", "KA"], excluded_dealers=["D9"])
     assert sorted(r["store_code"] for r in kept.collect()) == ["S3"]
 
 

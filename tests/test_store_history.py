@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from storepulse import jobs
-from storepulse.operators import level_shifts, login_lookup, operating_periods, receipt_risk, restatements, stock_moves
+from storepulse.operators import level_shifts, login_lookup, operating_periods, receipt_risk, renovations, restatements, stock_moves
 from storepulse.sources import SCHEMAS
 
 D, T = dt.date, dt.datetime
@@ -65,6 +65,14 @@ def test_operating_periods_leave_out_closures(spark):
                    (3, day(100), day(100), 1, False), (4, day(0), day(200), 2, False), (4, day(365), day(365), 1, True), (5, day(0), day(300), 2, True)}
 
 
+def test_a_completion_in_the_year_9999_is_not_an_open_closure(spark):
+    last = D(9999, 12, 31)
+    periods = spark.createDataFrame([(1, "x", D(2024, 1, 1), last), (2, "y", D(2024, 1, 1), last), (2, "y", D(2024, 1, 1), None)],
+                                    "unit_id long, store_code string, start_date date, completion_date date")
+    assert {tuple(r) for r in renovations.renovation_coalesced_periods(periods).collect()} == {(1, D(2024, 1, 1), last, 1), (2, D(2024, 1, 1), None, 2)}
+    assert [tuple(r)[:5] for r in renovations.renovation_overlaps(periods).collect()] == [(2, D(2024, 1, 1), last, D(2024, 1, 1), None)]
+
+
 def test_corrections_lower_and_move_figures(spark):
     slips = [(1, 5, D(2024, 3, 4), "T", T(2024, 3, 4, 9)), (1, 5, D(2024, 3, 4), "F", T(2024, 4, 3)),  # withdrawn after the close
              (2, 5, D(2024, 3, 5), "T", T(2024, 4, 1)), (2, 5, D(2024, 3, 5), "T", T(2024, 4, 1)),  # entered at the cut-off itself, twice
