@@ -52,7 +52,8 @@ def silences(silent_us: int):
         state.update((int(entries[-1]),))
         # Timers run out once the watermark, a millisecond behind the clock, has passed them.
         state.setTimeoutTimestamp(max(int(entries[-1] + silent_us) // 1000 - 1, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"store_id": np.full(len(gaps), key[0]), "last_us": entries[gaps], "resumed_us": pd.array(entries[gaps + 1], "Int64")})
+        if len(gaps):
+            yield pd.DataFrame({"store_id": np.full(len(gaps), key[0]), "last_us": entries[gaps], "resumed_us": pd.array(entries[gaps + 1], "Int64")})
 
     return follow
 

@@ -26,6 +26,13 @@ from .compare import assert_same_bag
 STREAMED = ("login_sessions", "sale_slips", "purchase_receipts", "transfers_a", "transfers_b", "transfers_c")
 
 
+def _arrive(table: pa.Table, folder: str, part: int) -> None:
+    """Write one part file a second after the one before it: streams take files in the order of their times."""
+    path = os.path.join(folder, f"part-{part:03d}.parquet")
+    pq.write_table(table, path)
+    os.utime(path, (1_700_000_000 + part, 1_700_000_000 + part))
+
+
 def _staged(src: str, parts: int, first_parts: int | None = None) -> str:
     """Copy the tables; streamed ones become folders of ``parts`` files (only the first few if asked)."""
     root = tempfile.mkdtemp(prefix="storepulse-stream-", dir="/tmp")
@@ -39,7 +46,7 @@ def _staged(src: str, parts: int, first_parts: int | None = None) -> str:
         os.makedirs(folder)
         step = max(1, -(-table.num_rows // parts))
         for i in range(parts if first_parts is None else first_parts):
-            pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+            _arrive(table.slice(i * step, step), folder, i)
     return root
 
 
@@ -48,7 +55,7 @@ def _add_remaining(root: str, src: str, parts: int, first_parts: int) -> None:
         table = pq.read_table(os.path.join(src, f"{name}.parquet"))
         step = max(1, -(-table.num_rows // parts))
         for i in range(first_parts, parts):
-            pq.write_table(table.slice(i * step, step), os.path.join(root, f"{name}.parquet", f"part-{i:03d}.parquet"))
+            _arrive(table.slice(i * step, step), os.path.join(root, f"{name}.parquet"), i)
 
 
 @pytest.fixture(scope="module")
