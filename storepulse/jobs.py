@@ -28,7 +28,7 @@ from storepulse.operators import (
     stores,
 )
 from storepulse.params import DEFAULT_FROM_DATE, DEFAULT_TO_DATE, ReportParams, check_window
-from storepulse.plans import current_slips, history, report, subtotals
+from storepulse.plans import current_slips, dealer_scores, history, report, sold_items, subtotals
 from storepulse.plans.tables import ensure_checkpoint_dir, next_batch, work_dir
 from storepulse.sources import load_sources, source_row_counts
 
@@ -169,6 +169,16 @@ def sales_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     return level_shifts.sales_level_shifts(load_sources(spark, source_dir).sale_slips)
 
 
+def double_keyed_sales(spark: SparkSession, source_dir: str, min_items: int = 3) -> DataFrame:
+    src = load_sources(spark, source_dir).prefetch("slip_skus", "sale_slips")
+    return sold_items.double_keyed_sales(sold_items.sold_items(src.slip_skus, src.sale_slips), min_items)
+
+
+def item_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir).prefetch("slip_skus", "sale_slips")
+    return sold_items.item_demand_forecast(src.slip_skus, src.sale_slips)
+
+
 # ---------------------------------------------------------------- stock and documents
 
 def negative_stock(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,6 +189,12 @@ def negative_stock_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return documents.negative_stock_lines(load_sources(spark, source_dir).warehouse_stock)
 
 
+def negative_stock_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    src = load_sources(spark, source_dir).prefetch("warehouse_stock", "slip_skus", "sale_slips")
+    return sold_items.negative_stock_sales(src.warehouse_stock, sold_items.sold_items(src.slip_skus, src.sale_slips))
+
+
 def top_negative_stock_warehouses(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
     src = load_sources(spark, source_dir).prefetch("warehouse_stock", "units")
     return documents.top_negative_stock_warehouses(src.warehouse_stock, src.units, top)
@@ -350,6 +366,14 @@ def dealer_scorecard(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     return report.dealer_scorecard(load_sources(spark, source_dir), _params(kw))
 
 
+def revenue_weighted_scorecard(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
+    return dealer_scores.revenue_weighted_scorecard(load_sources(spark, source_dir), _params(kw))
+
+
+def past_dealer_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dealer_scores.past_dealer_scorecard(load_sources(spark, source_dir))
+
+
 def area_scorecard(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     return report.area_scorecard(load_sources(spark, source_dir), _params(kw))
 

@@ -65,6 +65,9 @@ SOURCE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 # When goods were booked into stock; the scorecard itself does not read these.
 SCHEMAS["purchase_completions"] = _schema(("order_num", L), ("received_at", TS))
 SCHEMAS["transfer_completions"] = _schema(("doc_num", L), ("received_at", TS))
+# Lines of sales slips, and the status and dealer that a unit had from a day on.
+SCHEMAS["slip_skus"] = _schema(("sale_num", L), ("sku_id", L), ("quantity", T.DecimalType(18, 4)), ("amount", T.DecimalType(18, 2)))
+SCHEMAS["unit_history"] = _schema(("unit_id", L), ("effective_from", D), ("unit_status", S), ("parent_unit_id", L))
 
 #: Part files of one source whose footers are read at the same time.
 FOOTERS_AT_ONCE = 16
