@@ -107,7 +107,7 @@ def read_segment(firsts: bytes, terms: bytes, counts: bytes, gaps: bytes) -> Seg
 def search(segment: Segment, wanted: Phrases, slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Windows that occur in the segment and the places where they start.
 
-    With slop, each word may stand up to so many words off its place beside the window's rarest word.
+    With slop, each word may stand up to so many words off its place beside the window's rarest word, in the same document.
     """
     none = np.zeros(0, np.int64)
     if not len(segment.terms) or not len(wanted.windows):
@@ -126,14 +126,17 @@ def search(segment: Segment, wanted: Phrases, slop: int = 0) -> tuple[np.ndarray
         row = np.repeat(own, rarest[own])
         ramp = np.arange(len(row)) - np.repeat(np.cumsum(rarest[own]) - rarest[own], rarest[own])
         term = at[wanted.windows[there[row], order[row, 0]]]
-        start = (segment.postings[starts[term] + ramp] & 0xFFFFFFFF) - order[row, 0]
+        rare = segment.postings[starts[term] + ramp] & 0xFFFFFFFF
+        start = rare - order[row, 0]
+        doc = np.searchsorted(segment.firsts, rare, "right")
+        lowest, highest = segment.firsts[doc - 1].astype(np.int64), segment.firsts[np.minimum(doc, len(segment.firsts) - 1)] - 1
         for k in range(1, wanted.windows.shape[1]):
             offset = order[row, k]
             number = wanted.windows[there[row], offset]
-            first = at[number] << 32 | np.maximum(start + offset - slop, 0)
+            first = at[number] << 32 | np.maximum(start + offset - slop, lowest)
             next_one = segment.postings[np.minimum(np.searchsorted(segment.postings, first), len(segment.postings) - 1)]
-            fits = (number < 0) | (next_one >= first) & (next_one <= (at[number] << 32) + start + offset + slop)
-            row, start = row[fits], start[fits]
+            fits = (number < 0) | (next_one >= first) & (next_one <= (at[number] << 32) + np.minimum(start + offset + slop, highest))
+            row, start, lowest, highest = row[fits], start[fits], lowest[fits], highest[fits]
         last = start + wanted.lengths[there[row]]
         doc = np.searchsorted(segment.firsts, np.maximum(start, 0), "right") - 1
         whole = (start >= 0) & (last <= segment.firsts[np.minimum(doc + 1, len(segment.firsts) - 1)])

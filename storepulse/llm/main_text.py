@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from importlib.resources import files
 from typing import NamedTuple
 
@@ -30,9 +31,9 @@ HIDDEN_TAGS = ("script", "style", "template", "noscript", "textarea", "title", "
 #: Steps of gradient ascent in training, and how strongly weights are held near zero.
 STEPS, DECAY = 1500, 0.0005
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN_TAGS) + r")\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
+_OPENING = re.compile(r"<(?:(!--)|(/?)([a-z][a-z0-9-]*)|[!?/])", re.I)
+_CLOSING = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
+_HIDDEN_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN_TAGS}
 _NAMES = re.compile(r"""\b(class|id|role|data-part)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PARTS = re.compile(r"[a-z]+")
 
@@ -45,10 +46,43 @@ class Block(NamedTuple):
     label: str | None
 
 
-def read_blocks(page: str) -> list[Block]:
-    """The blocks of text of a page in order; white space in them is one space and character references are decoded."""
+def read_tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """The markup of a page in order: start, end, name, "/" if it closes, attributes.
+
+    Comments, hidden elements and declarations have no name. The time grows with
+    the page's length even where nothing is ever closed: once quotes are left open
+    up to the end of the page, they mean nothing from there on, and a tag without
+    any ">" after it is text.
+    """
+    at, last, quotes = 0, page.rfind(">"), True
+    while found := _OPENING.search(page, at):
+        (start, at), (comment, closes, name) = found.span(), found.groups("")
+        name = name.lower()
+        if comment:
+            end = page.find("-->", at)
+            at = len(page) if end < 0 else end + 3
+            yield start, at, "", "", ""
+        elif at > last:
+            continue
+        elif name in _HIDDEN_ENDS and not closes:
+            end = _HIDDEN_ENDS[name].search(page, page.find(">", at) + 1)
+            at = end.end() if end else len(page)
+            yield start, at, "", "", ""
+        else:
+            end = _CLOSING.match(page, at) if name and quotes else None
+            quotes = quotes and (not name or end is not None)
+            more, at = at, end.end() if end else page.find(">", at) + 1
+            yield start, at, name, closes, page[more: at - 1]
+
+
+def read_blocks(page: str, names: Container[str] | None = None) -> list[Block]:
+    """The blocks of text of a page in order; white space in them is one space and character references are decoded.
+
+    With names, only these are kept of what a block stands in.
+    """
     blocks: list[Block] = []
     stack: list[tuple[str, frozenset[str], str | None]] = [("", frozenset(), None)]
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     links = in_links = at = 0
 
@@ -60,34 +94,40 @@ def read_blocks(page: str) -> list[Block]:
         pieces.clear()
         in_links = 0
 
-    for found in _MARKUP.finditer(page):
-        if found.start() > at:
-            pieces.append(page[at: found.start()])
-            in_links += (found.start() - at) * (links > 0)
-        at = found.end()
-        tag = (found["tag"] or "").lower()
+    def leave(depth: int) -> None:
+        opened.subtract(tag for tag, *_ in stack[depth:])
+        del stack[depth:]
+
+    for start, end, tag, closes, more in read_tags(page):
+        if start > at:
+            pieces.append(page[at: start])
+            in_links += (start - at) * (links > 0)
+        at = end
         if tag == "br":
             pieces.append(" ")
         if tag == "a":
-            links = 0 if found["end"] else 1
+            links = 0 if closes else 1
         if tag not in BLOCK_TAGS:
             continue
         finish()
-        if found["end"]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth and not (tag == "p" and depth < len(stack) - 1):
-                del stack[depth:]
+        if closes:
+            if tag == "p":
+                leave(len(stack) - (stack[-1][0] == "p"))
+            elif opened[tag]:
+                leave(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
         elif tag not in VOID_TAGS:
             if stack[-1][0] == "p" or stack[-1][0] == tag in ("li", "dd", "dt", "option", "td", "tr"):
-                stack.pop()  # these end where the next block starts
-            names, label = {tag}, stack[-1][2]
-            for name, *values in _NAMES.findall(found["more"]) if found["more"] else ():
+                leave(len(stack) - 1)  # these end where the next block starts
+            own, label = {tag}, stack[-1][2]
+            for name, *values in _NAMES.findall(more) if more else ():
                 value = "".join(values).lower()
                 if name.lower() == "data-part":
                     label = value
                 else:
-                    names.update(f".{part}" for part in _PARTS.findall(value))
-            stack.append((tag, stack[-1][1] | names, label))
+                    own.update(f".{part}" for part in _PARTS.findall(value))
+            inside = stack[-1][1] | (own if names is None else {name for name in own if name in names})
+            stack.append((tag, inside, label))
+            opened[tag] += 1
     pieces.append(page[at:])
     finish()
     return blocks
@@ -193,7 +233,7 @@ def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n\n".join(b.text for b in main_blocks(read_blocks(page.as_py() or ""), sent.value)) for page in batch.column(len(keep))]
+            texts = ["\n\n".join(b.text for b in main_blocks(read_blocks(page.as_py() or "", sent.value.weights), sent.value)) for page in batch.column(len(keep))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*keep, "text"])
 
     return own.mapInArrow(extract, own.drop("_page").withColumn("text", F.lit("")).schema)

@@ -11,6 +11,7 @@ weights of both kinds of terms into a score.
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -57,29 +58,29 @@ class Letters(NamedTuple):
 
 
 def letters(column: pa.Array, alphabet: np.ndarray) -> Letters:
-    """Map every code point below 2048 by the alphabet, others to a letter or a separator."""
+    """Map every code point by the alphabet."""
     data, offsets = text_buffer(column)
     block = data[offsets[0]: offsets[-1]]
     leads = np.flatnonzero((block & 0xC0) != 0x80)
     lead = block[leads]
     points = lead.astype(np.int32)
-    two = np.flatnonzero((lead >= 0xC0) & (lead < 0xE0))
-    points[two] = (lead[two].astype(np.int32) & 0x1F) << 6 | block[np.minimum(leads[two] + 1, len(block) - 1)] & 0x3F
-    symbols = alphabet[np.minimum(points, 2047)]
-    long = np.flatnonzero(lead >= 0xE0)
-    punctuation = (lead[long] == 0xE2) & (block[np.minimum(leads[long] + 1, len(block) - 1)] <= 0x81)
-    symbols[long] = np.where(punctuation, _SEPARATOR, _OTHER)
+    for least, most, length in ((0xC0, 0xE0, 2), (0xE0, 0xF0, 3), (0xF0, 0xF8, 4)):
+        at = np.flatnonzero((lead >= least) & (lead < most))
+        if len(at):
+            point = lead[at].astype(np.int32) & 0x7F >> length
+            for k in range(1, length):
+                point = point << 6 | block[np.minimum(leads[at] + k, len(block) - 1)] & 0x3F
+            points[at] = point
+    symbols = alphabet[np.minimum(points, len(alphabet) - 1)]
     return Letters(symbols, leads + offsets[0], np.searchsorted(leads, offsets - offsets[0]))
 
 
 def _alphabet(terms: list[str]) -> tuple[np.ndarray, dict[str, int]]:
-    """Symbols of code points below 2048; capitals share those of small letters."""
+    """Symbols of all code points; capitals share those of small letters."""
     symbol = {c: k for k, c in enumerate(sorted({c for term in terms for c in term}), 2)}
-    table = np.full(2048, _SEPARATOR, np.uint8)
-    for point in range(2048):
-        if chr(point).isalnum():
-            table[point] = symbol.get(chr(point).lower(), _OTHER)
-    return table, symbol
+    points = map(chr, range(sys.maxunicode + 1))
+    table = [symbol.get(c.lower(), _OTHER) if c.isalnum() else _SEPARATOR for c in points]
+    return np.array(table, np.min_scalar_type(len(symbol) + 1)), symbol
 
 
 class Automaton(NamedTuple):
