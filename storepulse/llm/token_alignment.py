@@ -69,8 +69,9 @@ class Tokenizers:
     """Byte-level BPE of a space and the text, special tokens taken as plain text, and pieces of the text, before which the model puts a space.
 
     Ids of a space and what follows up to the next one are remembered. Tokens of
-    neither side reach over its start, unless white space stands on both sides
-    of a space; such texts are encoded as a whole.
+    neither side reach over its start. Only white space after a space may belong
+    to the same token, so where a text has such, its white space isn't cut, nor
+    is a space at its end.
     """
 
     def __init__(self, settings: str, model: bytes) -> None:
@@ -85,7 +86,8 @@ class Tokenizers:
         self.two = [bytes([int(name[3:5], 16)]) if self.model.is_byte(key) else name.replace("▁", " ").encode() for key, name in enumerate(names)]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("the model has pieces that reach over the start of a word")
-        self.whole = re.compile(r"\s (?:\s|\Z)|\0").search
+        self.spaced = re.compile(r" (?!\S)").search
+        self.cut = re.compile(r"(?<=\S)(?= .)", re.DOTALL).split
         self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
         self.odd: set[str] = set()
 
@@ -96,14 +98,15 @@ class Tokenizers:
                 self.odd.add(chunk)
             self.known[0][chunk], self.known[1][chunk] = array("i", one).tobytes(), array("i", two).tobytes()
 
+    def _chunks(self, text: str) -> list[str]:
+        text = " " + text
+        return self.cut(text) if "\0" in text or self.spaced(text) else text.replace(" ", "\0 ").split("\0")[1:]
+
     def ids(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Both sides' ids of all texts; texts that a side doesn't spell have none."""
         if len(self.known[0]) > MOST_CHUNKS:
             self.known, self.odd = ({}, {}), set()
-        parts = [[] if not text else [" " + text] if self.whole(" " + text) else text.replace(" ", "\0 ").split("\0") for text in texts]
-        for chunks in parts:
-            if chunks and chunks[0][:1] != " ":
-                chunks[0] = " " + chunks[0]
+        parts = [self._chunks(text) if text else [] for text in texts]
         self._learn(list(set().union(*parts).difference(self.known[0])))
         parts = [chunks if self.odd.isdisjoint(chunks) else [] for chunks in parts]
         one, two = ([np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32) for chunks in parts] for known in self.known)

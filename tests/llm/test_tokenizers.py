@@ -15,7 +15,8 @@ from storepulse.llm import token_alignment, token_automaton
 
 # Made up for these tests: texts that tokenizers treat in unusual ways.
 ODD_TEXTS = [None, "", " ", "  a  b ", "<|endoftext|>x y<|startoftext|>", "▁a ▁ b", "\x00 a\tb\n\n", "Ａｂ ﬁ é é", "漢字かな 😀", "<0x0A> </s> <unk>", "a" * 3000,
-             " " * 50, "ΑΣ İß it's IT'S 12,345", "a\x1cb c", "the the theme"]
+             " " * 50, "ΑΣ İß it's IT'S 12,345", "a\x1cb c", "the the theme",
+             "two  spaces.  And", " one before", "one after ", "a \n b \t c"]
 
 
 @pytest.fixture(scope="module")
