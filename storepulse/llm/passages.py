@@ -1,22 +1,24 @@
 """Passages that repeat across documents, by compact windows over min-hashes.
 
-Two passages of 50 words that share 41 of their 46 five-word shingles differ by
-one word at most, save at their ends, so they have 25 words in a row in common.
+Two passages of 50 words are similar if each has 41 of its 46 five-word shingles in
+the other too, in whatever order. They then differ by one word, save at their ends, or
+by one part that was moved, so they have 25 words in a row in common. (Parts moved at
+two places or more count only if such a stretch is left.)
 A text is read as a row of 13-word tokens in a random order. Its Cartesian tree
 by that order has a node for each compact window, a stretch in which one token is
 the smallest; windows of 13 tokens or more, 25 words, have the same smallest token
 wherever these words stand. So all such passages meet by the smallest tokens of
 their windows, and each meeting is verified on the shingles around it.
 
-Windows with the same token are first compared with one of them. They are then
-compared with others only as far as their documents aren't linked yet, directly
-or through others, so many copies of a passage cost little more than one look each.
+Surroundings that look alike are compared once. Each stretch is looked for until one
+similar to it is found in another document, so many copies of a passage cost little
+more than one look each. Crowds around a common token are cut by the rarest shingles
+of each stretch, of which similar ones share at least one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +37,20 @@ LEAST_SHARED = 41
 TOKEN, WINDOW = 13, 13
 #: Shingles kept before a token and from its start on: all runs that hold it, and one more on either side.
 BEFORE, AFTER = LENGTH - (TOKEN - SHINGLE), LENGTH + 1
-#: Windows compared in one place.
+#: Runs of LENGTH shingles that these hold.
+RUNS = BEFORE + AFTER - LENGTH + 1
+#: Shingles that a run may lack and still be similar.
+MISSED = LENGTH - LEAST_SHARED
+#: Surroundings compared in one place.
 TILE = 1024
+#: Whether a row is compared with all that are asked, is asked itself, or both.
+ASKS, ASKED = 1, 2
 #: Documents whose ids are sent to all tasks at most.
 BROADCAST_IDS = 1_000_000
 
 ROWS = "key bigint, doc_id bigint, places array<bigint>, around binary"
-#: A document, one that it is linked to, and the runs around its places that both have.
-LINKS = "doc_id bigint, other bigint, run bigint, last bigint, places array<bigint>"
+#: A look of a token's surroundings, its runs that another document has too, one bit each, its first document, and the smallest one known to be linked to that.
+FOUND = "id bigint, runs bigint, a bigint, b bigint"
 
 
 def smallest_in_runs(values: np.ndarray, length: int) -> np.ndarray:
@@ -90,18 +98,18 @@ def _windows(docs: DataFrame) -> DataFrame:
 
 
 def _with_surroundings(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """key, doc_id, places, around: the shingles around a token, one byte each, and where in the document it stands so; 0 lies beyond the text."""
+    """key, doc_id, places, around: the shingles around a token, four bytes each, and where in the document it stands so; 0 lies beyond the text."""
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch.column(1), 1 << 20):
                 part = batch.slice(start, end - start)
                 shingles, bounds = hash_shingles(hash_words(part.column(1)), SHINGLE)
-                marks = np.maximum((shingles >> np.uint64(8)).astype(np.uint8), 1)
+                marks = np.maximum((shingles >> np.uint64(8)).astype(np.uint32), 1)
                 spots = part.column(2)
                 text, spots = np.repeat(np.arange(part.num_rows), spots.value_lengths().to_numpy()), spots.flatten()
                 key, place = (spots.field(name).to_numpy() for name in ("key", "place"))
                 at = (bounds[text] + place)[:, None] + np.arange(-BEFORE, AFTER)
-                around = np.where((at >= bounds[text][:, None]) & (at < bounds[text + 1][:, None]), marks[np.clip(at, 0, len(marks) - 1)], 0).astype(np.uint8)
+                around = np.where((at >= bounds[text][:, None]) & (at < bounds[text + 1][:, None]), marks[np.clip(at, 0, len(marks) - 1)], 0).astype(np.uint32)
                 # Repeated lines give many places that look alike; these are one row.
                 look_alike = around @ mix(np.arange(around.shape[1], dtype=np.uint64))
                 order = np.lexsort((place, look_alike, key, text))
@@ -122,158 +130,238 @@ def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
 
 
-def _found_in(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """Which shingles of each row stand in the other row, in the same place or the next on either side.
+def _whole_runs(around: np.ndarray) -> np.ndarray:
+    """Which runs of LENGTH shingles lie inside the text."""
+    inside = around != 0
+    return inside[:, :RUNS] & inside[:, LENGTH - 1:]
 
-    A word more or less moves all beyond it by one place. Two words would
-    leave fewer than LEAST_SHARED shingles of a run.
+
+def _in_runs(marked: np.ndarray) -> np.ndarray:
+    """How many places of each run are marked; runs lie along the second axis."""
+    sums = np.zeros((len(marked), marked.shape[1] + 1, *marked.shape[2:]), np.uint8)
+    np.cumsum(marked, axis=1, out=sums[:, 1:])
+    return sums[:, LENGTH:] - sums[:, :-LENGTH]
+
+
+def _equal_neighbours(rows: np.ndarray) -> np.ndarray:
+    """How many shingles of each row, sorted, equal the one before."""
+    ordered = np.sort(rows, axis=1)
+    return ((ordered[:, 1:] == ordered[:, :-1]) & (ordered[:, 1:] != 0)).sum(axis=1)
+
+
+def similar_runs(one: np.ndarray, two: np.ndarray, left: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """For each pair of rows of shingles around the same token: which runs of either are similar to any run of the other.
+
+    Of similar runs, each has LEAST_SHARED shingles that the other has too, wherever they stand.
+    Rows without 25 words in a row around the token in common are left to other tokens. If a
+    pair has similar runs in the same places, others are only looked for among those left.
     """
-    same = one == two
-    same[:, 1:] |= one[:, 1:] == two[:, :-1]
-    same[:, :-1] |= one[:, :-1] == two[:, 1:]
-    return same & (one != 0)
-
-
-def shared_runs(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each pair of rows of shingles: where the first and the last of their most similar runs of LENGTH start, and how many shingles these share."""
-    both = []
-    for found in (_found_in(one, two), _found_in(two, one)):
-        same = np.zeros((len(one), one.shape[1] + 1), np.int16)
-        np.cumsum(found, axis=1, out=same[:, 1:])
-        both.append(same[:, LENGTH:] - same[:, :-LENGTH])
-    runs = np.minimum(*both)
-    return runs.argmax(axis=1), runs.shape[1] - 1 - runs[:, ::-1].argmax(axis=1), runs.max(axis=1, initial=0)
-
-
-def links_within(around: np.ndarray, labels: np.ndarray, groups: np.ndarray, asks: np.ndarray) -> np.ndarray:
-    """Links between rows of the same group that connect whatever all their links would, as two rows and two places of runs.
-
-    Groups lie together. Of each pair, one row asks at least and the labels differ. Every row is
-    compared with its group's first one at once; rows that are linked already,
-    directly or through others, aren't compared again. Of a row's links, those
-    are kept that join it to others or are the first of the other row.
+    found = np.zeros((2, len(one), RUNS), bool)
+    same = np.pad(one == two, ((0, 0), (1, 1)))
+    near = np.flatnonzero(same[:, BEFORE::-1].argmin(axis=1) + same[:, BEFORE + 1:].argmin(axis=1) > TOKEN + WINDOW - 1 - SHINGLE)
+    if not len(near):
+        return found
+    one, two = one[near], two[near]
+    whole = np.stack([_whole_runs(one), _whole_runs(two)])
+    in_place = (one == two) & (one != 0)
+    sure = (_in_runs(in_place) >= LEAST_SHARED) & whole[0] & whole[1]
+    found[:, near] = sure
+    open_pairs = np.ones(len(near), bool) if left is None else ~sure.any(axis=1) | ((left[0][near] | left[1][near]) & ~sure).any(axis=1)
+    rows = np.flatnonzero(open_pairs)
+    # Without repeats, and if all that they share stands in the same places, no other runs are more similar.
+    moved = rows[_equal_neighbours(np.concatenate([one[rows], two[rows]], axis=1)) > in_place[rows].sum(axis=1)]
+    places = np.arange(one.shape[1])[:, None] - np.arange(RUNS)
+    inside = ((places >= 0) & (places < LENGTH)).astype(np.float32)  # which places each run has
+    for at in range(0, len(moved), 64):
+        rows = moved[at: at + 64]
+        same = one[rows][:, :, None] == two[rows][:, None, :]
+        if left is not None:  # runs that lack too much of the whole other row aren't similar to any of its runs
+            may = [(_in_runs(same.any(axis=axis)) >= LEAST_SHARED) & whole[side][rows] for side, axis in ((0, 2), (1, 1))]
+            more = may[0].any(axis=1) & may[1].any(axis=1)
+            more &= ~sure[rows].any(axis=1) | np.any([(may[side] & left[side][near[rows]] & ~sure[rows]).any(axis=1) for side in (0, 1)], axis=0)
+            rows, same = rows[more], same[more]
+        same = same.astype(np.float32)
+        # Places of one row that each run of the other has, then how many of these each run holds.
+        similar = (inside.T @ (same @ inside > 0).astype(np.float32) >= LEAST_SHARED) & ((inside.T @ same > 0).astype(np.float32) @ inside >= LEAST_SHARED)
+        similar &= whole[0][rows][:, :, None] & whole[1][rows][:, None, :]
+        found[0, near[rows]], found[1, near[rows]] = similar.any(axis=2), similar.any(axis=1)
+    return found
+
+
+def found_within(around: np.ndarray, groups: np.ndarray, docs: np.ndarray, labels: np.ndarray, roles: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of each row that rows of the same group have in other documents, and the smallest label that similar pairs lead to.
+
+    Groups lie together. docs has each row's smallest and largest document. Rows with
+    ASKS are compared with those that are ASKED. A pair is passed over only if its
+    labels are linked already and no run is left to be found in either row.
     """
-    links = [np.zeros((4, 0), np.int64)]
-    if not len(groups):
-        return links[0]
-    starts = np.flatnonzero(np.diff(groups, prepend=groups[0] - 1))
-    sizes = np.diff(starts, append=len(groups))
-    linked, alone = np.arange(len(groups)), np.ones(len(groups), bool)
-
-    def compare(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-        run, last, shared = shared_runs(around[one], around[two])
-        near = np.flatnonzero(shared >= LEAST_SHARED)
-        joins = alone[two[near]]
-        joins[np.unique(linked[two[near]], return_index=True)[1]] = True
-        kept = near[joins]
-        links.append(np.stack([one[kept], two[kept], run[kept], last[kept]]))
-        alone[one[kept]] = alone[two[kept]] = False
-        return two[near]
-
-    first, every = np.repeat(starts, sizes), np.arange(len(groups))
-    for at in range(0, len(every), 1 << 15):
-        one, two = first[at: at + (1 << 15)], every[at: at + (1 << 15)]
-        on = (labels[one] != labels[two]) & (asks[one] | asks[two])
-        near = compare(one[on], two[on])
-        linked[near] = first[near]
-    for start, size in zip(starts.tolist(), sizes.tolist()):
-        own = linked[start: start + size]
-        if size < 3 or (own == own[0]).all():
+    found, left, labels = np.zeros(left.shape, bool), left.copy(), labels.copy()
+    several, parents = docs[0] != docs[1], {}
+
+    def top(label: int) -> int:
+        while label in parents:
+            label = parents[label]
+        return label
+
+    ends = np.searchsorted(groups, groups, "right")
+    several_rows = np.flatnonzero(ends - np.searchsorted(groups, groups) > 2)
+    if len(several_rows):  # runs that lack too much of what others have needn't be looked for
+        _, places = np.unique(mix(around[several_rows].astype(np.uint64)) ^ mix(groups[several_rows].view(np.uint64))[:, None], return_inverse=True)
+        places = places.reshape(len(several_rows), -1)
+        ordered = np.sort(places, axis=1)
+        counts = np.bincount(ordered[np.diff(ordered, axis=1, prepend=-1) != 0])
+        may = _in_runs(counts[places] == 1) <= MISSED
+        left[several_rows] &= may
+        roles = roles.copy()
+        roles[several_rows[~may.any(axis=1)]] = 0
+    rows, step, open_rows = np.arange(len(groups)), 1, left.any(axis=1)
+    while len(rows := rows[rows + step < ends[rows]]):
+        one, two = rows, rows + step
+        asked = ((roles[one] & ASKS > 0) & (roles[two] & ASKED > 0)) | ((roles[two] & ASKS > 0) & (roles[one] & ASKED > 0))
+        on = asked & ((labels[one] != labels[two]) | open_rows[one] | open_rows[two]) & (several[one] | several[two] | (docs[0][one] != docs[0][two]))
+        one, two = one[on], two[on]
+        step += 1
+        if not len(one):
             continue
-        for row in range(start + 1, start + size):
-            others = np.arange(row + 1, start + size)
-            others = others[(linked[others] != linked[row]) & (labels[others] != labels[row]) & (asks[others] | asks[row])]
-            if len(others):
-                near = compare(np.full(len(others), row), others)
-                own[np.isin(own, linked[near])] = linked[row]
-    return np.concatenate(links, axis=1)
-
-
-def _both_ways(table: pa.Table, one: np.ndarray, two: np.ndarray, run: np.ndarray, last: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each link of rows once for either document; the places of a row come once for each run, as a row may have many places and links."""
-    for rows, others in ((one, two), (two, one)):
-        first = np.zeros(len(rows), bool)
-        first[np.unique(np.stack([rows, run, last]), axis=1, return_index=True)[1]] = True
-        places = table["places"].take(pa.array(rows, mask=~first))
-        yield from pa.table([table["doc_id"].take(pa.array(rows)), table["doc_id"].take(pa.array(others)), pa.array(run, pa.int64()), pa.array(last, pa.int64()), places],
-                            [x.split()[0] for x in LINKS.split(", ")]).to_batches()
+        runs = similar_runs(around[one], around[two], (left[one], left[two]))
+        near = np.flatnonzero(runs[0].any(axis=1))
+        for side, own in zip((one, two), runs):  # a row comes once on each side
+            found[side[near]] |= own[near]
+            left[side[near]] &= ~own[near]
+            open_rows[side[near]] = left[side[near]].any(axis=1)
+        joins = near[labels[one[near]] != labels[two[near]]]
+        if len(joins):
+            for a, b in zip(labels[one[joins]].tolist(), labels[two[joins]].tolist()):
+                a, b = top(a), top(b)
+                if a != b:
+                    parents[max(a, b)] = min(a, b)
+            names, places = np.unique(labels, return_inverse=True)
+            labels = np.array([top(name) for name in names.tolist()], np.int64)[places]
+    return found, labels
 
 
 def _marks(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), BEFORE + AFTER)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(len(column), BEFORE + AFTER)
 
 
-def _linked_tiles(rows: DataFrame) -> DataFrame:
-    """Links within the tiles of rows (tile, asks, label, doc_id, places, around); rows with the same label are linked already."""
+def _found_in_tiles(looks: DataFrame) -> DataFrame:
+    """Runs and links found within the tiles of looks (tile, role, label, left, id, a, b, around)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left = None
+        rest = None
         for batch in batches:
-            table = pa.Table.from_batches([batch] if left is None else [left, batch]).combine_chunks()
+            table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
             tiles = table["tile"].to_numpy()
             cut = int(np.searchsorted(tiles, tiles[-1])) if len(tiles) else 0  # the last tile may go on
-            yield from linked(table.slice(0, cut))
-            left = next(iter(table.slice(cut).combine_chunks().to_batches()), None)
-        if left is not None:
-            yield from linked(pa.Table.from_batches([left]))
-
-    def linked(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        if table.num_rows:
-            tiles, asks, labels = (table[name].to_numpy() for name in ("tile", "asks", "label"))
-            yield from _both_ways(table, *links_within(_marks(table["around"]), labels, tiles, asks))
-
-    dealt = rows.select("tile", "asks", "label", "doc_id", "places", "around").repartition("tile").sortWithinPartitions("tile", F.desc("asks"), "doc_id", "places")
-    return dealt.mapInArrow(compare, LINKS)
-
-
-def _compared_with_first(rows: DataFrame) -> DataFrame:
-    """All rows with the first row of their key, and whether they are linked to it."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from found(table.slice(0, cut))
+            rest = next(iter(table.slice(cut).combine_chunks().to_batches()), None)
+        if rest is not None:
+            yield from found(pa.Table.from_batches([rest]))
+
+    def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if not table.num_rows:
+            return
+        tiles, roles, labels, left, ids, a, b = (table[name].to_numpy() for name in ("tile", "role", "label", "left", "id", "a", "b"))
+        around = _marks(table["around"])
+        whole = _whole_runs(around)
+        runs, least = found_within(around, tiles, np.stack([a, b]), labels, roles, whole & (left[:, None] >> np.arange(RUNS) & 1 > 0) & (a == b)[:, None])
+        runs |= whole & (a != b)[:, None]
+        bits = (runs.astype(np.int64) << np.arange(RUNS)).sum(axis=1)
+        on = np.flatnonzero(bits | (least != labels))
+        yield pa.RecordBatch.from_arrays([pa.array(x[on]) for x in (ids, bits, a, least)], [x.split()[0] for x in FOUND.split(", ")])
+
+    return looks.select("tile", "role", "label", "left", "id", "a", "b", "around").repartition("tile").sortWithinPartitions("tile", "id").mapInArrow(compare, FOUND)
+
+
+def rare_shingles(around: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Of which runs each shingle is among the rarest, one bit each, for runs that may be found elsewhere.
+
+    Similar runs have all but MISSED shingles of either in common, so they share one of the MISSED + 1
+    that come first in any order. Shingles that are in no other row can't be shared.
+    """
+    ranks = np.zeros(around.shape, np.uint8)
+    np.put_along_axis(ranks, np.lexsort((around, counts), axis=1), np.arange(around.shape[1], dtype=np.uint8)[None], axis=1)
+    last = np.partition(np.lib.stride_tricks.sliding_window_view(ranks, LENGTH, axis=1), MISSED, axis=2)[:, :, MISSED]
+    may, rare = (_in_runs(counts == 1) <= MISSED) & _whole_runs(around), np.zeros(around.shape, np.int64)
+    for run in range(RUNS):
+        places = slice(run, run + LENGTH)
+        rare[:, places] |= ((ranks[:, places] <= last[:, run, None]) & (counts[:, places] > 1) & may[:, run, None]).astype(np.int64) << run
+    return rare
+
+
+def _cut_finer(looks: DataFrame) -> DataFrame:
+    """Looks of crowded tokens, once for each rare shingle that similar ones would share; key is then of both."""
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            run, last, shared = shared_runs(_marks(batch["around"]), _marks(batch["first_around"])) if batch.num_rows else [np.zeros(0, np.int64)] * 3
-            yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(run, pa.int64()), pa.array(last, pa.int64()), pa.array(shared >= LEAST_SHARED)],
-                                             ["key", "doc_id", "places", "around", "other", "other_places", "run", "last", "same"])
-
-    first = rows.groupBy("key").agg(F.min(F.struct(F.size("places"), "doc_id", "places", "around")).alias("one"))  # of few places, as it is sent along
-    pairs = rows.join(first, "key").select("key", "doc_id", "places", "around", F.col("one.doc_id").alias("other"), F.col("one.places").alias("other_places"),
-                                           F.col("one.around").alias("first_around"))
-    return pairs.mapInArrow(compare, ROWS + ", other bigint, other_places array<bigint>, run bigint, last bigint, same boolean")
-
-
-def _links(rows: DataFrame, known: DataFrame | None = None) -> list[DataFrame]:
-    """Links that connect whatever all links of windows with the same key would.
-
-    All rows are first compared with their key's first one. Keys whose documents
-    are then linked, through whichever keys, are done. In others, rows outside
-    the class of the smallest id ask all rows of other classes. Where more than
-    TILE ask, the key is cut finer once: by the 25 words in a row, around the
-    token, that similar passages have in common.
+            if batch.num_rows:
+                found = np.sort(_marks(batch["around"]).astype(np.int64), axis=1)
+                new = np.diff(found, axis=1, prepend=-1) != 0
+                rows = np.repeat(np.arange(len(found)), new.sum(axis=1))
+                yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(rows)), batch["id"].take(pa.array(rows)), pa.array(found[new])], ["key", "id", "shingle"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                batch = whole.slice(at, 1024)
+                own, shared = _marks(batch["around"]).astype(np.int64), batch["shared"]
+                counts, sizes, known = np.ones(own.shape, np.int64), shared.value_lengths().to_numpy(), shared.flatten()
+                names, many = known.field("shingle").to_numpy(), known.field("n").to_numpy()
+                for row, (start, end) in enumerate(zip((np.cumsum(sizes) - sizes).tolist(), np.cumsum(sizes).tolist())):
+                    places = start + np.searchsorted(names[start:end], own[row])
+                    hit = np.flatnonzero(places < end)
+                    hit = hit[names[places[hit]] == own[row][hit]]
+                    counts[row, hit] = many[places[hit]]
+                rare = rare_shingles(own, counts)
+                rows, places = np.nonzero(rare)
+                order = np.lexsort((own[rows, places], rows))
+                rows, places = rows[order], places[order]
+                new = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(own[rows, places], prepend=-1) != 0))
+                # A look asks only for those runs that have the shingle among their rarest.
+                runs = np.bitwise_or.reduceat(rare[rows, places], new) if len(new) else np.zeros(0, np.int64)
+                rows, places = rows[new], places[new]
+                left = batch["left"].to_numpy()[rows] & runs
+                taken = batch.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([taken["key"], pa.array(own[rows, places]), taken["label"], pa.array(left), *(taken[x] for x in ("id", "a", "b", "around"))],
+                                                 ["key", "shingle", "label", "left", "id", "a", "b", "around"])
+
+    each = stored(looks.select("key", "id", "around").mapInArrow(shingles, "key bigint, id bigint, shingle bigint"), "shingles")
+    counts = each.groupBy("key", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = each.join(counts, ["key", "shingle"]).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("shingle", "n"))).alias("shared"))
+    finer = looks.join(shared, "id").select("key", "label", "left", "id", "a", "b", "around", "shared").mapInArrow(
+        cut, "key bigint, shingle bigint, label bigint, left bigint, id bigint, a bigint, b bigint, around binary")
+    return finer.withColumn("key", F.xxhash64("key", "shingle")).drop("shingle")
+
+
+def _links(looks: DataFrame, equal: DataFrame) -> DataFrame:
+    """For looks (key, id, a, b, around) of tokens: their runs that other documents have too, and links that connect whatever all of these would.
+
+    Each token's looks are compared with one another. Those of tokens with more than TILE
+    are first dealt to small parts, then cut finer. There, looks with runs not found yet, or outside the class
+    of the smallest id, ask all others.
     """
-    tested = stored(_compared_with_first(rows), "compared").where("same and doc_id != other")
-    links = [tested.select("doc_id", "other", "run", "last", "places"),
-             tested.select(F.col("other").alias("doc_id"), F.col("doc_id").alias("other"), "run", "last", F.col("other_places").alias("places")).distinct()]
-    edges = tested.select(F.col("doc_id").alias("a"), F.col("other").alias("b")).distinct()
-    edges = stored(edges if known is None else edges.unionByName(known), "edges")
-    classes = smallest_reachable(edges).select(F.col("node").alias("doc_id"), "component")
-    labelled = stored(rows.join(classes, "doc_id", "left").select(*rows.columns, F.coalesce("component", "doc_id").alias("label")), "labelled")
-    asking = (labelled.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key")
-              .agg(F.sum("n").alias("n"), F.min(F.struct("label", "n")).alias("one"), F.max("label").alias("other")).where("one.label < other")
-              .select("key", "n", F.col("one.label").alias("one"), (F.col("n") - F.col("one.n")).alias("n_asks")))
-    asking = stored(asking, "asking")
-    left = labelled.join(asking, "key").withColumn("asks", F.col("label") != F.col("one"))
-    crowded = F.col("n_asks") > TILE
-    if known is None and not asking.where(crowded).isEmpty():
-        runs = left.where(crowded).withColumn("from", F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))))
-        words = F.substring("around", F.lit(BEFORE + 1) - F.col("from"), F.lit(TOKEN + WINDOW - SHINGLE))  # as many shingles as 25 words have
-        finer = runs.select(F.xxhash64("key", "from", words).alias("key"), "doc_id", "places", "around")
-        links += _links(stored(_shared(finer), "finer"), edges)
-        left = left.where(~crowded)
-    # A tile has one part of the rows that ask and one part of all rows.
+    sizes = stored(looks.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > TILE), "crowded")
+    dealt = looks.join(sizes, "key", "left").withColumn("part", F.pmod(F.xxhash64("id"), F.coalesce(F.ceil(4 * F.col("n") / TILE), F.lit(1))))
+    found = stored(_found_in_tiles(dealt.select("*", F.xxhash64("key", "part").alias("tile"), F.lit(ASKS | ASKED).alias("role"), F.col("a").alias("label"), F.lit(-1).cast("bigint").alias("left"))), "found")
+    if sizes.isEmpty():
+        return found
+    classes = smallest_reachable(found.select("a", "b").unionByName(equal)).select(F.col("node").alias("a"), "component")
+    crowded = looks.join(sizes.select("key"), "key")
+    known = found.join(crowded.select("id"), "id", "left_semi").groupBy("id").agg(F.bit_or("runs").alias("runs"))
+    crowded = crowded.join(known, "id", "left").join(classes, "a", "left").select(
+        "key", "id", "a", "b", "around", F.coalesce("component", "a").alias("label"),
+        F.when(F.col("a") == F.col("b"), F.bitwise_not(F.coalesce("runs", F.lit(0)).cast("bigint"))).otherwise(0).alias("left"))
+    finer = stored(_cut_finer(stored(crowded, "crowd")), "finer")
+    least = finer.groupBy("key").agg(F.min("label").alias("one"), F.count("*").alias("n")).where("n > 1")
+    asking = finer.join(least, "key").withColumn("asks", (F.col("left") != 0) | (F.col("label") != F.col("one")))
+    many = stored(asking.where("asks").groupBy("key").agg(F.count("*").alias("n_asks")), "asking")
+    asking = asking.join(many, "key")
+    # A tile has one part of the looks that ask and one part of all looks.
     counts = {"part": F.ceil(F.col("n") / TILE), "asker": F.ceil(F.col("n_asks") / TILE)}
-    own = {name: F.pmod(F.xxhash64("doc_id", "around"), count) for name, count in counts.items()}
+    own = {name: F.pmod(F.xxhash64("id"), count) for name, count in counts.items()}
     every = {name: F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)) for name, count in counts.items()}
-    asked = left.withColumn("part", own["part"]).withColumn("asker", every["asker"]).withColumn("asks", F.col("asks") & (F.col("n") <= TILE))
-    ask = left.where("asks").where(F.col("n") > TILE).withColumn("asker", own["asker"]).withColumn("part", every["part"])
-    return [*links, _linked_tiles(asked.unionByName(ask).withColumn("tile", F.xxhash64("key", "part", "asker")))]
+    small = F.col("n") <= TILE
+    asked = asking.withColumn("part", own["part"]).withColumn("asker", every["asker"]).withColumn("role", F.when(small & F.col("asks"), ASKS | ASKED).otherwise(ASKED))
+    ask = asking.where("asks").where(~small).withColumn("asker", own["asker"]).withColumn("part", every["part"]).withColumn("role", F.lit(ASKS))
+    return found.unionByName(stored(_found_in_tiles(asked.unionByName(ask).withColumn("tile", F.xxhash64("key", "part", "asker"))), "found"))
 
 
 def _shared(windows: DataFrame) -> DataFrame:
@@ -289,16 +377,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     class_id is the smallest id that shared passages lead to; passages holds
     the first word and the one after the last of each stretch found repeated.
     Documents that share nothing, texts under 50 words and rows without an id
-    have no row. A document that only repeats itself has none either. Between
-    documents that are linked already, further stretches are found only if the
-    first document with the same words has them too. Equal texts are compared once. A task needs memory for its longest text.
+    have no row. A document that only repeats itself has none either.
+    Equal texts are compared once. A task needs memory for its longest text.
     """
     own = plain_columns(docs, doc_id="bigint", text="string").where("doc_id is not null")
     digests = own.select("doc_id", F.md5("text").alias("digest")).where("digest is not null")
     firsts = stored(digests.withColumn("first", F.min("doc_id").over(Window.partitionBy("digest"))).where("doc_id != first").select("doc_id", "first").distinct(), "copies")
     texts = _only(own, firsts.select("doc_id"), "left_anti")
     rows = stored(_with_surroundings(texts, stored(_shared(_windows(texts)), "windows")), "rows")
-    linked = stored(reduce(DataFrame.unionByName, _links(rows)), "links")
+    rows = rows.withColumn("id", F.xxhash64("key", "around"))
+    looks = stored(rows.groupBy("id").agg(F.first("key").alias("key"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.first("around").alias("around")), "looks")
+    equal = stored(rows.select("doc_id", "id").join(looks.where("a < b").select("id", "a"), "id").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct(), "equal")
+    linked = _links(looks, equal)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -309,8 +399,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Copies repeat their first text as a whole, and whatever that repeats.
     copied = _only(own, firsts.select(F.col("first").alias("doc_id")).distinct()).mapInArrow(whole, "doc_id bigint, end bigint").where(F.col("end") >= LENGTH + SHINGLE - 1)
     copied = stored(copied.distinct(), "copied")
-    spans = linked.select("doc_id", "run", "last", "places").distinct().select("doc_id", "run", "last", F.explode("places").alias("place")).select(
-        "doc_id", (F.col("place") - BEFORE + F.col("run")).alias("start"), (F.col("place") - BEFORE + F.col("last") + LENGTH + SHINGLE - 1).alias("end"))
+    # Of neighbouring runs, only the first and the last tell where a passage stands.
+    edge = "filter(sequence(0, {}), run -> shiftright(runs & ~shift{}(runs, 1), run) & 1 = 1)"
+    stretches = F.arrays_zip(F.expr(edge.format(RUNS - 1, "left")).alias("run"), F.expr(edge.format(RUNS - 1, "right")).alias("last"))
+    runs = linked.groupBy("id").agg(F.bit_or("runs").alias("runs")).select("id", stretches.alias("stretches"))
+    spans = rows.select("doc_id", "places", "id").join(runs, "id").select("doc_id", "places", F.explode("stretches").alias("stretch")).select(
+        "doc_id", "stretch", F.explode("places").alias("place")).select(
+        "doc_id", (F.col("place") - BEFORE + F.col("stretch.run")).alias("start"), (F.col("place") - BEFORE + F.col("stretch.last") + LENGTH + SHINGLE - 1).alias("end"))
     spans = spans.unionByName(copied.select("doc_id", F.lit(0).cast("bigint").alias("start"), "end"))
     joined = F.aggregate(F.array_sort("spans"), F.expr("cast(array() as array<struct<start: bigint, end: bigint>>)"), lambda done, span: F.when(
         (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] >= span["start"]),
@@ -318,7 +413,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             F.try_element_at(done, F.lit(-1))["start"].alias("start"), F.greatest(F.try_element_at(done, F.lit(-1))["end"], span["end"]).alias("end")))))
         .otherwise(F.concat(done, F.array(span))))
     passages = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")).select("doc_id", joined.alias("passages"))
-    groups = smallest_reachable(linked.select(F.col("doc_id").alias("a"), F.col("other").alias("b")).distinct())
+    groups = smallest_reachable(linked.select("a", "b").unionByName(equal))
     found = passages.join(groups, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("class_id"), "passages")
     found = stored(found, "found")
     return found.unionByName(firsts.join(found.withColumnRenamed("doc_id", "first"), "first").select("doc_id", "class_id", "passages"))

@@ -70,3 +70,28 @@ def test_near_copies_around_a_common_core(spark, monkeypatch, tile):
         texts += [words(rng, 9) + passage + words(rng, 9), words(rng, 9) + passage[:46] + ["changed"] + passage[47:] + words(rng, 9)]
     got = found(spark, texts)
     assert all(got.get(k) == k // 2 * 2 for k in range(600))
+
+
+@pytest.mark.parametrize("tile", [1024, 2])
+def test_every_passage_of_linked_texts_is_found(spark, monkeypatch, tile):
+    """The first text has all 13-word pieces of the second passage, but not the passage."""
+    monkeypatch.setattr(passages, "TILE", tile)
+    rng = random.Random(4)
+    one, two = words(rng, 60), words(rng, 60)
+    pieces = [word for k in range(48) for word in two[k: k + 13] + words(rng, 1)]
+    texts = [pieces] + [words(rng, 20) + one + words(rng, 60) + two + words(rng, 20) for _ in range(3)]
+    rows = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: [(s["start"], s["end"]) for s in r["passages"]] for r in passages.repeated_passages(rows).collect()}
+    assert sorted(got) == [1, 2, 3]
+    for spans in got.values():  # up to five shingles at either end may differ
+        assert len(spans) == 2
+        assert all(start - 5 <= span[0] <= start and start + 60 <= span[1] <= start + 65 for start, span in zip((20, 140), spans))
+
+
+@pytest.mark.parametrize("cut", [7, 25, 43])
+def test_passages_with_parts_in_another_order(spark, cut):
+    rng = random.Random(cut)
+    passage = words(rng, 50)
+    texts = [words(rng, 30) + text + words(rng, 30) for text in (passage, passage[cut:] + passage[:cut])]
+    assert similar(*texts)
+    assert found(spark, texts) == {0: 0, 1: 0}
