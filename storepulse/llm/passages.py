@@ -331,8 +331,18 @@ def _cut_finer(looks: DataFrame) -> DataFrame:
     return finer.withColumn("key", F.xxhash64("key", "shingle")).drop("shingle")
 
 
-def _links(looks: DataFrame, equal: DataFrame) -> DataFrame:
-    """For looks (key, id, a, b, around) of tokens: their runs that other documents have too, and links that connect whatever all of these would.
+def _fewer(links: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the same documents, about one for each of these instead of one for each token that it shares.
+
+    A document is linked with its smallest neighbour, and this one with the other smaller ones,
+    which many documents have in common. It has no more of these than places looked at.
+    """
+    smaller = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").groupBy("a").agg(F.collect_set("b").alias("b"))
+    return smaller.select(F.explode(F.concat("b", F.array("a"))).alias("a"), F.array_min("b").alias("b")).where("a > b").distinct()
+
+
+def _links(looks: DataFrame, equal: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For looks (key, id, a, b, around) of tokens: their runs that other documents have too, and links that connect whatever all of these and equal would.
 
     Each token's looks are compared with one another. Those of tokens with more than TILE
     are first dealt to small parts, then cut finer. There, looks with runs not found yet, or outside the class
@@ -341,9 +351,10 @@ def _links(looks: DataFrame, equal: DataFrame) -> DataFrame:
     sizes = stored(looks.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > TILE), "crowded")
     dealt = looks.join(sizes, "key", "left").withColumn("part", F.pmod(F.xxhash64("id"), F.coalesce(F.ceil(4 * F.col("n") / TILE), F.lit(1))))
     found = stored(_found_in_tiles(dealt.select("*", F.xxhash64("key", "part").alias("tile"), F.lit(ASKS | ASKED).alias("role"), F.col("a").alias("label"), F.lit(-1).cast("bigint").alias("left"))), "found")
+    links = _fewer(found.select("a", "b").unionByName(equal))
     if sizes.isEmpty():
-        return found
-    classes = smallest_reachable(found.select("a", "b").unionByName(equal)).select(F.col("node").alias("a"), "component")
+        return found, links
+    classes = smallest_reachable(links).select(F.col("node").alias("a"), "component")
     crowded = looks.join(sizes.select("key"), "key")
     known = found.join(crowded.select("id"), "id", "left_semi").groupBy("id").agg(F.bit_or("runs").alias("runs"))
     crowded = crowded.join(known, "id", "left").join(classes, "a", "left").select(
@@ -361,7 +372,8 @@ def _links(looks: DataFrame, equal: DataFrame) -> DataFrame:
     small = F.col("n") <= TILE
     asked = asking.withColumn("part", own["part"]).withColumn("asker", every["asker"]).withColumn("role", F.when(small & F.col("asks"), ASKS | ASKED).otherwise(ASKED))
     ask = asking.where("asks").where(~small).withColumn("asker", own["asker"]).withColumn("part", every["part"]).withColumn("role", F.lit(ASKS))
-    return found.unionByName(stored(_found_in_tiles(asked.unionByName(ask).withColumn("tile", F.xxhash64("key", "part", "asker"))), "found"))
+    more = stored(_found_in_tiles(asked.unionByName(ask).withColumn("tile", F.xxhash64("key", "part", "asker"))), "found")
+    return found.unionByName(more), _fewer(classes.withColumnRenamed("component", "b").unionByName(more.select("a", "b")))
 
 
 def _shared(windows: DataFrame) -> DataFrame:
@@ -388,7 +400,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("id", F.xxhash64("key", "around"))
     looks = stored(rows.groupBy("id").agg(F.first("key").alias("key"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.first("around").alias("around")), "looks")
     equal = stored(rows.select("doc_id", "id").join(looks.where("a < b").select("id", "a"), "id").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct(), "equal")
-    linked = _links(looks, equal)
+    linked, links = _links(looks, equal)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -413,7 +425,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             F.try_element_at(done, F.lit(-1))["start"].alias("start"), F.greatest(F.try_element_at(done, F.lit(-1))["end"], span["end"]).alias("end")))))
         .otherwise(F.concat(done, F.array(span))))
     passages = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")).select("doc_id", joined.alias("passages"))
-    groups = smallest_reachable(linked.select("a", "b").unionByName(equal))
+    groups = smallest_reachable(links)
     found = passages.join(groups, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("class_id"), "passages")
     found = stored(found, "found")
     return found.unionByName(firsts.join(found.withColumnRenamed("doc_id", "first"), "first").select("doc_id", "class_id", "passages"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from storepulse.llm import passages
+from storepulse.llm.components import smallest_reachable
 
 
 def words(rng: random.Random, n: int) -> list[str]:
@@ -95,3 +97,34 @@ def test_passages_with_parts_in_another_order(spark, cut):
     texts = [words(rng, 30) + text + words(rng, 30) for text in (passage, passage[cut:] + passage[:cut])]
     assert similar(*texts)
     assert found(spark, texts) == {0: 0, 1: 0}
+
+
+def test_links_of_a_large_group_grow_with_its_texts(spark, monkeypatch):
+    """Not with the tokens that each of these shares with different others."""
+    seen = []
+
+    def counted(edges):
+        seen.append(edges.where("a != b").select(F.greatest("a", "b"), F.least("a", "b")).distinct().count())
+        return smallest_reachable(edges)
+
+    monkeypatch.setattr(passages, "TILE", 300)
+    monkeypatch.setattr(passages, "smallest_reachable", counted)
+    rng = random.Random(5)
+    texts = [words(rng, 300)] * 400
+    for _ in range(6):
+        texts = [edited(rng, text) for text in texts]
+    assert found(spark, texts) == dict.fromkeys(range(400), 0)
+    assert max(seen) < 800
+
+
+def test_components_equal_those_of_a_plain_search(spark):
+    rng = random.Random(6)
+    path = rng.sample(range(100), 40)
+    edges = [*zip(path, path[1:]), *((rng.randrange(100, 200), rng.randrange(100, 200)) for _ in range(50)), *((300, k) for k in range(250, 300)), (400, 400)]
+    lowest = {node: node for edge in edges for node in edge if edge[0] != edge[1]}
+    for _ in lowest:
+        for a, b in edges:
+            if a != b:
+                lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    got = smallest_reachable(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert len(got) == len(lowest) and dict(got) == lowest
