@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.key_filter import FILTER_BITS, holds, key_bits
+from storepulse.llm.key_filter import holds, key_bits
 from storepulse.llm.storage import plain_columns, stored
 from storepulse.llm.words import hash_words, mix, slices
 
@@ -48,7 +48,7 @@ SEGMENT_BYTES = 8 << 20
 #: Text bytes that are scored together; scoring holds several keys for each word.
 SCORED_BYTES = 4 << 20
 
-WORD, PAIR, CONTEXT = 0, 1, 2
+WORD, PAIR, CONTEXT, OFTEN = 0, 1, 2, 3
 PACKED = "shard int, turn int, kind int, segment bigint, keys binary, amounts binary, places binary, parents binary, ids array<bigint>, sizes binary"
 _END, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _LOW = np.uint64(32)
@@ -173,17 +173,33 @@ def count_words(texts: DataFrame, shards: int) -> DataFrame:
     return _by_shard(texts.mapInArrow(count, PACKED), shards).mapInArrow(merge, PACKED)
 
 
+def _in_candidates(candidates: tuple[np.ndarray, np.ndarray], depth: int, token: np.ndarray, row: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
+    """Which words stand after a context of the given depth that may be retained.
+
+    Such a context is a shorter retained one and the word before it, which
+    occur together often enough. One that begins before its text is not
+    among the pairs, and is always counted.
+    """
+    retained, often = candidates
+    ends = holds(often, mix(_pairs(contexts[depth - 2], token)))
+    on = np.ones(len(token), bool)
+    on[1:] = ends[:-1] | (row[1:] != row[:-1])
+    return on & holds(retained, contexts[depth - 2])
+
+
 def count_pairs(texts: DataFrame, words: DataFrame, depth: int, candidates, total: float, shards: int) -> DataFrame:
     """How often words follow contexts of the given depth, twice or more, and what that tells of each context.
 
     Rows of kind PAIR have counts; rows of kind CONTEXT have, for each
-    context, words counted, gain, and words that followed only once.
+    context, words counted, gain, and words that followed only once. Rows of
+    kind OFTEN have the pairs that occur LEAST_COUNT times, from which longer
+    contexts are told. Without candidates, all contexts are counted.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for column in _joined(batch.column(0)):
-                token, _, contexts = token_rows(column)
-                on = holds(candidates.value, contexts[depth - 1])
+                token, row, contexts = token_rows(column)
+                on = _in_candidates(candidates.value, depth, token, row, contexts) if candidates else np.ones(len(token), bool)
                 keys, parents = _pairs(contexts[depth - 1][on], token[on]), (contexts[0][on] >> _LOW).astype(np.uint32) if depth > 1 else None
                 order, new = _sorted(keys, parents)
                 yield _packed(_table_rows(PAIR, keys[order][new], np.diff(new, append=len(keys)), shards, parents=None if parents is None else parents[order][new]))
@@ -204,9 +220,11 @@ def count_pairs(texts: DataFrame, words: DataFrame, depth: int, candidates, tota
             for amounts in (counts * often, gain, 1.0 * ~often):
                 sums.append(np.add.reduceat(amounts.astype(float), at) if len(at) else np.zeros(0))
             useful = sums[0] > 0
+            longer = [(shard, 0, OFTEN, depth, _planes(np.sort(mix(keys[counts >= LEAST_COUNT]) >> _LOW)), None, None, None, None, None)] if depth < DEPTH else []
             terms, home = np.log1p(counts / (MU * share)).astype(np.float32), (context >> _LOW) % np.uint64(shards)
             often = np.flatnonzero(often)
-            yield _packed([*((s, 0, PAIR, depth, _planes(keys[own]), _planes(terms[own]), None, None if parents is None else _planes(parents[own]), None, None)
+            yield _packed([*longer,
+                           *((s, 0, PAIR, depth, _planes(keys[own]), _planes(terms[own]), None, None if parents is None else _planes(parents[own]), None, None)
                              for s, at_home in _dealt(home[often]) for own in [often[at_home]]),
                            (shard, 0, CONTEXT, depth, context[at][useful].tobytes(), np.stack([x[useful] for x in sums], axis=1).tobytes(), None, None, None, None)])
 
@@ -269,8 +287,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     n, v = (x or 0 for x in words.select("amounts").mapInArrow(totals, "n bigint, v bigint").agg(F.sum("n"), F.sum("v")).first())
     total = n + UNSEEN * (v + 1)
     tables, filters = [words], []
-    candidates = spark.sparkContext.broadcast(np.full(FILTER_BITS // 8, 255, np.uint8))
-    parents = None
+    candidates = parents = None
     for depth in range(1, DEPTH + 1):
         found = stored(count_pairs(texts, words, depth, candidates, total, shards), "pairs")
         kept = _context_table(found).where((F.col("gain") >= LEAST_GAIN * F.col("n")) & (F.col("n") >= LEAST_COUNT))
@@ -281,23 +298,18 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         tables += [found.where(F.col("kind") == PAIR), _pack_contexts(kept, depth, shards)]
         if depth < DEPTH:
             parents = kept.select(F.shiftrightunsigned("context", 32).alias("parent"))
-            candidates = spark.sparkContext.broadcast(_longer(texts, filters[-1], depth))
+            candidates = spark.sparkContext.broadcast((filters[-1], _longer(found)))
     return _scored(own, tables, spark.sparkContext.broadcast(filters), n, total, shards)
 
 
-def _longer(texts: DataFrame, retained: np.ndarray, depth: int) -> np.ndarray:
-    """Contexts one word longer than depth that end in a retained one and occur LEAST_COUNT times in all texts, as bits."""
-    sent = texts.sparkSession.sparkContext.broadcast(retained)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _longer(found: DataFrame) -> np.ndarray:
+    """Single words and next words that occur LEAST_COUNT times together, as bits; each context of two words is such a pair."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for column in _joined(batch.column(0)):
-                contexts = token_rows(column)[2]
-                keys, counts = _counted(contexts[depth][holds(sent.value, contexts[depth - 1])])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+            for keys in batch.column(0).to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(_values(keys, np.int64))], ["context"])
 
-    often = texts.mapInArrow(find, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
-    return key_bits(often.select(F.shiftrightunsigned("key", 32).alias("context")))
+    return key_bits(found.where(F.col("kind") == OFTEN).select("keys").mapInArrow(unpack, "context bigint"))
 
 
 def _looked_up(table: tuple[np.ndarray, np.ndarray], asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

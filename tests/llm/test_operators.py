@@ -116,6 +116,22 @@ def test_suffix_tree_depends_on_counts_alone(spark, monkeypatch):
     assert scores() == pytest.approx(expected, abs=1e-3)
 
 
+def test_suffix_tree_finds_longer_contexts_among_counted_pairs(spark, tmp_path, monkeypatch):
+    """Texts are not read again to tell which contexts of two words are common, not even those at a text's start."""
+    texts = ["red fox jumps", "red fox jumps high", None, "", *[" ".join([*words(k, 9), "red fox jumps"]) for k in range(6)]] * 2
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/texts")
+    rows, exact, read = spark.read.parquet(f"{tmp_path}/texts"), suffix_tree.key_bits, []
+
+    def scores():
+        return [r["score"] for r in suffix_tree.score_texts(rows, rows["doc_id"] < 18).orderBy("doc_id").collect()]
+
+    monkeypatch.setattr(suffix_tree, "key_bits", lambda keys: read.extend(keys.inputFiles()) or exact(keys))
+    expected = scores()
+    assert read and not [file for file in read if f"{tmp_path}/texts" in file]
+    monkeypatch.setattr(suffix_tree, "key_bits", lambda keys: exact(keys) | 255)
+    assert scores() == pytest.approx(expected, abs=1e-9)
+
+
 def test_similar_vectors(spark):
     rng = random.Random(1)
     one = [rng.gauss(0, 1) for _ in range(16)]
