@@ -97,12 +97,25 @@ def _parted(keys: np.ndarray, parents: np.ndarray | None) -> np.ndarray:
 
 def _sorted(keys: np.ndarray, parents: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """An order of pairs by context and word, and where in it new pairs start."""
-    order = np.argsort(keys, kind="stable") if parents is None else np.lexsort((keys, parents))
+    order = np.argsort(keys) if parents is None else np.lexsort((keys, parents))
+    return order, _starts(keys[order], None if parents is None else parents[order])
+
+
+def _starts(keys: np.ndarray, parents: np.ndarray | None) -> np.ndarray:
+    """Where new pairs start among sorted ones."""
     new = np.ones(len(keys), bool)
-    new[1:] = keys[order][1:] != keys[order][:-1]
+    new[1:] = keys[1:] != keys[:-1]
     if parents is not None:
-        new[1:] |= parents[order][1:] != parents[order][:-1]
-    return order, np.flatnonzero(new)
+        new[1:] |= parents[1:] != parents[:-1]
+    return np.flatnonzero(new)
+
+
+def _counted_pairs(keys: np.ndarray, parents: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """Distinct pairs, how often each occurs, and their parents."""
+    if parents is None:
+        return *_counted(keys), None
+    order, new = _sorted(keys, parents)
+    return keys[order][new], np.diff(new, append=len(keys)), parents[order][new]
 
 
 def _shard(kind: int, keys: np.ndarray, shards: int) -> np.ndarray:
@@ -112,7 +125,7 @@ def _shard(kind: int, keys: np.ndarray, shards: int) -> np.ndarray:
 
 def _dealt(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard with the places of its keys, in order; the keys are sorted by shard once, however many shards there are."""
-    order = np.argsort(shard, kind="stable")
+    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")  # numpy sorts short integers in linear time
     cuts = np.flatnonzero(np.diff(shard[order].astype(np.int64), prepend=-1))
     for start, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(order)]):
         yield int(shard[order[start]]), order[start:end]
@@ -131,7 +144,7 @@ def _table_rows(kind: int, keys: np.ndarray, amounts: np.ndarray, shards: int, t
 
 def _planes(values: np.ndarray) -> bytes:
     """Sorted or small values, compressed by byte planes."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), 1)
 
 
 def _values(data: bytes, kind) -> np.ndarray:
@@ -201,8 +214,8 @@ def count_pairs(texts: DataFrame, words: DataFrame, depth: int, candidates, tota
                 token, row, contexts = token_rows(column)
                 on = _in_candidates(candidates.value, depth, token, row, contexts) if candidates else np.ones(len(token), bool)
                 keys, parents = _pairs(contexts[depth - 1][on], token[on]), (contexts[0][on] >> _LOW).astype(np.uint32) if depth > 1 else None
-                order, new = _sorted(keys, parents)
-                yield _packed(_table_rows(PAIR, keys[order][new], np.diff(new, append=len(keys)), shards, parents=None if parents is None else parents[order][new]))
+                keys, counts, parents = _counted_pairs(keys, parents)
+                yield _packed(_table_rows(PAIR, keys, counts, shards, parents=parents))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in _shards_of(batches):
@@ -372,11 +385,11 @@ def _scored(docs: DataFrame, tables: list[DataFrame], filters, n: int, total: fl
                          (PAIR + 10, _pairs(contexts[1][two], token[two]), row[two], (contexts[0][two] >> _LOW).astype(np.uint32))]
                 rows = []
                 for kind, keys, places, parents in asked:
-                    order, _ = _sorted(keys, parents)
-                    keys, places, parents = keys[order], places[order].astype(np.int32), None if parents is None else parents[order]
+                    places = places.astype(np.int32)
                     for s, on in _dealt((keys >> _LOW if parents is None else parents.astype(np.uint64)) % np.uint64(shards)):
+                        on = on[np.argsort(keys[on], kind="stable") if parents is None else np.lexsort((keys[on], parents[on]))]
                         own, last = keys[on], None if parents is None else parents[on]
-                        new = _sorted(own, last)[1]
+                        new = _starts(own, last)
                         rows.append((s, 1, kind, segment, _planes(own[new]), _planes(np.diff(new, append=len(own)).astype(np.int32)), _planes(places[on]),
                                      None if last is None else _planes(last[new]), None, None))
                 ids = batch.column(0).slice(start, end - start).to_pylist()

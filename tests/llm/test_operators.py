@@ -8,6 +8,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -132,6 +133,17 @@ def test_suffix_tree_finds_longer_contexts_among_counted_pairs(spark, tmp_path,
     assert scores() == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize("shards", [1, 200, 60_000, 3_000_000])
+def test_suffix_tree_deals_keys_in_order(shards):
+    """Whatever integer holds the numbers of the shards, each gets its own keys, in their order."""
+    shard = np.random.default_rng(1).integers(0, shards, 5000).astype(np.uint64)
+    got = [(s, places.tolist()) for s, places in suffix_tree._dealt(shard)]
+    assert got == [(s, np.flatnonzero(shard == s).tolist()) for s in sorted(set(shard.tolist()))]
+    assert list(suffix_tree._dealt(shard[:0])) == []
+    for values in (shard, shard[:0], shard.astype(np.int32), np.sqrt(shard).astype(np.float32)):
+        assert suffix_tree._values(suffix_tree._planes(values), values.dtype).tolist() == values.tolist()
+
+
 def test_similar_vectors(spark):
     rng = random.Random(1)
     one = [rng.gauss(0, 1) for _ in range(16)]
