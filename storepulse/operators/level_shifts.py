sales_level_shifts: send each slip once to count a day's sales

Symptom: Finding shifts in sales levels shuffles about twice what it reads.
Evidence: The distinct count of slip numbers sent all slips by store, day and number, then the distinct ones again by store and day (78 of 98 MB at 0.05 GB).
Fix: Slips are dealt out by store and day once. Their numbers are ranked there, and the last one's rank is the count. Slips without a number are left out before they travel.
Effect: at 1 GB of input CPU 1346 -> 1156 s, shuffle 1.12 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 86 -> 77 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 7125 -> 6367 s, shuffle 7.13 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 278 -> 346 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 1345 -> 1404 s, shuffle 1.03 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 86 -> 94 s, peak JVM execution memory of a task 638 -> 302 MB.

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.operators.activity import effective_sales
@@ -62,10 +62,13 @@ def sales_level_shifts(sales: DataFrame) -> DataFrame:
     """Each lasting change in a store's daily number of slips, with the means before and after it.
 
     Slips are counted per store and day first, so a group holds one row for each
-    day of a store's history, however many slips it has.
+    day of a store's history, however many slips it has. Each day's slip numbers
+    are ranked, and the last one's rank is their count: slips travel once, where
+    a distinct count would also send the distinct ones.
     """
-    per_day = (effective_sales(sales).where(F.col("store_id").isNotNull()).groupBy("store_id", "fiscal_date")
-               .agg(F.count_distinct("sale_num").alias("sale_nums")).where(F.col("sale_nums") > 0)
-               .select("store_id", F.unix_date("fiscal_date").cast("bigint").alias("day"), "sale_nums"))
+    numbers = Window.partitionBy("store_id", "fiscal_date").orderBy("sale_num")
+    per_day = (effective_sales(sales).where(F.col("store_id").isNotNull() & F.col("sale_num").isNotNull())
+               .select("store_id", "fiscal_date", F.dense_rank().over(numbers).alias("sale_nums"), F.lead("sale_num").over(numbers).isNull().alias("_last"))
+               .where("_last").select("store_id", F.unix_date("fiscal_date").cast("bigint").alias("day"), F.col("sale_nums").cast("bigint")))
     found = per_day.groupBy("store_id").applyInPandas(_shifts, "store_id bigint, day bigint, mean_before double, mean_after double")
     return found.select("store_id", F.date_from_unix_date(F.col("day").cast("int")).alias("shift_date"), "mean_before", "mean_after")

@@ -126,6 +126,24 @@ def test_planted_shifts_are_found(spark):
     assert all(min(abs((r["shift_date"] - start).days - planted) for planted in (100, 200)) <= 7 for r in got)
 
 
+def test_only_distinct_slip_numbers_make_a_level(spark):
+    """Repeated, unnumbered and void slips raise no level; slips are dealt out once, and days once."""
+    rng = random.Random(2)
+    slips = []
+    for day in range(120):
+        numbers = [1000 * day + k for k in range(rng.randint(4, 6))]
+        for store, sold in ((1, numbers), (2, numbers if day < 60 else [*numbers, *(1000 * day + k for k in range(500, 520))])):
+            rows = [(n, store, "T") for n in sold] + ([(n, store, "T") for n in numbers * 3] + [(None, store, "T")] * 9 + [(n + 700, store, "F") for n in numbers] if day >= 60 else [])
+            slips += [(n, s, D(2024, 1, 1) + dt.timedelta(days=day), flag, T(2024, 1, 1)) for n, s, flag in rows]
+        slips.append((None, 1, D(2025, 1, 1), "T", T(2024, 1, 1)))
+    found = level_shifts.sales_level_shifts(spark.createDataFrame(slips, SCHEMAS["sale_slips"]))
+    got = found.collect()
+    assert [(r["store_id"], r["shift_date"]) for r in got] == [(2, D(2024, 3, 1))]
+    assert got[0]["mean_after"] - got[0]["mean_before"] == pytest.approx(20, abs=1)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 0
+    assert found._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_risk_beats_the_mean_outcome(spark, data_root):
     """On documents checked after the cut-off, of which nothing was learned."""
     source_dir = f"{data_root}/sf0.1"
