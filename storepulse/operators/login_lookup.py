@@ -14,23 +14,25 @@ def slip_logins(sales: DataFrame, logins: DataFrame) -> DataFrame:
     before it: stores are cut by day, so a store with a large share of all slips
     is spread over its days. So that a day's first slips find an older login,
     the last login of each day is repeated on the days up to the next login.
+
+    A login is one column, which slips lack. It sorts by time and then by the
+    register's complement, so the greatest is the one that counts. The window
+    takes this column as it is; an expression would travel as a further column.
     """
-    slips = sales.select("sale_num", "store_id", "entered_at", F.to_date("entered_at").alias("_day"), F.col("entered_at").alias("_at"),
-                         F.lit(None).cast("bigint").alias("register_id"), F.lit(True).alias("_slip"))
-    known = (logins.where(F.col("store_id").isNotNull()).groupBy("store_id", "login_time").agg(F.min("register_id").alias("register_id"))
-             .withColumn("_day", F.to_date("login_time")))
+    slips = sales.select("sale_num", "store_id", F.to_date("entered_at").alias("_day"), F.col("entered_at").alias("_at"))
+    known = logins.where(F.col("store_id").isNotNull()).select(
+        "store_id", F.to_date("login_time").alias("_day"), F.struct("login_time", F.bitwise_not("register_id").alias("complement")).alias("_login"))
     last_slip = sales.agg(F.max(F.to_date("entered_at"))).scalar()
-    newest = known.groupBy("store_id", "_day").agg(F.max(F.struct("login_time", "register_id")).alias("_last"))
+    newest = known.groupBy("store_id", "_day").agg(F.max("_login").alias("_login"))
     until = F.coalesce(F.lead("_day").over(Window.partitionBy("store_id").orderBy("_day")), last_slip)
-    older = (newest.select("store_id", "_last.*", F.date_add("_day", 1).alias("_from"), until.alias("_to")).where(F.col("_from") <= F.col("_to"))
-             .select("store_id", "login_time", "register_id", F.explode(F.sequence("_from", "_to")).alias("_day")))
-    seen = known.unionByName(older).select(F.lit(None).cast("bigint").alias("sale_num"), "store_id", F.lit(None).cast("timestamp_ntz").alias("entered_at"),
-                                           "_day", F.col("login_time").alias("_at"), "register_id", F.lit(False).alias("_slip"))
-    so_far = Window.partitionBy("store_id", "_day").orderBy("_at", "_slip").rowsBetween(Window.unboundedPreceding, 0)
-    last = F.last(F.when(~F.col("_slip"), F.struct("register_id", F.col("_at").alias("login_time"))), ignorenulls=True).over(so_far)
-    found = slips.unionByName(seen).select("sale_num", "store_id", "entered_at", "_slip", last.alias("_login")).where("_slip")
-    return found.select("sale_num", "store_id", "entered_at", "_login.register_id", "_login.login_time",
-                        F.timestamp_diff("MINUTE", F.col("_login.login_time"), F.col("entered_at")).alias("minutes_since_login"))
+    older = (newest.select("store_id", "_login", F.date_add("_day", 1).alias("_from"), until.alias("_to")).where(F.col("_from") <= F.col("_to"))
+             .select("store_id", F.explode(F.sequence("_from", "_to")).alias("_day"), "_login"))
+    seen = known.unionByName(older).withColumn("_at", F.col("_login.login_time"))
+    so_far = Window.partitionBy("store_id", "_day").orderBy("_at", F.asc_nulls_last("_login")).rowsBetween(Window.unboundedPreceding, 0)
+    found = (slips.unionByName(seen, allowMissingColumns=True).withColumn("_last", F.last("_login", ignorenulls=True).over(so_far))
+             .where(F.col("_login").isNull()))
+    return found.select("sale_num", "store_id", F.col("_at").alias("entered_at"), F.bitwise_not("_last.complement").alias("register_id"), "_last.login_time",
+                        F.timestamp_diff("MINUTE", F.col("_last.login_time"), F.col("_at")).alias("minutes_since_login"))
 
 
 SLIP_LOGINS_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from collections import Counter
 from decimal import Decimal
 from functools import cache
 
@@ -91,6 +92,22 @@ def test_slips_take_the_newest_login(spark):
     assert got == {0: (None, None), 1: (7, 0), 2: (7, 4 * 1440 + 119), 3: (9, 0), 4: (9, 55 * 1440 + 840), 5: (9, 55 * 1440 + 840), 6: (None, None)}
 
 
+def test_slips_and_logins_travel_as_narrow_rows(spark):
+    """Odd rows keep their meaning, and what is sorted by store and day has no column twice."""
+    logins = [(1, None, T(2024, 1, 1, 8)), (1, 6, T(2024, 1, 1, 8)), (1, -5, T(2024, 1, 1, 8)), (2, None, T(2024, 1, 1)), (3, 4, None), (3, 9, T(2024, 1, 2)), (None, 1, T(2024, 1, 1))]
+    entries = [(1, T(2024, 1, 1, 8)), (1, T(2024, 1, 3)), (2, T(2024, 1, 1, 0, 1)), (3, None), (3, T(2024, 1, 1)), (3, T(2024, 1, 2)), (None, T(2024, 1, 5))]
+    slips = spark.createDataFrame([(k, s, None, None, at) for k, (s, at) in enumerate(entries)] * 2, SCHEMAS["sale_slips"])
+    found = login_lookup.slip_logins(slips, spark.createDataFrame(logins, "store_id long, register_id long, login_time timestamp_ntz"))
+    early = T(2024, 1, 1, 8)
+    assert Counter((r["sale_num"], r["register_id"], r["login_time"], r["minutes_since_login"]) for r in found.collect()) == Counter([
+        (0, -5, early, 0), (1, -5, early, 2400), (2, None, T(2024, 1, 1), 1), (3, 4, None, None), (4, None, None, None), (5, 9, T(2024, 1, 2), 0), (6, None, None, None)] * 2)
+    plan = found._jdf.queryExecution().executedPlan().initialPlan()
+    assert plan.toString().count("Exchange hashpartitioning") == 3
+    while "Exchange" not in plan.nodeName():
+        plan = plan.children().head()
+    assert plan.output().size() == 5
+
+
 def all_cuts(series: list[int], least: int) -> list[int]:
     """The best of all ways to cut a short series."""
     price = np.mean(np.diff(series) ** 2) * math.log(len(series))
